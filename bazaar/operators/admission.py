@@ -400,10 +400,10 @@ RATE_RULES = [
 ]
 
 
-def rule_hits(requests: DataFrame) -> DataFrame:
+def rule_hits(requests: DataFrame, rules=RATE_RULES) -> DataFrame:
     """One row per (request, rule it counts toward), with the rule's limit and window length."""
     entries = []
-    for rule, how, path, limit, secs in RATE_RULES:
+    for rule, how, path, limit, secs in rules:
         if how == "any":
             cond = F.lit(True)
         elif how == "exact":
@@ -417,9 +417,12 @@ def rule_hits(requests: DataFrame) -> DataFrame:
     return hits.select("request_id", "client", "received_at", "r.rule", "r.limit", "r.secs")
 
 
-def rate_limit_breaches(api_requests: DataFrame) -> DataFrame:
-    """Flag hits beyond a per-client limit, in windows that open at the client's first hit."""
-    hits = rule_hits(api_requests.dropDuplicates(["request_id"])).withColumn("_us", F.unix_micros("received_at"))
+def rate_limit_breaches(api_requests: DataFrame, rules=RATE_RULES) -> DataFrame:
+    """Flag hits beyond a per-client limit, in windows that open at the client's first hit.
+
+    rules: (name, "any" | "exact" | "prefix", path, limit, window seconds).
+    """
+    hits = rule_hits(api_requests.dropDuplicates(["request_id"]), rules).withColumn("_us", F.unix_micros("received_at"))
 
     def init(row):
         return {"start": None, "n": 0}
