@@ -43,7 +43,11 @@ def webhook_requests(api_requests: DataFrame) -> DataFrame:
 
 def verify_payment_log(api_requests: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Authentic when body and signature are present and the signature is the body's HMAC-SHA512."""
-    r = webhook_requests(api_requests)
+    return verify_payment_log_rows(webhook_requests(api_requests), secret)
+
+
+def verify_payment_log_rows(r: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
+    """The signature check on webhook rows that already carry the parsed body `v`."""
     missing = F.col("signature").isNull() | F.col("body").isNull()
     expected = hmac_sha512_hex(secret)(F.col("body"))
     authentic = ~missing & (F.lower("signature") == expected)
@@ -85,7 +89,11 @@ FIELDS = ["reference", "amount", "kind", "user_id", "order_id", "booking_id", "e
 
 def payment_event_scan(api_requests: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Successful charges from authentic webhooks, and malformed bodies flagged with NULL fields."""
-    p = parsed_webhooks(verify_payment_log(api_requests, secret))
+    return scan_rows(parsed_webhooks(verify_payment_log(api_requests, secret)))
+
+
+def scan_rows(p: DataFrame) -> DataFrame:
+    """Charge records from parsed authentic webhooks: charge.success rows and malformed bodies."""
     keep = p.filter(F.col("malformed") | (F.col("event") == "charge.success"))
     return keep.select(
         "request_id", "received_at", "ingested_at", "malformed",
