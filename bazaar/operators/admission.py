@@ -205,7 +205,8 @@ def replay_order_status(api_requests: DataFrame, food_orders: DataFrame, venues:
     cmds = vendor.unionByName(customer).join(orders, "order_id", "left")
     found = cmds.filter(F.col("_status0").isNotNull() | F.col("_owner").isNotNull())
     missing = cmds.filter(F.col("_status0").isNull() & F.col("_owner").isNull()).select(
-        "request_id", "order_id", "actor", F.lit("not_found").alias("outcome"), F.lit(None).cast("string").alias("status_after")
+        "request_id", "order_id", "actor", F.lit("not_found").alias("outcome"), F.lit(None).cast("string").alias("status_after"),
+        "received_at",
     )
 
     def init(row):
@@ -227,9 +228,10 @@ def replay_order_status(api_requests: DataFrame, food_orders: DataFrame, venues:
                 outcome = "not_allowed"
             else:
                 outcome, status = "applied", "cancelled"
-        return status, {"request_id": row["request_id"], "order_id": row["order_id"], "actor": actor, "outcome": outcome, "status_after": status}
+        return status, {"request_id": row["request_id"], "order_id": row["order_id"], "actor": actor, "outcome": outcome, "status_after": status,
+                        "received_at": row["received_at"]}
 
-    schema = "request_id bigint, order_id bigint, actor string, outcome string, status_after string"
+    schema = "request_id bigint, order_id bigint, actor string, outcome string, status_after string, received_at timestamp"
     folded = ordered_fold(found, ["order_id"], ["received_at", "request_id"], init, step, schema)
     return missing.unionByName(folded)
 

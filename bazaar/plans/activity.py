@@ -82,3 +82,18 @@ def latest_push_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def saved_venue_list(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return social.saved_venue_list(t.api_requests, t.venues)
+
+
+def unread_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from bazaar.operators import accounts
+
+    t = Tables(spark, folder)
+    changes = admission.replay_order_status(t.api_requests, t.food_orders, t.venues)
+    notes = accounts.in_app_notifications(_friend_requests(t), changes, t.food_orders)
+    return accounts.unread_counts(notes)
+
+
+def visible_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from bazaar.operators import accounts
+
+    return accounts.visible_changes(accounts.change_feed(Tables(spark, folder).api_requests))

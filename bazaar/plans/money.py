@@ -133,7 +133,7 @@ def admit_stays(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_order_status(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return admission.replay_order_status(t.api_requests, t.food_orders, t.venues)
+    return admission.replay_order_status(t.api_requests, t.food_orders, t.venues).drop("received_at")
 
 
 def admit_debits(spark: SparkSession, folder: str) -> DataFrame:
