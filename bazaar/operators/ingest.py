@@ -297,3 +297,13 @@ def venue_slugs(venues: DataFrame) -> DataFrame:
         F.concat(base, F.lit("-"), suffix).alias("slug"),
         F.col("slug").alias("stored_slug"),
     )
+
+
+def reviews_with_author(reviews: DataFrame, users: DataFrame, venues: DataFrame) -> DataFrame:
+    """Approved venue reviews with their author's and venue's names; reviews of unknown users or venues are kept."""
+    return (
+        reviews.filter(F.col("outcome") == "approved")
+        .join(users.select("user_id", F.col("full_name").alias("author_name")), "user_id", "left")
+        .join(venues.select("venue_id", F.col("name").alias("venue_name")), "venue_id", "left")
+        .select("request_id", "venue_id", "venue_name", "user_id", "author_name", "rating", "comment")
+    )

@@ -185,3 +185,12 @@ def user_activity_summary(
         loyalty_tier(points).alias("tier"),
         "last_seen_at",
     )
+
+
+def recent_points_activity(tiers: DataFrame, movements: DataFrame, n: int = 20) -> DataFrame:
+    """The n newest points movements per user with the balance and tier after each, for rewards screens."""
+    j = tiers.join(movements.select("movement_id", "source", "points"), "movement_id")
+    w = Window.partitionBy("user_id").orderBy(F.col("at").desc(), F.col("movement_id").desc())
+    return j.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= n).select(
+        "user_id", F.col("pos").cast("int"), "movement_id", "source", "at", "points", "points_after", "tier"
+    )

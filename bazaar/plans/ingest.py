@@ -136,3 +136,8 @@ def property_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def venue_slugs(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ingest.venue_slugs(t.venues)
+
+
+def reviews_with_author(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ingest.reviews_with_author(ingest.review_submissions(t.api_requests), t.users, t.venues)

@@ -184,3 +184,8 @@ def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
         t.users, t.food_orders, t.stays, t.ticket_purchases, chat_message_ingest(t.api_requests),
         f.balances, f.tiers, distinct_requests(t.api_requests.select("request_id", "user_id", "received_at")),
     )
+
+
+def recent_points_activity(spark: SparkSession, folder: str) -> DataFrame:
+    f = MoneyFlow(spark, folder)
+    return ledger.recent_points_activity(f.tiers, f.points)
