@@ -199,7 +199,7 @@ def replay_order_status(api_requests: DataFrame, food_orders: DataFrame, venues:
         "request_id", "received_at", "user_id", "merchant_id", F.col("path_id").alias("order_id"),
         F.lit("customer").alias("actor"), F.lit(None).cast("string").alias("new_status"),
     )
-    orders = distinct_orders(food_orders).select(
+    orders = distinct_orders(food_orders, "user_id", "venue_id", "order_status").select(
         "order_id", F.col("user_id").alias("_owner"), "venue_id", F.col("order_status").alias("_status0")
     ).join(venues.select("venue_id", F.col("merchant_id").alias("_vendor")), "venue_id", "left")
     cmds = vendor.unionByName(customer).join(orders, "order_id", "left")

@@ -30,7 +30,7 @@ from bazaar.sources.requests import requests_on
 
 def order_lines(food_orders: DataFrame) -> DataFrame:
     """One row per line of each distinct order, with line total and validity."""
-    lines = distinct_orders(food_orders).select("order_id", F.posexplode("lines").alias("pos", "l"))
+    lines = distinct_orders(food_orders, "lines").select("order_id", F.posexplode("lines").alias("pos", "l"))
     q, p = F.col("l.quantity"), F.col("l.unit_price")
     return lines.select(
         "order_id",
@@ -46,7 +46,7 @@ def order_lines(food_orders: DataFrame) -> DataFrame:
 
 def order_table(food_orders: DataFrame) -> DataFrame:
     """The order table written beside the lines: distinct orders without the lines column."""
-    return distinct_orders(food_orders).drop("lines")
+    return distinct_orders(food_orders, *[c for c in food_orders.columns if c != "lines"])
 
 
 def ticket_types(listings: DataFrame) -> DataFrame:

@@ -12,8 +12,17 @@ DEFAULT_COMMISSION = 25
 DEFAULT_EARN_RATE = 10
 
 
-def distinct_orders(food_orders: DataFrame) -> DataFrame:
-    """One row per order id: the export repeats some orders as identical rows."""
+def distinct_orders(food_orders: DataFrame, *cols: str) -> DataFrame:
+    """One row per order id: the export repeats some orders as identical rows.
+
+    Pass the columns a job needs: copies are identical in every column, so a
+    plain DISTINCT over (order_id, cols) removes them. That plans as a hash
+    aggregate with map-side partial de-duplication, instead of the sort-based
+    first-value aggregate that a de-duplication keyed on order_id alone needs
+    for text columns.
+    """
+    if cols:
+        return food_orders.select("order_id", *[c for c in cols if c != "order_id"]).distinct()
     return food_orders.dropDuplicates(["order_id"])
 
 
@@ -34,7 +43,7 @@ def price_food_orders(food_orders: DataFrame, venues: DataFrame) -> DataFrame:
         F.col("commission_rate").alias("_commission"),
         F.col("points_earn_rate").alias("_earn"),
     )
-    orders = distinct_orders(food_orders).select("order_id", "venue_id", "subtotal", "total_amount", "payment_method")
+    orders = distinct_orders(food_orders, "venue_id", "subtotal", "total_amount", "payment_method")
     j = orders.join(rates, "venue_id", "left")
     commission = F.coalesce(F.col("_commission"), F.lit(DEFAULT_COMMISSION).cast("decimal(5,2)"))
     earn = F.coalesce(F.when(F.col("_earn") != 0, F.col("_earn")), F.lit(DEFAULT_EARN_RATE))

@@ -119,7 +119,7 @@ def reconcile_payments(charges: DataFrame, food_orders: DataFrame, stays: DataFr
     """Match order, stay and ticket charges to what they pay for, first arrival per reference."""
     c = charges.filter(~F.col("malformed") & F.col("kind").isin(*ORDER_KINDS))
     c = first_by_order(c, ["reference"], [F.col("received_at"), F.col("request_id")])
-    orders = distinct_orders(food_orders).select(
+    orders = distinct_orders(food_orders, "user_id", "total_amount").select(
         F.col("order_id").alias("_oid"), F.col("user_id").alias("_ouser"), F.col("total_amount").alias("_odue")
     )
     st = stays.select(F.col("stay_id").alias("_sid"), F.col("user_id").alias("_suser"), F.col("total_amount").alias("_sdue"))

@@ -178,7 +178,7 @@ def promo_usage_before(requests: DataFrame, food_orders: DataFrame) -> DataFrame
     code, instead of pairing each request with every order of its code.
     """
     orders = (
-        distinct_orders(food_orders)
+        distinct_orders(food_orders, "promo_code", "user_id", "created_at")
         .filter(F.col("promo_code").isNotNull())
         .select(F.upper("promo_code").alias("code"), "user_id", F.col("created_at").alias("ts"), F.lit(1).alias("is_order"), F.lit(None).cast("bigint").alias("request_id"))
     )
@@ -307,7 +307,7 @@ def order_refunds(api_requests: DataFrame, food_orders: DataFrame) -> DataFrame:
     req = requests_on(api_requests, pattern=ORDER_CANCEL).select(
         "request_id", "received_at", "user_id", F.col("path_id").alias("order_id")
     )
-    o = distinct_orders(food_orders).select(
+    o = distinct_orders(food_orders, "user_id", "order_status", "payment_status", "total_amount").select(
         "order_id", F.col("user_id").alias("owner_id"), "order_status", "payment_status", "total_amount",
         F.lit(True).alias("_known"),
     )

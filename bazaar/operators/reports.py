@@ -21,7 +21,7 @@ def _paid():
 def _food_by_venue(food_orders: DataFrame) -> DataFrame:
     """Per venue: distinct orders of any status and their paid revenue."""
     return (
-        distinct_orders(food_orders)
+        distinct_orders(food_orders, "venue_id", "total_amount", "payment_status")
         .groupBy("venue_id")
         .agg(
             F.count("*").alias("food_orders"),
@@ -95,7 +95,7 @@ def revenue_by_vendor(
 def vendor_sales_summary(merchants: DataFrame, venues: DataFrame, food_orders: DataFrame) -> DataFrame:
     """Food revenue, order count and average order value over all orders, any status."""
     per_venue = (
-        distinct_orders(food_orders)
+        distinct_orders(food_orders, "venue_id", "total_amount")
         .groupBy("venue_id")
         .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue"))
     )
@@ -140,7 +140,7 @@ def platform_stats(
         ),
         properties.agg(F.count_if(live_approved).alias("live_properties")),
         listings.agg(F.count_if(live_approved).alias("live_events")),
-        distinct_orders(food_orders.filter(_paid())).agg(
+        distinct_orders(food_orders.filter(_paid()), "total_amount").agg(
             F.count("*").alias("total_orders"), sum_total(F.col("total_amount")).alias("food_revenue")
         ),
         stays.filter(_paid()).agg(
@@ -180,7 +180,7 @@ def food_dashboard(merchants: DataFrame, venues: DataFrame, food_orders: DataFra
     vendors = merchants.filter(F.arrays_overlap(F.col("business_types"), F.array(*[F.lit(t) for t in FOOD_TYPES])))
     venue_counts = venues.groupBy("merchant_id").agg(F.count("*").alias("venue_count"))
     per_venue = (
-        distinct_orders(food_orders)
+        distinct_orders(food_orders, "venue_id", "payment_status", "total_amount", "order_status", "created_at")
         .groupBy("venue_id")
         .agg(
             F.count_if(_paid()).alias("paid_orders"),
@@ -269,7 +269,9 @@ def event_dashboard(merchants: DataFrame, listings: DataFrame, purchases: DataFr
 def owed_orders(venues: DataFrame, food_orders: DataFrame) -> DataFrame:
     """Distinct paid orders not yet paid out (a NULL payout status is owed), with fee and net."""
     commission = F.coalesce(F.col("commission_rate"), F.lit(DEFAULT_COMMISSION).cast("decimal(5,2)"))
-    orders = distinct_orders(food_orders).filter(_paid() & ~F.col("payout_status").eqNullSafe("paid"))
+    orders = distinct_orders(food_orders, "venue_id", "subtotal", "total_amount", "payment_status", "payout_status").filter(
+        _paid() & ~F.col("payout_status").eqNullSafe("paid")
+    )
     return (
         orders.select("order_id", "venue_id", "subtotal", "total_amount")
         .join(venues.select("venue_id", "merchant_id", "commission_rate"), "venue_id")
@@ -388,7 +390,7 @@ def ticket_inventory(listings: DataFrame, purchases: DataFrame) -> DataFrame:
 def top_items(venues: DataFrame, food_orders: DataFrame, k: int = 5) -> DataFrame:
     """Each vendor's k most ordered item names by number of order lines, with their revenue."""
     lines = (
-        distinct_orders(food_orders)
+        distinct_orders(food_orders, "venue_id", "lines")
         .select("venue_id", F.explode("lines").alias("l"))
         .groupBy("venue_id", F.col("l.name").alias("name"))
         .agg(
@@ -427,7 +429,7 @@ def vendor_monthly_statement(
     month = F.trunc(F.to_date("created_at"), "month").alias("month")
     fees = price_food_orders(food_orders, venues).select("order_id", "platform_fee")
     food = (
-        distinct_orders(food_orders)
+        distinct_orders(food_orders, "venue_id", "total_amount", "created_at", "payment_status")
         .filter(_paid())
         .select("order_id", "venue_id", "total_amount", month)
         .join(fees, "order_id", "left")
@@ -523,7 +525,7 @@ def distinct_customers_approx(food_orders: DataFrame, rsd: float = 0.01) -> Data
 def order_value_quantiles(food_orders: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of paid order totals per venue."""
     q = (
-        distinct_orders(food_orders)
+        distinct_orders(food_orders, "venue_id", "total_amount", "payment_status")
         .filter(_paid())
         .groupBy("venue_id")
         .agg(

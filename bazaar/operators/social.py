@@ -188,7 +188,7 @@ def pending_friend_requests(edges: DataFrame, users: DataFrame) -> DataFrame:
 def order_system_messages(food_orders: DataFrame, venues: DataFrame) -> DataFrame:
     """One automated message per new order in the customer and vendor thread, labelled with a short code."""
     v = venues.select("venue_id", F.col("merchant_id").alias("vendor_id"), F.col("name").alias("venue_name"))
-    o = distinct_orders(food_orders).select("order_id", "user_id", "venue_id", "created_at", "total_amount").join(v, "venue_id")
+    o = distinct_orders(food_orders, "user_id", "venue_id", "created_at", "total_amount").join(v, "venue_id")
     code = F.upper(F.substring(F.col("order_id").cast("string"), -6, 6))
     return o.select(
         "order_id",
@@ -220,7 +220,7 @@ def notification_outbox(
     cols = ["source_id", "channel", "kind", "recipient_id", "address"]
     m = merchants.select(F.col("merchant_id").alias("recipient_id"), F.col("email").alias("m_email"))
     u = users.select(F.col("user_id").alias("recipient_id"), F.col("email").alias("u_email"), F.col("fcm_token").alias("token"))
-    orders = distinct_orders(food_orders).select("order_id", "venue_id", F.col("user_id").alias("customer_id"))
+    orders = distinct_orders(food_orders, "venue_id", "user_id").withColumnRenamed("user_id", "customer_id")
     new_orders = (
         orders.join(venues.select("venue_id", F.col("merchant_id").alias("recipient_id")), "venue_id")
         .join(m, "recipient_id")

@@ -26,7 +26,9 @@ def orders_with_items(food_orders: DataFrame, users: DataFrame, venues: DataFram
         ),
     )
     return (
-        distinct_orders(food_orders)
+        distinct_orders(
+            food_orders, "user_id", "venue_id", "total_amount", "payment_status", "order_status", "created_at", "lines"
+        )
         .join(users.select("user_id", F.col("full_name").alias("customer_name")), "user_id", "left")
         .join(venues.select("venue_id", F.col("name").alias("venue_name")), "venue_id", "left")
         .select(
@@ -246,7 +248,7 @@ def _ranked_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 def order_feed(food_orders: DataFrame, users: DataFrame, venues: DataFrame, n: int = 100) -> DataFrame:
     """Admin feed of the newest food orders with customer and venue details."""
     j = (
-        distinct_orders(food_orders)
+        distinct_orders(food_orders, "user_id", "venue_id", "created_at", "total_amount", "payment_status", "order_status")
         .join(users.select("user_id", F.col("full_name").alias("customer_name"), F.col("email").alias("customer_email")), "user_id")
         .join(venues.select("venue_id", F.col("name").alias("venue_name")), "venue_id")
         .select(
