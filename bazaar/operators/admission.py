@@ -20,7 +20,7 @@ from bazaar.operators.folds import is_null, ordered_fold
 from bazaar.operators.ingest import ticket_types
 from bazaar.operators.orders import distinct_orders
 from bazaar.operators.pricing import EVENT_PURCHASE, ORDER_CANCEL, overlapping_pairs, price_stays
-from bazaar.sources.requests import requests_on
+from bazaar.sources.requests import distinct_requests, requests_on
 
 
 # ------------------------------------------------------------------ table capacity
@@ -424,7 +424,7 @@ def rate_limit_breaches(api_requests: DataFrame, rules=RATE_RULES) -> DataFrame:
 
     rules: (name, "any" | "exact" | "prefix", path, limit, window seconds).
     """
-    hits = rule_hits(api_requests.dropDuplicates(["request_id"]), rules).withColumn("_us", F.unix_micros("received_at"))
+    hits = rule_hits(distinct_requests(api_requests, ["request_id", "client", "received_at", "path"]), rules).withColumn("_us", F.unix_micros("received_at"))
 
     def init(row):
         return {"start": None, "n": 0}

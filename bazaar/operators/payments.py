@@ -38,7 +38,7 @@ def hmac_sha512_hex(secret: str):
 
 def webhook_requests(api_requests: DataFrame) -> DataFrame:
     """Distinct webhook requests, whatever their status code."""
-    return requests_on(api_requests, path=WEBHOOK_PATH, handled_only=False)
+    return requests_on(api_requests, path=WEBHOOK_PATH, handled_only=False, extra=["signature", "ingested_at"])
 
 
 def verify_payment_log(api_requests: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:

@@ -515,11 +515,18 @@ def vendor_activity(
 
 
 def distinct_customers_approx(food_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per venue (HyperLogLog++), exact distinct orders."""
-    return food_orders.groupBy("venue_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("customers"),
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
+    """Approximate distinct customers per venue (HyperLogLog++), exact distinct orders.
+
+    The sketch is merged map-side, so a venue with a third of all orders
+    costs one sketch per task. The exact order count is a separate aggregate
+    over de-duplicated orders; mixing it into the same aggregate as a
+    DISTINCT count would expand every row once per distinct aggregate.
+    """
+    customers = food_orders.groupBy("venue_id").agg(
+        F.approx_count_distinct("user_id", rsd).cast("double").alias("customers")
     )
+    orders = distinct_orders(food_orders, "venue_id").groupBy("venue_id").agg(F.count("*").cast("bigint").alias("orders"))
+    return customers.join(orders, "venue_id").select("venue_id", "customers", "orders")
 
 
 def order_value_quantiles(food_orders: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -80,7 +80,7 @@ def logged_venue_searches(api_requests: DataFrame) -> DataFrame:
     """Distinct logged venue searches with their parameters."""
     r = api_requests.filter(
         (F.col("method") == "GET") & F.col("path").startswith("/api/venues?") & (F.col("status_code") != 429)
-    ).dropDuplicates(["request_id"])
+    ).select("request_id", "path").distinct()
     return r.select(
         "request_id",
         _query_param("search").alias("search"),

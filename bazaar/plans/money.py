@@ -182,7 +182,7 @@ def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = f.t
     return ledger.user_activity_summary(
         t.users, t.food_orders, t.stays, t.ticket_purchases, chat_message_ingest(t.api_requests),
-        f.balances, f.tiers, distinct_requests(t.api_requests.select("request_id", "user_id", "received_at")),
+        f.balances, f.tiers, distinct_requests(t.api_requests, ["request_id", "user_id", "received_at"]),
     )
 
 

@@ -37,9 +37,19 @@ def path_id() -> Column:
     return F.when(seg != "", seg.try_cast("bigint"))
 
 
-def distinct_requests(api_requests: DataFrame) -> DataFrame:
-    """One row per request id; repeats are identical copies, so any one is kept."""
-    return api_requests.dropDuplicates(["request_id"])
+# Columns most request consumers read; signature and the shipper's columns are added on demand.
+REQUEST_COLUMNS = ["request_id", "received_at", "user_id", "merchant_id", "method", "path", "status_code", "body"]
+
+
+def distinct_requests(api_requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per request id over the given columns.
+
+    Repeats are identical copies, so a plain DISTINCT over the needed columns
+    removes them: a hash aggregate with map-side partial de-duplication, rather
+    than a sort-based first-value aggregate keyed on the id.
+    """
+    cols = columns or api_requests.columns
+    return api_requests.select(*cols).distinct()
 
 
 def requests_on(
@@ -48,6 +58,7 @@ def requests_on(
     pattern: str | None = None,
     handled_only: bool = True,
     method: str | None = None,
+    extra: list[str] | None = None,
 ) -> DataFrame:
     """Distinct requests on one path (exact) or path pattern (regex), with the parsed body as `v`.
 
@@ -63,7 +74,8 @@ def requests_on(
         rows = rows.filter(F.col("method") == method)
     if handled_only:
         rows = rows.filter(handled())
-    return distinct_requests(rows).withColumn("path_id", path_id()).withColumn("v", parse_body("body"))
+    cols = REQUEST_COLUMNS + [c for c in (extra or []) if c not in REQUEST_COLUMNS]
+    return distinct_requests(rows, cols).withColumn("path_id", path_id()).withColumn("v", parse_body("body"))
 
 
 def request_log_load(api_requests: DataFrame) -> DataFrame:
@@ -72,7 +84,9 @@ def request_log_load(api_requests: DataFrame) -> DataFrame:
     body_ok is NULL without a body, true when it parses as one JSON object and
     false otherwise. No row is dropped for a bad body.
     """
-    rows = distinct_requests(api_requests)
+    rows = distinct_requests(
+        api_requests, ["request_id", "received_at", "client", "user_id", "merchant_id", "status_code", "method", "path", "body"]
+    )
     return rows.select(
         "request_id",
         "received_at",
