@@ -39,3 +39,21 @@ CASES = [
 def test_job_matches_sql(spark, job, sql, sf):
     folder = data_dir(sf)
     assert_same(job(spark, folder), duck(folder), sql, min_rows=0 if sf == "odd" else 1)
+
+
+PRICING = [
+    (P.price_tickets, P.PRICE_TICKETS_SQL),
+    (P.promo_eligibility, P.PROMO_ELIGIBILITY_SQL),
+    (P.promo_discounts, P.PROMO_DISCOUNTS_SQL),
+    (P.stay_refunds, P.STAY_REFUNDS_SQL),
+    (P.order_refunds, P.ORDER_REFUNDS_SQL),
+    (P.reservation_checkins, P.RESERVATION_CHECKINS_SQL),
+    (P.stay_conflicts, P.STAY_CONFLICTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PRICING, ids=[c[0].__name__ for c in PRICING])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_pricing_matches_sql(spark, job, sql, sf):
+    folder = data_dir(sf)
+    assert_same(job(spark, folder), duck(folder), sql, min_rows=0)
