@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import ingest
+from bazaar.plans.pricing import _handled, _num, _whole
 from bazaar.sources import requests
 from bazaar.sources.tables import Tables
 
@@ -141,3 +142,70 @@ def venue_slugs(spark: SparkSession, folder: str) -> DataFrame:
 def reviews_with_author(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ingest.reviews_with_author(ingest.review_submissions(t.api_requests), t.users, t.venues)
+
+
+_OBJ = "json_type(TRY_CAST(body AS JSON)) = 'OBJECT'"
+
+REVIEW_SUBMISSIONS_SQL = f"""
+WITH r AS ({_handled("path = '/api/reviews'")}),
+b AS (SELECT request_id, user_id, {_OBJ} AS ok,
+             CASE WHEN {_OBJ} THEN {_whole("venue_id")} END AS venue_id,
+             CASE WHEN {_OBJ} THEN {_num("rating")} END AS rating_num,
+             CASE WHEN {_OBJ} THEN json_extract_string(body, '$.comment') END AS comment FROM r)
+SELECT request_id, user_id, venue_id,
+       CASE WHEN rating_num = floor(rating_num) THEN TRY_CAST(rating_num AS INTEGER) END AS rating, comment,
+       CASE WHEN NOT coalesce(ok, false) THEN 'unparsable' WHEN user_id IS NULL THEN 'no_user'
+            WHEN venue_id IS NULL THEN 'no_venue'
+            WHEN NOT coalesce(rating_num = floor(rating_num) AND rating_num BETWEEN 1 AND 5, false) THEN 'bad_rating'
+            ELSE 'approved' END AS outcome
+FROM b
+"""
+
+DISPUTE_SUBMISSIONS_SQL = f"""
+WITH r AS ({_handled("path = '/api/disputes'")}),
+b AS (SELECT request_id, user_id, {_OBJ} AS ok,
+             CASE WHEN {_OBJ} THEN json_extract_string(body, '$.type') END AS type,
+             CASE WHEN {_OBJ} THEN {_whole("reference_id")} END AS reference_id,
+             CASE WHEN {_OBJ} THEN json_extract_string(body, '$.description') END AS description FROM r),
+o AS (SELECT *, CASE WHEN NOT coalesce(ok, false) THEN 'unparsable' WHEN user_id IS NULL THEN 'no_user'
+                     WHEN coalesce(type, '') = '' THEN 'missing_type'
+                     WHEN coalesce(description, '') = '' THEN 'missing_description' ELSE 'accepted' END AS outcome FROM b)
+SELECT request_id, user_id, type, reference_id, description, outcome,
+       CASE WHEN outcome = 'accepted' THEN 'open' END AS status FROM o
+"""
+
+PROPERTY_RATINGS_SQL = f"""
+WITH r AS ({_handled("regexp_matches(path, '^/api/properties/[0-9]+/reviews$')")}
+           AND user_id IS NOT NULL AND {_OBJ}),
+b AS (SELECT CAST(split_part(path, '/', 4) AS BIGINT) AS property_id, {_num("overall_rating")} AS rating FROM r),
+g AS (SELECT property_id, count(*) AS n, sum(CAST(rating AS BIGINT)) AS total FROM b
+      WHERE rating = floor(rating) AND rating BETWEEN 1 AND 5 GROUP BY 1)
+SELECT property_id, n::BIGINT AS review_count,
+       (CAST(floor((200 * total + n) / (2 * n)) AS DECIMAL(10, 0)) * 0.01)::DECIMAL(3,2) AS avg_rating
+FROM g
+"""
+
+MENU_TEXT_IMPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests WHERE path = '/api/menu/import' AND {_OBJ}),
+b AS (SELECT request_id, {_whole("venue_id")} AS venue_id, json_extract_string(body, '$.text') AS text FROM r),
+l AS (SELECT request_id, venue_id, unnest(string_split(text, chr(10))) AS raw,
+             generate_subscripts(string_split(text, chr(10)), 1) AS line_no
+      FROM b WHERE venue_id IS NOT NULL AND text IS NOT NULL),
+k AS (SELECT request_id, venue_id, line_no, regexp_replace(raw, chr(13) || '$', '') AS line FROM l),
+n AS (SELECT *, strpos(line, ',') = 0 AS is_cat FROM k WHERE length(trim(line, ' 	
+')) > 0),
+c AS (SELECT *, sum(CASE WHEN is_cat THEN 1 ELSE 0 END) OVER w AS cat_no,
+             last_value(CASE WHEN is_cat THEN trim(line, ' 	
+') END IGNORE NULLS) OVER w AS cat_name
+      FROM n WINDOW w AS (PARTITION BY request_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+f AS (SELECT *, string_split(line, ',') AS parts FROM c WHERE NOT is_cat)
+SELECT request_id, venue_id, line_no::INTEGER AS line_no,
+       CASE WHEN cat_no > 0 THEN cat_no - 1 END::INTEGER AS category_index, cat_name AS category_name,
+       trim(parts[1], ' 	
+') AS name,
+       coalesce(TRY_CAST(nullif(regexp_extract(trim(parts[2], ' 	
+'), '^([0-9]+(\.[0-9]+)?)', 1), '') AS DECIMAL(12,2)), 0)::DECIMAL(12,2) AS price,
+       nullif(trim(parts[3], ' 	
+'), '') AS description
+FROM f
+"""

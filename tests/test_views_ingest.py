@@ -57,3 +57,18 @@ PRICING = [
 def test_pricing_matches_sql(spark, job, sql, sf):
     folder = data_dir(sf)
     assert_same(job(spark, folder), duck(folder), sql, min_rows=0)
+
+
+SUBMISSIONS = [
+    (I.review_submissions, I.REVIEW_SUBMISSIONS_SQL),
+    (I.dispute_submissions, I.DISPUTE_SUBMISSIONS_SQL),
+    (I.property_ratings, I.PROPERTY_RATINGS_SQL),
+    (I.menu_text_import, I.MENU_TEXT_IMPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SUBMISSIONS, ids=[c[0].__name__ for c in SUBMISSIONS])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_submissions_match_sql(spark, job, sql, sf):
+    folder = data_dir(sf)
+    assert_same(job(spark, folder), duck(folder), sql, min_rows=0)
