@@ -192,20 +192,15 @@ l AS (SELECT request_id, venue_id, unnest(string_split(text, chr(10))) AS raw,
              generate_subscripts(string_split(text, chr(10)), 1) AS line_no
       FROM b WHERE venue_id IS NOT NULL AND text IS NOT NULL),
 k AS (SELECT request_id, venue_id, line_no, regexp_replace(raw, chr(13) || '$', '') AS line FROM l),
-n AS (SELECT *, strpos(line, ',') = 0 AS is_cat FROM k WHERE length(trim(line, ' 	
-')) > 0),
+n AS (SELECT *, strpos(line, ',') = 0 AS is_cat FROM k WHERE length(trim(line, ' \t\r\n')) > 0),
 c AS (SELECT *, sum(CASE WHEN is_cat THEN 1 ELSE 0 END) OVER w AS cat_no,
-             last_value(CASE WHEN is_cat THEN trim(line, ' 	
-') END IGNORE NULLS) OVER w AS cat_name
+             last_value(CASE WHEN is_cat THEN trim(line, ' \t\r\n') END IGNORE NULLS) OVER w AS cat_name
       FROM n WINDOW w AS (PARTITION BY request_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 f AS (SELECT *, string_split(line, ',') AS parts FROM c WHERE NOT is_cat)
 SELECT request_id, venue_id, line_no::INTEGER AS line_no,
        CASE WHEN cat_no > 0 THEN cat_no - 1 END::INTEGER AS category_index, cat_name AS category_name,
-       trim(parts[1], ' 	
-') AS name,
-       coalesce(TRY_CAST(nullif(regexp_extract(trim(parts[2], ' 	
-'), '^([0-9]+(\.[0-9]+)?)', 1), '') AS DECIMAL(12,2)), 0)::DECIMAL(12,2) AS price,
-       nullif(trim(parts[3], ' 	
-'), '') AS description
+       trim(parts[1], ' \t\r\n') AS name,
+       coalesce(TRY_CAST(nullif(regexp_extract(trim(parts[2], ' \t\r\n'), '^([0-9]+([.][0-9]+)?)', 1), '') AS DECIMAL(12,2)), 0)::DECIMAL(12,2) AS price,
+       nullif(trim(parts[3], ' \t\r\n'), '') AS description
 FROM f
 """
