@@ -138,9 +138,11 @@ def wallet_topup_stream(spark: SparkSession, landing: str, table: str, checkpoin
         now = sinks.latest_snapshot(spark_, table)
         before_n = 0 if prev is None else prev.count()
         dropped = seen - (now.count() - before_n)
-        spark_.createDataFrame([(batch_id, int(dropped))], "batch_id bigint, late_retries bigint").write.mode(
-            "overwrite"
-        ).parquet(f"{table.rstrip('/')}_late_retries/batch={batch_id}")
+        sinks.append_batch(
+            spark_.createDataFrame([(batch_id, int(dropped))], "batch_id bigint, late_retries bigint"),
+            batch_id,
+            f"{table.rstrip('/')}_late_retries",
+        )
         batch.unpersist()
 
     return _start(ok.writeStream.foreachBatch(sink), checkpoint, available_now)
