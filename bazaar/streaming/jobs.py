@@ -26,13 +26,18 @@ REPEAT_HORIZON = "1 hour"
 THREAD_BUCKETS = 64
 
 
-def request_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """The request log as a stream of distinct requests, in arrival order."""
+def request_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                   event_time: str = "ingested_at", horizon: str = REPEAT_HORIZON) -> DataFrame:
+    """The request log as a stream of distinct requests, in arrival order.
+
+    The watermark is on `event_time` (arrival by default); copies of a request
+    share every column, so they fall inside any horizon on either time.
+    """
     reader = spark.readStream.schema(schema_of("api_requests"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.parquet(landing)
-    return raw.withWatermark("ingested_at", REPEAT_HORIZON).dropDuplicatesWithinWatermark(["request_id"])
+    return raw.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(["request_id"])
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -148,6 +153,22 @@ def wallet_topup_stream(spark: SparkSession, landing: str, table: str, checkpoin
     return _start(ok.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
+# ------------------------------------------------------------------ rate limits
+
+def rate_limit_job(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                   available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Flag rate-limit breaches per client with state in the checkpoint; late hits are written flagged."""
+    from bazaar.streaming.stateful import rate_limit_stream
+
+    r = request_stream(spark, landing, files_per_batch, event_time="received_at", horizon="2 hours")
+    flagged = rate_limit_stream(r.select("request_id", "client", "received_at", "path"), watermark=None)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, batch_id, table)
+
+    return _start(flagged.writeStream.foreachBatch(sink), checkpoint, available_now)
+
+
 # ------------------------------------------------------------------ vendor activity (update mode)
 
 def vendor_activity_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, venues: DataFrame,

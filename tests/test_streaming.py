@@ -71,6 +71,21 @@ def test_push_tokens_stream_equals_batch(spark, scratch):
     same(got.select(*want.columns), want)
 
 
+def test_rate_limits_stream_equals_batch_when_in_order(spark, scratch):
+    from bazaar.operators.admission import rate_limit_breaches
+
+    src = data_dir("sf0.01")
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "breaches", "ckpt"))
+    land(src, landing, 4, 0, 2, order="received_at")
+    jobs.rate_limit_job(spark, landing, table, ckpt, files_per_batch=1).awaitTermination()
+    land(src, landing, 4, 2, 4, order="received_at")
+    jobs.rate_limit_job(spark, landing, table, ckpt, files_per_batch=1).awaitTermination()
+    got = sinks.read_appended(spark, table)
+    assert got.filter("late").count() == 0
+    want = rate_limit_breaches(Tables(spark, src).api_requests)
+    same(got.drop("late").select(*want.columns), want)
+
+
 def test_wallet_topups_stream_credits_once(spark, scratch):
     src = data_dir("sf0.01")
     landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "credits", "ckpt"))
