@@ -66,11 +66,50 @@ def property_detail(spark: SparkSession, folder: str) -> DataFrame:
     return views.property_detail(t.properties, t.merchants, t.stays, ingest.property_reviews(t.api_requests))
 
 
+PROPERTY_DETAIL_SQL = """
+WITH rv AS (SELECT DISTINCT ON (request_id) * FROM api_requests
+            WHERE regexp_matches(path, '^/api/properties/[0-9]+/reviews$') AND status_code <> 429
+              AND user_id IS NOT NULL AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT'),
+r AS (SELECT request_id, CAST(split_part(path, '/', 4) AS BIGINT) AS property_id, user_id, received_at,
+             json_extract(body, '$.overall_rating') AS j, json_extract_string(body, '$.review_text') AS review_text FROM rv),
+ok AS (SELECT *, CAST(CAST(j AS DOUBLE) AS INTEGER) AS overall_rating FROM r
+       WHERE json_type(j) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST(j AS DOUBLE) = floor(CAST(j AS DOUBLE))
+         AND CAST(j AS DOUBLE) BETWEEN 1 AND 5),
+top AS (SELECT *, row_number() OVER (PARTITION BY property_id ORDER BY received_at DESC, request_id DESC) AS rn FROM ok),
+rev AS (SELECT property_id, list({'request_id': request_id, 'user_id': user_id, 'overall_rating': overall_rating,
+                                  'review_text': review_text, 'reviewed_at': received_at} ORDER BY rn) AS reviews
+        FROM top WHERE rn <= 10 GROUP BY 1),
+bk AS (SELECT property_id, list({'check_in_date': check_in_date, 'check_out_date': check_out_date}
+                                ORDER BY check_in_date, check_out_date) AS booked
+       FROM stays WHERE booking_status <> 'cancelled' GROUP BY 1),
+p AS (SELECT property_id, name, host_id,
+             [{'name': x.name, 'price_per_night': x.price_per_night, 'max_guests': coalesce(nullif(x.max_guests, 0), 2),
+               'quantity': coalesce(nullif(x.quantity, 0), 1)}
+              FOR x IN rooms IF length(trim(x.name, ' \\t\\r\\n')) > 0 AND x.price_per_night IS NOT NULL] AS rooms
+      FROM properties)
+SELECT p.property_id, p.name, m.business_name AS host_name, CASE WHEN len(p.rooms) > 0 THEN p.rooms END AS rooms,
+       coalesce(rev.reviews, []) AS reviews, coalesce(bk.booked, []) AS booked
+FROM p LEFT JOIN merchants m ON m.merchant_id = p.host_id LEFT JOIN rev USING (property_id) LEFT JOIN bk USING (property_id)
+"""
+
+
 def menu_tree(spark: SparkSession, folder: str, include_unavailable: bool = False) -> DataFrame:
     t = Tables(spark, folder)
     return views.menu_tree(t.menu_items, include_unavailable)
 
 
+MENU_TREE_SQL = """
+WITH c AS (SELECT venue_id, category_id, min(category_sort) AS cs, min(category_name) AS cn,
+                  coalesce(list({'item_id': item_id, 'name': name, 'price': price, 'is_popular': is_popular}
+                                ORDER BY is_popular DESC, encode(name), item_id) FILTER (WHERE is_available), []) AS items
+           FROM menu_items GROUP BY 1, 2)
+SELECT venue_id,
+       list({'category_id': category_id, 'name': CASE WHEN category_id IS NULL THEN 'Other' ELSE cn END, 'items': items}
+            ORDER BY category_id IS NULL, cs NULLS FIRST, category_id) AS categories
+FROM c WHERE category_id IS NOT NULL OR len(items) > 0 GROUP BY 1
+"""
+
+
 def order_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return views.order_feed(t.food_orders, t.users, t.venues)
@@ -236,6 +275,20 @@ def upcoming_events(spark: SparkSession, folder: str, **params) -> DataFrame:
     return search.upcoming_events(t.event_listings, t.merchants, t.venues, t.ticket_purchases, **params)
 
 
+UPCOMING_EVENTS_SQL = f"""
+WITH ty AS ({EVENTS_WITH_TICKET_TYPES_SQL}),
+e AS (SELECT e.event_id, e.title, e.category, e.event_date, e.start_time, e.is_featured,
+             coalesce(m.business_name, v.name) AS organizer_name
+      FROM event_listings e LEFT JOIN merchants m ON m.merchant_id = e.organizer_id
+      LEFT JOIN venues v ON v.venue_id = e.venue_id
+      WHERE e.status = 'approved' AND e.event_date >= DATE '2025-12-01'
+      ORDER BY e.is_featured DESC, e.event_date, e.start_time, e.event_id LIMIT 20)
+SELECT row_number() OVER (ORDER BY e.is_featured DESC, e.event_date, e.start_time, e.event_id)::INTEGER AS rank,
+       e.event_id, e.title, e.category, e.event_date, e.start_time, e.is_featured, e.organizer_name, ty.types
+FROM e LEFT JOIN ty USING (event_id)
+"""
+
+
 def user_search(spark: SparkSession, folder: str, q: str = "zo%", caller_id: int | None = None) -> DataFrame:
     t = Tables(spark, folder)
     return search.user_search(t.users, q, caller_id)

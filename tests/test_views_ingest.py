@@ -22,6 +22,9 @@ CASES = [
     (V.property_search, V.PROPERTY_SEARCH_SQL),
     (V.user_search, V.USER_SEARCH_SQL),
     (V.search_all, V.SEARCH_ALL_SQL),
+    (V.menu_tree, V.MENU_TREE_SQL),
+    (V.property_detail, V.PROPERTY_DETAIL_SQL),
+    (V.upcoming_events, V.UPCOMING_EVENTS_SQL),
     (I.request_log_load, I.REQUEST_LOG_LOAD_SQL),
     (I.order_ingest, I.ORDER_INGEST_SQL),
     (I.ticket_type_ingest, I.TICKET_TYPE_INGEST_SQL),
