@@ -145,13 +145,15 @@ def waitlist_signups(api_requests: DataFrame) -> DataFrame:
         jstr("v", "business_name").alias("business_name"),
     ).filter(F.col("email").isNotNull() & (F.col("email") != ""))
     first = first_by_order(r, ["email"], [F.col("received_at"), F.col("request_id")])
-    return first.select(
+    # The total is a one-row global aggregate joined to every row, not a window over one partition.
+    total = first.agg(F.count("*").cast("bigint").alias("signups_total"))
+    return first.crossJoin(total).select(
         "email",
         "request_id",
         "type",
         "business_name",
         F.col("received_at").alias("signed_up_at"),
-        F.count("*").over(Window.partitionBy(F.lit(0))).cast("bigint").alias("signups_total"),
+        "signups_total",
     )
 
 

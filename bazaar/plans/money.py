@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import admission, ledger, payments, pricing
 from bazaar.operators.orders import price_food_orders
+from bazaar.session import cut_lineage
 from bazaar.sources.requests import distinct_requests
 from bazaar.sources.tables import Tables
 
@@ -42,7 +43,7 @@ class MoneyFlow:
 
     @cached_property
     def redemptions(self) -> DataFrame:
-        return admission.admit_redemptions(self.t.api_requests, self.t.users, self.earnings)
+        return cut_lineage(admission.admit_redemptions(self.t.api_requests, self.t.users, self.earnings))
 
     @cached_property
     def points(self) -> DataFrame:
@@ -65,7 +66,7 @@ class MoneyFlow:
 
     @cached_property
     def debits(self) -> DataFrame:
-        return admission.admit_debits(self.t.api_requests, self.t.users, self.wallet_base)
+        return cut_lineage(admission.admit_debits(self.t.api_requests, self.t.users, self.wallet_base))
 
     @cached_property
     def wallet(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC session time (all dates are UTC dates),
 # adaptive execution for runtime join selection, partition coalescing and
@@ -38,7 +38,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir, if any."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
+        spark.sparkContext.setCheckpointDir(value)
         return value
-    return spark.sparkContext.getCheckpointDir()
+    return None
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise an expensive intermediate result in the shared checkpoint folder.
+
+    Later stages then read it back instead of recomputing a long chain after a
+    lost executor. Without a configured checkpoint folder the plan is returned
+    unchanged; a machine-local folder is never used.
+    """
+    if checkpoint_root(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
