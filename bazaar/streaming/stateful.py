@@ -1,10 +1,15 @@
 """Stateful streaming operators with per-key state in the state store.
 
-Both keep a small state per key (`applyInPandasWithState`), bound it with an
-event-time watermark, and sort each key's rows of a micro-batch by (event
-time, id) before applying them. A row older than the watermark arrives too
-late to be judged in order: it is emitted with a `late` flag instead of
-changing state, so the sink can count it.
+Both keep a small state per key (`applyInPandasWithState`) and sort each
+key's rows of a micro-batch by (event time, id) before applying them.
+
+- Rate limits keep (window start, hits, last hit) per client and rule. The
+  state expires when the watermark passes the end of its window, so it stays
+  bounded by the active clients. A hit older than the key's last hit arrives
+  too late to be judged in order: it is emitted with a `late` flag instead of
+  changing state, so the sink can count it.
+- Ticket redemption keeps the admitting scan per ticket, for as long as the
+  ticket exists; the state grows with the tickets scanned, not with scans.
 """
 
 from __future__ import annotations
@@ -74,5 +79,53 @@ def rate_limit_stream(requests: DataFrame, watermark: str | None = "2 hours", ru
     )
 
 
+SCAN_SCHEMA = "request_id bigint, ticket_code string, outcome string, first_used_at timestamp"
+
+
+def ticket_redemption_stream(scans: DataFrame, purchases: DataFrame, listings: DataFrame) -> DataFrame:
+    """Admit each ticket at its first valid scan, keeping the admitting scan per ticket in state.
+
+    scans: a stream of distinct scan requests (request_id, received_at, merchant_id, scanned).
+    The state survives restarts in the checkpoint, so a restarted stream
+    never admits a ticket twice. Unknown codes need no state.
+    """
+    from bazaar.operators.tickets import resolve_codes
+
+    s = resolve_codes(scans, purchases).join(
+        listings.select("event_id", F.col("merchant_id").alias("_owner")), "event_id", "left"
+    ).withColumn("_valid", F.col("_issued") & F.coalesce(F.col("merchant_id") == F.col("_owner"), F.lit(False)))
+    unknown = s.filter(~F.col("_issued")).select(
+        "request_id", F.lit(None).cast("string").alias("ticket_code"), F.lit("not_found").alias("outcome"),
+        F.lit(None).cast("timestamp").alias("first_used_at"),
+    )
+    issued = s.filter("_issued").select("request_id", "received_at", "ticket_code", F.col("_valid").alias("valid"))
+    columns = [c.split()[0] for c in SCAN_SCHEMA.split(", ")]
+
+    def judge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            yield pd.DataFrame([], columns=columns)
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(["received_at", "request_id"])
+        first = state.get[0] if state.exists else None
+        out = []
+        for row in pdf.itertuples(index=False):
+            if not row.valid:
+                out.append((row.request_id, row.ticket_code, "wrong_vendor", first))
+            elif first is None:
+                first = pd.Timestamp(row.received_at).to_pydatetime()
+                out.append((row.request_id, row.ticket_code, "admitted", first))
+            else:
+                out.append((row.request_id, row.ticket_code, "already_used", first))
+        if first is not None:
+            state.update((first,))
+        yield pd.DataFrame(out, columns=columns)
+
+    judged = issued.groupBy("ticket_code").applyInPandasWithState(
+        judge, SCAN_SCHEMA, "first_used_at timestamp", "append", GroupStateTimeout.NoTimeout
+    )
+    return unknown.unionByName(judged)
+
+
 def late_hits(flagged: DataFrame) -> DataFrame:
     return flagged.filter("late").groupBy("rule").agg(F.count("*").alias("late_rows"))

@@ -86,6 +86,32 @@ def test_rate_limits_stream_equals_batch_when_in_order(spark, scratch):
     same(got.drop("late").select(*want.columns), want)
 
 
+def test_ticket_redemptions_stream_equals_batch_when_in_order(spark, scratch):
+    from bazaar.operators.tickets import redeem_tickets
+
+    src = data_dir("sf0.01")
+    t = Tables(spark, src)
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "scans", "ckpt"))
+
+    def start():
+        return jobs.ticket_redemption_job(spark, landing, table, ckpt, t.ticket_purchases, t.event_listings, files_per_batch=1)
+
+    # Scans land in arrival order; a scan that arrives late is judged when it arrives, as at a door.
+    land(src, landing, 4, 0, 2)
+    start().awaitTermination()
+    land(src, landing, 4, 2, 4)
+    start().awaitTermination()
+    got = {r.request_id: r for r in sinks.read_appended(spark, table).collect()}
+    want = {r.request_id: r for r in redeem_tickets(t.api_requests, t.ticket_purchases, t.event_listings).collect()}
+    assert set(got) == set(want)
+    admitted = [r.ticket_code for r in got.values() if r.outcome == "admitted"]
+    assert len(admitted) == len(set(admitted))
+    assert {r.ticket_code for r in want.values() if r.outcome == "admitted"} == set(admitted)
+    for k, w in want.items():
+        if w.outcome in ("not_found", "wrong_vendor"):
+            assert got[k].outcome == w.outcome
+
+
 def test_wallet_topups_stream_credits_once(spark, scratch):
     src = data_dir("sf0.01")
     landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "credits", "ckpt"))
