@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import TOTAL, loyalty_tier
+from bazaar.functions.windows import hour_bucket, running_sum
 from bazaar.operators.orders import distinct_orders
 
 WALLET_COLUMNS = ["user_id", "movement_id", "source", "at", "amount"]
@@ -76,12 +77,16 @@ def withdrawals(debits: DataFrame, api_requests_received: DataFrame) -> DataFram
 
 
 def running_balance(movements: DataFrame, users: DataFrame, value: str, opening_col: str, out: str) -> DataFrame:
-    """Opening balance plus the running sum of `value` per user in (at, movement_id) order."""
+    """Opening balance plus the running sum of `value` per user in (at, movement_id) order.
+
+    The running sum is two-level (per user and hour, then within the hour), so
+    one very active account is spread over many tasks.
+    """
     opening = users.select("user_id", F.col(opening_col).alias("_open"))
-    w = Window.partitionBy("user_id").orderBy("at", "movement_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return movements.join(opening, "user_id", "left").withColumn(
-        out, F.coalesce("_open", F.lit(0)) + F.sum(value).over(w)
-    ).drop("_open")
+    summed = running_sum(movements, ["user_id"], ["at", "movement_id"], value, hour_bucket("at"), "_run")
+    return summed.join(opening, "user_id", "left").withColumn(
+        out, F.coalesce("_open", F.lit(0)) + F.col("_run")
+    ).drop("_open", "_run")
 
 
 def wallet_running_balance(movements: DataFrame, users: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.columns import TOTAL, jdate, jlong, jnumber, jstr, jint
+from bazaar.functions.columns import TOTAL, jdate, jint, jlong, jnumber, jstr
+from bazaar.functions.windows import hour_bucket, running_sum
 from bazaar.operators.ingest import ticket_types
 from bazaar.operators.orders import distinct_orders
 from bazaar.sources.requests import requests_on
@@ -187,10 +188,10 @@ def promo_usage_before(requests: DataFrame, food_orders: DataFrame) -> DataFrame
     )
     both = orders.unionByName(reqs)
     # At an equal instant a request sorts before the order, so only strictly earlier orders count.
-    run = Window.orderBy("ts", "is_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = both.withColumn("uses", F.sum("is_order").over(run.partitionBy("code"))).withColumn(
-        "user_uses", F.sum("is_order").over(run.partitionBy("code", "user_id"))
-    )
+    # Two-level running counts keep a code used by a large share of orders spread over its hours.
+    order = ["ts", "is_order"]
+    counted = running_sum(both, ["code"], order, "is_order", hour_bucket("ts"), "uses")
+    counted = running_sum(counted, ["code", "user_id"], order, "is_order", hour_bucket("ts"), "user_uses")
     return counted.filter(F.col("is_order") == 0).select("request_id", "uses", "user_uses")
 
 
