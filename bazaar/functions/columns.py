@@ -79,11 +79,15 @@ def sorted_pair_id(prefix: str, a: str | Column, b: str | Column) -> Column:
 
 
 def first_by_order(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row per key under `order` (a ranking window limited to 1)."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    """Keep the first row per key under `order` (ascending).
+
+    An aggregate (`min_by` over the row) rather than a ranking window: it is
+    reduced map-side, so a key that holds a large share of the rows is never
+    gathered into one task.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("_first"))
+    return first.select(*keys, "_first.*")
 
 
 # ---------------------------------------------------------------- JSON bodies

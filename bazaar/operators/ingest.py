@@ -93,12 +93,13 @@ def account_dedup(users: DataFrame) -> DataFrame:
     keyed = users.select("user_id", "full_name", "created_at", email_key("email").alias("email_key")).filter(
         F.col("email_key").isNotNull()
     )
-    w = Window.partitionBy("email_key")
-    ranked = keyed.withColumn("_rn", F.row_number().over(w.orderBy("created_at", "user_id"))).withColumn(
-        "_n", F.count("*").over(w)
+    # An aggregate, reduced map-side, so one mailbox registered many times stays cheap.
+    first = keyed.groupBy("email_key").agg(
+        F.min_by(F.struct("user_id", "full_name", "created_at"), F.struct("created_at", "user_id")).alias("w"),
+        F.count("*").alias("_n"),
     )
-    return ranked.filter("_rn = 1").select(
-        "email_key", "user_id", "full_name", "created_at", (F.col("_n") - 1).cast("bigint").alias("repeats")
+    return first.select(
+        "email_key", "w.user_id", "w.full_name", "w.created_at", (F.col("_n") - 1).cast("bigint").alias("repeats")
     )
 
 
@@ -116,14 +117,14 @@ def account_merges(users: DataFrame) -> DataFrame:
 def vendor_register(merchants: DataFrame) -> DataFrame:
     """One vendor per normalised email: trimmed name, default type, host and organizer flags."""
     keyed = merchants.withColumn("email_key", email_key("email")).filter(F.col("email_key").isNotNull())
-    w = Window.partitionBy("email_key")
-    ranked = keyed.withColumn("_rn", F.row_number().over(w.orderBy("created_at", "merchant_id"))).withColumn(
-        "_n", F.count("*").over(w)
-    )
+    ranked = keyed.groupBy("email_key").agg(
+        F.min_by(F.struct("merchant_id", "business_name", "business_types"), F.struct("created_at", "merchant_id")).alias("w"),
+        F.count("*").alias("_n"),
+    ).select("email_key", "w.*", "_n")
     types = F.when(F.size(F.coalesce("business_types", F.array())) > 0, F.col("business_types")).otherwise(
         F.array(F.lit("restaurant"))
     )
-    return ranked.filter("_rn = 1").select(
+    return ranked.select(
         "merchant_id",
         trim_ws("business_name").alias("business_name"),
         "email_key",
