@@ -169,6 +169,37 @@ def rate_limit_job(spark: SparkSession, landing: str, table: str, checkpoint: st
     return _start(flagged.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
+# ------------------------------------------------------------------ order system messages
+
+def order_message_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, venues: DataFrame,
+                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Post one system message per new order into the customer-vendor thread, as orders land.
+
+    Writes `messages` (append), `threads` (last message per thread) and
+    `chat_index` (each participant's threads with their latest time) under root.
+    """
+    reader = spark.readStream.schema(schema_of("food_orders"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    orders = reader.parquet(landing).withWatermark("updated_at", REPEAT_HORIZON).dropDuplicatesWithinWatermark(["order_id"])
+    msgs = social.order_system_messages(orders, venues)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        sinks.append_batch(batch, batch_id, f"{root}/messages")
+        threads = batch.groupBy("thread_id").agg(
+            F.max_by(F.struct("sender_id", "label", "text", "sent_at"), F.struct("sent_at", "order_id")).alias("m")
+        ).select("thread_id", "m.sender_id", "m.label", "m.text", F.col("m.sent_at").alias("last_at"))
+        sinks.upsert_batch(threads, batch_id, f"{root}/threads", ["thread_id"], ["last_at", "label"])
+        members = F.split(F.regexp_replace("thread_id", "^system_", ""), "_")
+        index = batch.select("thread_id", "sent_at", F.explode(members).alias("member")).groupBy("member", "thread_id").agg(
+            F.max("sent_at").alias("last_at"))
+        sinks.upsert_batch(index, batch_id, f"{root}/chat_index", ["member", "thread_id"], ["last_at"])
+        batch.unpersist()
+
+    return _start(msgs.writeStream.foreachBatch(sink), checkpoint, available_now)
+
+
 # ------------------------------------------------------------------ door scans
 
 def ticket_redemption_job(spark: SparkSession, landing: str, table: str, checkpoint: str, purchases: DataFrame,

@@ -112,6 +112,32 @@ def test_ticket_redemptions_stream_equals_batch_when_in_order(spark, scratch):
             assert got[k].outcome == w.outcome
 
 
+def test_order_messages_and_vendor_activity_streams(spark, scratch):
+    from bazaar.operators import reports
+
+    src = data_dir("sf0.01")
+    t = Tables(spark, src)
+    landing = os.path.join(scratch, "orders_in")
+    land(src, landing, 4, 0, 2, table="food_orders", order="updated_at")
+    root, ck1, act, ck2 = (os.path.join(scratch, x) for x in ("chat", "ck1", "activity", "ck2"))
+
+    def start_all():
+        jobs.order_message_stream(spark, landing, root, ck1, t.venues, files_per_batch=1).awaitTermination()
+        jobs.vendor_activity_stream(spark, landing, act, ck2, t.venues, files_per_batch=1).awaitTermination()
+
+    start_all()
+    land(src, landing, 4, 2, 4, table="food_orders", order="updated_at")
+    start_all()
+    want = social.order_system_messages(t.food_orders, t.venues)
+    same(sinks.read_appended(spark, f"{root}/messages").select(*want.columns), want)
+    threads = sinks.latest_snapshot(spark, f"{root}/threads")
+    assert threads.count() == want.select("thread_id").distinct().count()
+    activity = sinks.latest_snapshot(spark, act)
+    batch = reports.vendor_activity(t.venues, t.properties, t.event_listings, t.food_orders, t.reservations,
+                                    t.ticket_purchases, t.stays).filter("channel = 'orders'")
+    same(activity.select(*batch.columns), batch)
+
+
 def test_wallet_topups_stream_credits_once(spark, scratch):
     src = data_dir("sf0.01")
     landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "credits", "ckpt"))
