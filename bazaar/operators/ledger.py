@@ -2,8 +2,9 @@
 
 Stored balances are never trusted: every balance is the opening value plus a
 running sum over a ledger that collects every place that moves money or
-points. Running sums are windows partitioned by user and ordered by
-(at, movement_id), so they spread over as many tasks as there are users.
+points, ordered by (at, movement_id). The running sums are two-level (per
+user and hour, then within the hour), so they spread over users and, for a
+very active user, over that user's hours.
 """
 
 from __future__ import annotations
