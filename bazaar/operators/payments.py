@@ -156,6 +156,26 @@ def reconcile_payments(charges: DataFrame, food_orders: DataFrame, stays: DataFr
     )
 
 
+def charge_matches(charges: DataFrame, food_orders: DataFrame, stays: DataFrame) -> DataFrame:
+    """Whether each successful charge has what it pays for: its order or stay (same user), at least one
+    ticket, or a signed-in user and a positive amount for a top-up."""
+    orders = distinct_orders(food_orders, "user_id").select(F.col("order_id").alias("_oid"), F.col("user_id").alias("_ouser"))
+    st = stays.select(F.col("stay_id").alias("_sid"), F.col("user_id").alias("_suser"))
+    j = charges.join(
+        orders, (F.col("kind") == "food_order") & (F.col("order_id") == F.col("_oid")) & (F.col("user_id") == F.col("_ouser")), "left"
+    ).join(
+        st, (F.col("kind") == "property_booking") & (F.col("booking_id") == F.col("_sid")) & (F.col("user_id") == F.col("_suser")), "left"
+    )
+    matched = (
+        F.when(F.col("kind") == "food_order", F.col("_oid").isNotNull())
+        .when(F.col("kind") == "property_booking", F.col("_sid").isNotNull())
+        .when(F.col("kind") == "event_ticket", F.coalesce(F.col("quantity") >= 1, F.lit(False)))
+        .when(F.col("kind") == "wallet_topup", F.col("user_id").isNotNull() & F.coalesce(F.col("amount") > 0, F.lit(False)))
+        .otherwise(F.lit(False))
+    )
+    return j.withColumn("matched", matched).drop("_oid", "_ouser", "_sid", "_suser")
+
+
 def webhook_dispositions(
     api_requests: DataFrame, food_orders: DataFrame, stays: DataFrame, secret: str = DEFAULT_SECRET
 ) -> DataFrame:

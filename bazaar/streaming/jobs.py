@@ -169,6 +169,62 @@ def rate_limit_job(spark: SparkSession, landing: str, table: str, checkpoint: st
     return _start(flagged.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
+# ------------------------------------------------------------------ payment webhooks
+
+def webhook_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, food_orders: DataFrame,
+                   stays: DataFrame, secret: str = payments.DEFAULT_SECRET, available_now: bool = True,
+                   files_per_batch: int | None = None) -> StreamingQuery:
+    """One disposition per webhook request, kept correct whatever the arrival order.
+
+    The signature is checked before the body is parsed. Successful charges are
+    kept in `charges` (keyed by request id); for every reference a batch
+    touches, all its charges are ranked again by (received_at, request_id), so
+    a retry that arrives late but was received earlier takes over as the
+    first and the one before it becomes a repeat. `dispositions` (keyed by
+    request id, the latest decision wins) then equals the batch job's result.
+    """
+    from pyspark.sql import Window
+
+    r = request_stream(spark, landing, files_per_batch).filter(F.col("path") == payments.WEBHOOK_PATH)
+    r = r.withColumn("path_id", path_id()).withColumn("v", parse_body("body"))
+    parsed = payments.verify_payment_log_rows(r, secret).select(
+        "request_id", "received_at", "authentic", F.col("v"), *payments.charge_fields()
+    ).withColumn("malformed", F.col("v").isNull() | (
+        (F.col("event") == "charge.success") & (F.col("reference").isNull() | F.col("amount").isNull())
+    )).drop("v")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        batch = batch.persist()
+        base = (
+            F.when(~F.col("authentic"), "rejected")
+            .when(F.col("malformed"), "malformed")
+            .when(~F.coalesce(F.col("event") == "charge.success", F.lit(False)), "ignored")
+        )
+        rows = batch.withColumn("_base", base)
+        settled = rows.filter(F.col("_base").isNotNull()).select(
+            "request_id", "received_at",
+            F.when(F.col("authentic") & ~F.col("malformed"), F.col("reference")).alias("reference"),
+            F.col("_base").alias("disposition"),
+        )
+        fresh = payments.charge_matches(rows.filter(F.col("_base").isNull()), food_orders, stays).select(
+            "request_id", "received_at", "reference", "matched")
+        sinks.upsert_batch(fresh.withColumn("_batch", F.lit(batch_id)), batch_id, f"{root}/charges", ["request_id"], ["_batch"])
+        charges = sinks.latest_snapshot(spark_, f"{root}/charges")
+        touched = fresh.select("reference").distinct()
+        ranked = charges.join(touched, "reference", "left_semi").withColumn(
+            "_nth", F.row_number().over(Window.partitionBy("reference").orderBy("received_at", "request_id")))
+        redone = ranked.select(
+            "request_id", "received_at", "reference",
+            F.when(F.col("_nth") > 1, "repeat").when(F.col("matched"), "applied").otherwise("unmatched").alias("disposition"),
+        )
+        out = settled.unionByName(redone).withColumn("_batch", F.lit(batch_id))
+        sinks.upsert_batch(out, batch_id, f"{root}/dispositions", ["request_id"], ["_batch"])
+        batch.unpersist()
+
+    return _start(parsed.writeStream.foreachBatch(sink), checkpoint, available_now)
+
+
 # ------------------------------------------------------------------ order system messages
 
 def order_message_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, venues: DataFrame,

@@ -138,6 +138,17 @@ def test_order_messages_and_vendor_activity_streams(spark, scratch):
     same(activity.select(*batch.columns), batch)
 
 
+def test_webhook_stream_equals_batch_in_arrival_order(spark, scratch):
+    src = data_dir("sf0.01")
+    t = Tables(spark, src)
+    landing, root, ckpt = (os.path.join(scratch, x) for x in ("in", "webhooks", "ckpt"))
+    run_twice(lambda: jobs.webhook_stream(spark, landing, root, ckpt, t.food_orders, t.stays, files_per_batch=1),
+              src, landing, parts=8)
+    got = sinks.latest_snapshot(spark, f"{root}/dispositions")
+    want = payments.webhook_dispositions(t.api_requests, t.food_orders, t.stays)
+    same(got.select(*want.columns), want)
+
+
 def test_wallet_topups_stream_credits_once(spark, scratch):
     src = data_dir("sf0.01")
     landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "credits", "ckpt"))
