@@ -260,8 +260,27 @@ def order_feed(food_orders: DataFrame, users: DataFrame, venues: DataFrame, n: i
     return out.select("rank", *[c for c in j.columns])
 
 
-def stay_feed(stays: DataFrame, properties: DataFrame, users: DataFrame, merchants: DataFrame, n: int = 100) -> DataFrame:
-    """Admin feed of the newest stays with property, guest and host."""
+def stay_feed(
+    stays: DataFrame,
+    properties: DataFrame,
+    users: DataFrame,
+    merchants: DataFrame,
+    n: int = 100,
+    guest_id: int | None = None,
+    host_id: int | None = None,
+    booking_code: str | None = None,
+) -> DataFrame:
+    """Feed of the newest stays with property, guest and host.
+
+    Without a scope it is the admin feed; a guest, host or booking code
+    narrows it to that guest's trips, that host's bookings or one booking.
+    """
+    if guest_id is not None:
+        stays = stays.filter(F.col("user_id") == guest_id)
+    if booking_code is not None:
+        stays = stays.filter(F.col("booking_code") == booking_code)
+    if host_id is not None:
+        properties = properties.filter(F.col("host_id") == host_id)
     j = (
         stays.join(properties.select("property_id", "host_id", F.col("name").alias("property_name")), "property_id")
         .join(users.select("user_id", F.col("full_name").alias("guest_name")), "user_id")

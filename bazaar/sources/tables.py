@@ -102,6 +102,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(folder, name))
 
 
+def read_table_jdbc(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Typed, partitioned read of a marketplace table from a live database.
+
+    The read is split into `num_partitions` range queries on a numeric
+    column, so no single task pulls the whole table; the declared column
+    types are imposed with `customSchema`. Needs the database's JDBC driver
+    on the cluster's class path.
+    """
+    return spark.read.jdbc(
+        url,
+        name,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties={**(properties or {}), "customSchema": SCHEMAS[name]},
+    )
+
+
 class Tables:
     """Lazy, cached handles on every table of one snapshot folder."""
 
