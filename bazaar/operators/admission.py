@@ -247,10 +247,7 @@ TOPUP_MINIMUM = 100
 def debit_requests(api_requests: DataFrame) -> DataFrame:
     """Logged withdrawal and top-up requests with kind, minimum and amount."""
     paths = list(WITHDRAW_MINIMUMS) + [TOPUP_PATH]
-    rows = None
-    for p in paths:
-        q = requests_on(api_requests, path=p)
-        rows = q if rows is None else rows.unionByName(q)
+    rows = requests_on(api_requests.filter(F.col("path").isin(*paths)))
     kind = F.when(F.col("path") == TOPUP_PATH, "topup").otherwise("withdrawal")
     minimum = F.lit(TOPUP_MINIMUM)
     for p, m in WITHDRAW_MINIMUMS.items():
