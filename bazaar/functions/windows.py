@@ -1,4 +1,4 @@
-"""Running sums that stay parallel when one key holds a large share of the rows."""
+"""Running aggregates that stay parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -10,6 +10,27 @@ def hour_bucket(ts: str) -> Column:
     return F.date_trunc("hour", F.col(ts))
 
 
+def _running(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, out: str, how: str) -> DataFrame:
+    agg = F.sum if how == "sum" else F.max
+    b = df.withColumn("_bucket", bucket)
+    totals = b.groupBy(*keys, "_bucket").agg(agg(value).alias("_bucket_total"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(k).alias(f"_o_{k}") for k in keys],
+        F.col("_bucket").alias("_o_bucket"),
+        agg("_bucket_total").over(before).alias("_offset"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys] + [F.col("_bucket") == F.col("_o_bucket")]
+    joined = b.join(offsets, cond)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = agg(value).over(within)
+    if how == "sum":
+        result = F.coalesce(F.col("_offset"), F.lit(0)) + inside
+    else:
+        result = F.greatest(F.col("_offset"), inside)
+    return joined.select(*df.columns, result.alias(out))
+
+
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, out: str) -> DataFrame:
     """Running sum of `value` per key in `order`, as a two-level prefix sum.
 
@@ -20,15 +41,9 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, bu
     inside each (key, bucket) adds to it. The work spreads over all buckets
     of a key and the result equals the single-window running sum.
     """
-    b = df.withColumn("_bucket", bucket)
-    totals = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_bucket_total"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys],
-        F.col("_bucket").alias("_o_bucket"),
-        F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys] + [F.col("_bucket") == F.col("_o_bucket")]
-    joined = b.join(offsets, cond)
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select(*df.columns, (F.col("_offset") + F.sum(value).over(within)).alias(out))
+    return _running(df, keys, order, value, bucket, out, "sum")
+
+
+def running_max(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, out: str) -> DataFrame:
+    """Running maximum of `value` per key in `order`, two-level like `running_sum` (NULLs ignored)."""
+    return _running(df, keys, order, value, bucket, out, "max")

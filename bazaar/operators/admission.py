@@ -416,12 +416,33 @@ def rule_hits(requests: DataFrame, rules=RATE_RULES) -> DataFrame:
     return hits.select("request_id", "client", "received_at", "r.rule", "r.limit", "r.secs")
 
 
-def rate_limit_breaches(api_requests: DataFrame, rules=RATE_RULES) -> DataFrame:
+HOT_KEY_HITS = 1_000_000
+
+
+def rate_limit_breaches(api_requests: DataFrame, rules=RATE_RULES, hot_key_hits: int = HOT_KEY_HITS) -> DataFrame:
     """Flag hits beyond a per-client limit, in windows that open at the client's first hit.
 
     rules: (name, "any" | "exact" | "prefix", path, limit, window seconds).
+    A (client, rule) with more than `hot_key_hits` hits is not walked in one
+    task: its windows are found in parallel by pointer doubling (see
+    `ratelimit.py`), which needs the session's checkpoint folder. All other
+    keys use the keyed fold.
     """
-    hits = rule_hits(distinct_requests(api_requests, ["request_id", "client", "received_at", "path"]), rules).withColumn("_us", F.unix_micros("received_at"))
+    from bazaar.operators.ratelimit import breaches_by_doubling
+    from bazaar.session import checkpoint_root
+
+    hits = rule_hits(distinct_requests(api_requests, ["request_id", "client", "received_at", "path"]), rules)
+    if checkpoint_root(api_requests.sparkSession) is not None:
+        sizes = hits.groupBy("client", "rule").agg(F.count("*").alias("_n"))
+        hot = sizes.filter(F.col("_n") > hot_key_hits).select("client", "rule")
+        if hot.limit(1).count() > 0:
+            cold = _breaches_by_fold(hits.join(hot, ["client", "rule"], "left_anti"))
+            return cold.unionByName(breaches_by_doubling(hits.join(hot, ["client", "rule"], "left_semi")))
+    return _breaches_by_fold(hits)
+
+
+def _breaches_by_fold(hits: DataFrame) -> DataFrame:
+    hits = hits.withColumn("_us", F.unix_micros("received_at"))
 
     def init(row):
         return {"start": None, "n": 0}

@@ -156,7 +156,12 @@ RULES = [("all", None, 1000, 900), ("login", "/api/auth/login", 20, 900), ("disp
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_rate_limits(spark, sf):
+@pytest.mark.parametrize("hot", [None, 40])
+def test_rate_limits(spark, sf, hot):
+    """hot=40 sends every (client, rule) with more than 40 hits through the parallel doubling path."""
+    from bazaar.operators.admission import rate_limit_breaches
+    from bazaar.sources.tables import Tables
+
     folder = data_dir(sf)
     reqs = requests(folder, "true")
     state = {}
@@ -174,5 +179,9 @@ def test_rate_limits(spark, sf):
             state[k] = (start, n)
             if n > limit:
                 want.add((r["request_id"], rule, n))
-    got = {(r.request_id, r.rule, r.hit_no) for r in money.rate_limit_breaches(spark, folder).collect()}
+    if hot is None:
+        result = money.rate_limit_breaches(spark, folder)
+    else:
+        result = rate_limit_breaches(Tables(spark, folder).api_requests, hot_key_hits=hot)
+    got = {(r.request_id, r.rule, r.hit_no) for r in result.collect()}
     assert got == want
