@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import TOTAL, jdate, jint, jnumber, jstr, nonzero
+from bazaar.functions.windows import running_sum
 from bazaar.operators.folds import is_null, ordered_fold
 from bazaar.operators.ingest import ticket_types
 from bazaar.operators.orders import distinct_orders
@@ -258,10 +259,31 @@ def debit_requests(api_requests: DataFrame) -> DataFrame:
     )
 
 
+def balance_before(
+    requests: DataFrame, movements: DataFrame, opening: DataFrame, value: str, out: str
+) -> DataFrame:
+    """Each request's balance from stored movements only: opening plus every movement before it.
+
+    requests: (user_id, _at, _id, ...); movements: (user_id, _at, _id, value). Both are
+    ordered by (time, id as text). The running sum is two-level, so a busy account
+    spreads over its hours; the fold that follows only walks the requests.
+    """
+    req_cols = [c for c in requests.columns]
+    both = requests.withColumn(value, F.lit(0).cast(movements.schema[value].dataType)).withColumn("_is_req", F.lit(True)).unionByName(
+        movements.withColumn("_is_req", F.lit(False)), allowMissingColumns=True
+    )
+    run = running_sum(both, ["user_id"], ["_at", "_id"], value, F.date_trunc("hour", F.col("_at")), "_moved")
+    reqs = run.filter("_is_req").join(opening, "user_id", "left")
+    return reqs.select(*req_cols, (F.coalesce(F.col("_open"), F.lit(0)) + F.col("_moved")).alias(out))
+
+
 def admit_debits(api_requests: DataFrame, users: DataFrame, other_movements: DataFrame) -> DataFrame:
     """Decide withdrawals and top-ups in order per user against the running wallet balance.
 
     other_movements: every wallet movement except withdrawals (user_id, movement_id, at, amount).
+    The balance before a request is the stored part (opening plus earlier
+    movements, a parallel running sum) minus the withdrawals accepted so far,
+    which is the only state the per-user fold carries.
     """
     req = debit_requests(api_requests)
     pre = (
@@ -270,38 +292,35 @@ def admit_debits(api_requests: DataFrame, users: DataFrame, other_movements: Dat
         .when(F.col("kind") == "topup", "initiated")
     )
     req = req.withColumn("_pre", pre)
-    opening = users.select("user_id", F.col("wallet_balance").cast(TOTAL).alias("_open"))
-    stream = req.select(
+    opening = users.select("user_id", F.col("wallet_balance").cast("decimal(38,9)").alias("_open"))
+    requests = req.filter(F.col("user_id").isNotNull()).select(
         "user_id", F.col("received_at").alias("_at"), F.col("request_id").cast("string").alias("_id"),
-        "request_id", "kind", F.col("amount").cast("decimal(38,9)").alias("amount"), "_pre", F.lit(0).alias("_is_move"),
-    ).unionByName(
-        other_movements.select(
-            "user_id", F.col("at").alias("_at"), F.col("movement_id").alias("_id"), F.lit(None).cast("bigint").alias("request_id"),
-            F.lit(None).cast("string").alias("kind"), F.col("amount").cast("decimal(38,9)").alias("amount"),
-            F.lit(None).cast("string").alias("_pre"), F.lit(1).alias("_is_move"),
-        )
-    ).filter(F.col("user_id").isNotNull())
-    stream = stream.join(opening, "user_id", "left")
+        "request_id", "kind", F.col("amount").cast("decimal(38,9)").alias("amount"), "_pre",
+    )
+    movements = other_movements.filter(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("at").alias("_at"), F.col("movement_id").alias("_id"), F.col("amount").cast("decimal(38,9)").alias("_delta"),
+    )
+    stream = balance_before(requests, movements, opening, "_delta", "_base")
     invalid = req.filter(F.col("user_id").isNull()).select(
         "request_id", "user_id", "kind", F.col("amount").cast(TOTAL).alias("amount"), F.lit("invalid").alias("outcome"),
         F.lit(None).cast(TOTAL).alias("balance_after"), "received_at",
     )
 
     def init(row):
-        return Decimal(0) if is_null(row["_open"]) else Decimal(row["_open"])
+        return Decimal(0)
 
-    def step(bal, row):
+    def step(taken, row):
         amt = None if is_null(row["amount"]) else Decimal(row["amount"])
-        if row["_is_move"] == 1:
-            return bal + amt, None
+        bal = Decimal(row["_base"]) - taken
         outcome = row["_pre"]
         if is_null(outcome):
             if bal < amt:
                 outcome = "insufficient"
             else:
                 outcome = "accepted"
-                bal = bal - amt
-        return bal, {
+                taken += amt
+                bal -= amt
+        return taken, {
             "request_id": row["request_id"], "user_id": row["user_id"], "kind": row["kind"],
             "amount": None if amt is None else amt.quantize(CENT, ROUND_HALF_UP), "outcome": outcome,
             "balance_after": bal.quantize(CENT, ROUND_HALF_UP), "received_at": row["_at"],
@@ -326,36 +345,34 @@ def admit_redemptions(api_requests: DataFrame, users: DataFrame, earnings: DataF
     """Decide points redemptions in order per user: balance, multiples of 1000 and a trailing 24-hour cap.
 
     earnings: points movements other than redemptions (user_id, movement_id, at, points).
+    Earned points before each request come from a parallel running sum; the
+    fold carries only the redemptions it accepted (total and the last 24 hours).
     """
     req = requests_on(api_requests, path="/api/rewards/redeem").filter(F.col("user_id").isNotNull()).select(
         "request_id", "received_at", "user_id", jstr("v", "type").alias("type"),
         jnumber("v", "points").alias("_pts"), F.col("v").isNotNull().alias("body_ok"),
     )
     points = F.when(F.col("_pts") == F.floor("_pts"), F.col("_pts")).cast("bigint")
-    opening = users.select("user_id", F.col("loyalty_points").alias("_open"))
-    stream = req.select(
+    opening = users.select("user_id", F.col("loyalty_points").cast("bigint").alias("_open"))
+    requests = req.select(
         "user_id", F.col("received_at").alias("_at"), F.col("request_id").cast("string").alias("_id"), "request_id",
-        "type", points.alias("points"), F.col("_pts").cast("double").alias("_raw"), "body_ok", F.lit(0).alias("_is_move"),
-    ).unionByName(
-        earnings.select(
-            "user_id", F.col("at").alias("_at"), F.col("movement_id").alias("_id"), F.lit(None).cast("bigint").alias("request_id"),
-            F.lit(None).cast("string").alias("type"), F.col("points").cast("bigint").alias("points"), F.lit(None).cast("double").alias("_raw"),
-            F.lit(True).alias("body_ok"), F.lit(1).alias("_is_move"),
-        )
-    ).filter(F.col("user_id").isNotNull()).join(opening, "user_id", "left").withColumn("_us", F.unix_micros("_at"))
+        "type", points.alias("points"), F.col("_pts").cast("double").alias("_raw"), "body_ok",
+    )
+    movements = earnings.filter(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("at").alias("_at"), F.col("movement_id").alias("_id"), F.col("points").cast("bigint").alias("_delta"),
+    )
+    stream = balance_before(requests, movements, opening, "_delta", "_base").withColumn("_us", F.unix_micros("_at"))
 
     def init(row):
-        return {"bal": 0 if is_null(row["_open"]) else int(row["_open"]), "recent": deque(), "sum": 0}
+        return {"used": 0, "recent": deque(), "sum": 0}
 
     def step(st, row):
         pts = None if is_null(row["points"]) else int(row["points"])
-        if row["_is_move"] == 1:
-            st["bal"] += pts or 0
-            return st, None
         now = int(row["_us"])
         recent = st["recent"]
         while recent and recent[0][0] <= now - DAY_MICROS:
             st["sum"] -= recent.popleft()[1]
+        bal = int(row["_base"]) - st["used"]
         typ = row["type"]
         raw = row["_raw"]
         credit = Decimal(0)
@@ -365,14 +382,14 @@ def admit_redemptions(api_requests: DataFrame, users: DataFrame, earnings: DataF
             outcome = "bad_amount"
         elif typ == "offer" and (is_null(raw) or raw <= 0):
             outcome = "bad_amount"
-        elif st["bal"] < (pts if pts is not None else raw):
+        elif bal < (pts if pts is not None else raw):
             outcome = "insufficient"
         elif typ == "wallet" and pts + st["sum"] > DAILY_CAP:
             outcome = "daily_cap"
         else:
             outcome = "accepted"
             used = pts if pts is not None else raw
-            st["bal"] -= used
+            st["used"] += used
             recent.append((now, used))
             st["sum"] += used
             if typ == "wallet":
