@@ -23,7 +23,7 @@ def default_addresses(addresses: DataFrame) -> DataFrame:
 
 
 def verification_outcomes(issued: DataFrame, attempts: DataFrame, registration: bool = True) -> DataFrame:
-    """Judge each attempt against the latest code issued to the account before it.
+    """Decide each attempt against the latest code issued to the account before it.
 
     issued: (account, issue_id, code, issued_at); attempts: (attempt_id, account, code, attempted_at).
     Outcome in order: none (no code, or the code was already used), wrong,

@@ -260,7 +260,7 @@ def order_message_stream(spark: SparkSession, landing: str, root: str, checkpoin
 
 def ticket_redemption_job(spark: SparkSession, landing: str, table: str, checkpoint: str, purchases: DataFrame,
                           listings: DataFrame, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Judge ticket scans as they arrive; used-ticket state lives in the checkpoint."""
+    """Decide ticket scans as they arrive; used-ticket state lives in the checkpoint."""
     from bazaar.streaming.stateful import ticket_redemption_stream
 
     r = request_stream(spark, landing, files_per_batch).filter((F.col("path") == "/api/vendor/tickets/scan") & handled())
@@ -268,12 +268,12 @@ def ticket_redemption_job(spark: SparkSession, landing: str, table: str, checkpo
         "request_id", "received_at", "merchant_id",
         F.btrim(F.try_variant_get("v", "$.code", "string"), F.lit(" \t\r\n")).alias("scanned"),
     )
-    judged = ticket_redemption_stream(scans, purchases, listings)
+    decided = ticket_redemption_stream(scans, purchases, listings)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch, batch_id, table)
 
-    return _start(judged.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return _start(decided.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ vendor activity (update mode)

@@ -6,7 +6,7 @@ key's rows of a micro-batch by (event time, id) before applying them.
 - Rate limits keep (window start, hits, last hit) per client and rule. The
   state expires when the watermark passes the end of its window, so it stays
   bounded by the active clients. A hit older than the key's last hit arrives
-  too late to be judged in order: it is emitted with a `late` flag instead of
+  too late to be decided in order: it is emitted with a `late` flag instead of
   changing state, so the sink can count it.
 - Ticket redemption keeps the admitting scan per ticket, for as long as the
   ticket exists; the state grows with the tickets scanned, not with scans.
@@ -34,7 +34,7 @@ def rate_limit_stream(requests: DataFrame, watermark: str | None = "2 hours", ru
 
     requests: a stream of distinct requests (request_id, client, received_at, path).
     Emits flagged hits, plus one row per hit that arrived after the watermark
-    (late = true, not judged).
+    (late = true, not decided).
     """
     hits = rule_hits(requests, rules)
     if watermark is not None:  # else the input already carries a watermark on received_at
@@ -42,7 +42,7 @@ def rate_limit_stream(requests: DataFrame, watermark: str | None = "2 hours", ru
 
     columns = [c.split()[0] for c in BREACH_SCHEMA.split(", ")]
 
-    def judge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             yield pd.DataFrame([], columns=columns)
@@ -75,7 +75,7 @@ def rate_limit_stream(requests: DataFrame, watermark: str | None = "2 hours", ru
         yield pd.DataFrame(out, columns=columns)
 
     return hits.groupBy("client", "rule").applyInPandasWithState(
-        judge, BREACH_SCHEMA, "window_start timestamp, hits int, last_hit timestamp", "append", GroupStateTimeout.EventTimeTimeout
+        decide, BREACH_SCHEMA, "window_start timestamp, hits int, last_hit timestamp", "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -101,7 +101,7 @@ def ticket_redemption_stream(scans: DataFrame, purchases: DataFrame, listings: D
     issued = s.filter("_issued").select("request_id", "received_at", "ticket_code", F.col("_valid").alias("valid"))
     columns = [c.split()[0] for c in SCAN_SCHEMA.split(", ")]
 
-    def judge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         frames = [b for b in batches if len(b)]
         if not frames:
             yield pd.DataFrame([], columns=columns)
@@ -121,10 +121,10 @@ def ticket_redemption_stream(scans: DataFrame, purchases: DataFrame, listings: D
             state.update((first,))
         yield pd.DataFrame(out, columns=columns)
 
-    judged = issued.groupBy("ticket_code").applyInPandasWithState(
-        judge, SCAN_SCHEMA, "first_used_at timestamp", "append", GroupStateTimeout.NoTimeout
+    decided = issued.groupBy("ticket_code").applyInPandasWithState(
+        decide, SCAN_SCHEMA, "first_used_at timestamp", "append", GroupStateTimeout.NoTimeout
     )
-    return unknown.unionByName(judged)
+    return unknown.unionByName(decided)
 
 
 def late_hits(flagged: DataFrame) -> DataFrame:

@@ -280,5 +280,5 @@ def test_topup_credited_once_per_reference(spark):
     ])
     credits = payments.wallet_topups(payments.payment_event_scan(reqs))
     assert rows(credits, "reference", "user_id", "amount", "request_id") == [("R1", 7, Decimal("1500.00"), 1)]
-    verdicts = sorted(rows(payments.verify_payment_log(reqs), "request_id", "authentic", "reason"))
-    assert verdicts == [(1, True, None), (2, True, None), (3, False, "bad_signature")]
+    checks = sorted(rows(payments.verify_payment_log(reqs), "request_id", "authentic", "reason"))
+    assert checks == [(1, True, None), (2, True, None), (3, False, "bad_signature")]

@@ -96,7 +96,7 @@ def test_ticket_redemptions_stream_equals_batch_when_in_order(spark, scratch):
     def start():
         return jobs.ticket_redemption_job(spark, landing, table, ckpt, t.ticket_purchases, t.event_listings, files_per_batch=1)
 
-    # Scans land in arrival order; a scan that arrives late is judged when it arrives, as at a door.
+    # Scans land in arrival order; a scan that arrives late is decided when it arrives, as at a door.
     land(src, landing, 4, 0, 2)
     start().awaitTermination()
     land(src, landing, 4, 2, 4)
