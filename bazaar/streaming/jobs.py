@@ -294,3 +294,44 @@ def vendor_activity_stream(spark: SparkSession, landing: str, table: str, checkp
 
     return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
+
+def vendor_activity_all_stream(spark: SparkSession, landings: dict[str, str], table: str, checkpoint: str,
+                               venues: DataFrame, properties: DataFrame, listings: DataFrame,
+                               available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Last change per vendor and channel from streams of orders, reservations, events, ticket sales and stays.
+
+    landings maps each of food_orders, reservations, event_listings, ticket_purchases and stays to
+    the folder its rows land in. Each stream is joined to the static listing tables that name
+    its vendor; their union feeds one update-mode max per (vendor, channel).
+    """
+    def stream(name: str) -> DataFrame:
+        reader = spark.readStream.schema(schema_of(name))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(landings[name])
+
+    vmap = venues.select("venue_id", "merchant_id")
+    owners = listings.select("event_id", "merchant_id")
+    hosts = properties.select("property_id", F.col("host_id").alias("merchant_id"))
+    parts = [
+        stream("food_orders").join(vmap, "venue_id").select(
+            "merchant_id", F.lit("orders").alias("channel"), F.greatest("created_at", "updated_at").alias("t")),
+        stream("reservations").join(vmap, "venue_id").select(
+            "merchant_id", F.lit("reservations").alias("channel"), F.col("created_at").alias("t")),
+        stream("event_listings").select("merchant_id", F.lit("events").alias("channel"), F.col("created_at").alias("t")),
+        stream("ticket_purchases").join(owners, "event_id").select(
+            "merchant_id", F.lit("events").alias("channel"), F.col("created_at").alias("t")),
+        stream("stays").join(hosts, "property_id").select(
+            "merchant_id", F.lit("stays").alias("channel"), F.col("created_at").alias("t")),
+    ]
+    changes = parts[0]
+    for p in parts[1:]:
+        changes = changes.unionByName(p)
+    agg = changes.filter(F.col("merchant_id").isNotNull() & F.col("t").isNotNull()).groupBy("merchant_id", "channel").agg(
+        F.max("t").alias("last_change_at"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sinks.upsert_batch(batch, batch_id, table, ["merchant_id", "channel"], ["last_change_at"])
+
+    return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+

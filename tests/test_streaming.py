@@ -149,6 +149,25 @@ def test_webhook_stream_equals_batch_in_arrival_order(spark, scratch):
     same(got.select(*want.columns), want)
 
 
+def test_vendor_activity_all_channels_stream(spark, scratch):
+    from bazaar.operators import reports
+
+    src = data_dir("sf0.01")
+    t = Tables(spark, src)
+    names = ["food_orders", "reservations", "event_listings", "ticket_purchases", "stays"]
+    landings = {n: os.path.join(scratch, n) for n in names}
+    table, ckpt = os.path.join(scratch, "activity"), os.path.join(scratch, "ck")
+    for half in ((0, 2), (2, 4)):
+        for n in names:
+            land(src, landings[n], 4, half[0], half[1], table=n, order="created_at")
+        jobs.vendor_activity_all_stream(spark, landings, table, ckpt, t.venues, t.properties, t.event_listings,
+                                        files_per_batch=2).awaitTermination()
+    got = sinks.latest_snapshot(spark, table)
+    want = reports.vendor_activity(t.venues, t.properties, t.event_listings, t.food_orders, t.reservations,
+                                   t.ticket_purchases, t.stays)
+    same(got.select(*want.columns), want)
+
+
 def test_wallet_topups_stream_credits_once(spark, scratch):
     src = data_dir("sf0.01")
     landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "credits", "ckpt"))
