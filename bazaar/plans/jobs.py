@@ -20,6 +20,7 @@ from bazaar.sources.tables import Tables
 
 
 def write_revenue_report(spark: SparkSession, folder: str, out: str) -> None:
+    """Every vendor's food order count and paid food, stay and ticket revenue, as a report table."""
     t = Tables(spark, folder)
     write_table(
         reports.revenue_by_vendor(t.merchants, t.venues, t.food_orders, t.properties, t.stays, t.event_listings, t.ticket_purchases),
@@ -60,6 +61,7 @@ def ingest_catalogue(spark: SparkSession, folder: str, out: str) -> None:
 
 
 def dedup_accounts(spark: SparkSession, folder: str, out: str) -> None:
+    """The first account per normalised email, and every later account mapped to it."""
     t = Tables(spark, folder)
     write_table(ingest.account_dedup(t.users), out, "accounts")
     write_table(ingest.account_merges(t.users), out, "account_merges")
@@ -174,6 +176,7 @@ def record_friendships(spark: SparkSession, folder: str, out: str) -> None:
 
 
 def write_outbox(spark: SparkSession, folder: str, out: str) -> None:
+    """One outbox row per recipient and channel for orders, status changes, friend requests and messages."""
     t = Tables(spark, folder)
     changes = admission.replay_order_status(t.api_requests, t.food_orders, t.venues)
     outbox = social.notification_outbox(
