@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.columns import TOTAL, loyalty_tier
 from bazaar.functions.windows import hour_bucket, running_sum
-from bazaar.operators.orders import distinct_orders
+from bazaar.operators.orders import LEDGER_COLUMNS, distinct_orders
 
 WALLET_COLUMNS = ["user_id", "movement_id", "source", "at", "amount"]
 POINTS_COLUMNS = ["user_id", "movement_id", "source", "at", "points"]
@@ -52,7 +52,7 @@ def wallet_movements_base(
         order_refunds.filter(F.col("refund") > 0).select(
             "user_id", _mid("order_refund", "request_id").alias("movement_id"), F.lit("order_refund").alias("source"),
             F.col("received_at").alias("at"), F.col("refund").cast(TOTAL).alias("amount")),
-        distinct_orders(food_orders, "user_id", "payment_method", "total_amount", "created_at").filter(wallet).select(
+        distinct_orders(food_orders, *LEDGER_COLUMNS).filter(wallet).select(
             "user_id", _mid("food_order", "order_id").alias("movement_id"), F.lit("food_order").alias("source"),
             F.col("created_at").alias("at"), (-F.col("total_amount")).cast(TOTAL).alias("amount")),
         stays.filter(wallet).select(
@@ -102,7 +102,7 @@ def points_earnings(purchases: DataFrame, stays: DataFrame, priced_orders: DataF
     def per_k(c: str):
         return (F.floor(F.col(c) / F.lit(1000)) * 10).cast("bigint")
 
-    paid = distinct_orders(food_orders, "user_id", "created_at", "payment_status").filter(F.col("payment_status") == "paid").select("order_id", "user_id", "created_at")
+    paid = distinct_orders(food_orders, *LEDGER_COLUMNS).filter(F.col("payment_status") == "paid").select("order_id", "user_id", "created_at")
     parts = [
         purchases.select("user_id", _mid("ticket", "purchase_id").alias("movement_id"), F.lit("ticket").alias("source"),
                          F.col("created_at").alias("at"), per_k("total_amount").alias("points")),
@@ -165,7 +165,7 @@ def user_activity_summary(
     requests: DataFrame,
 ) -> DataFrame:
     """One row per user: orders, paid food spend, stays, tickets, messages, final balance, points, tier, last seen."""
-    o = distinct_orders(food_orders, "user_id", "payment_status", "total_amount").groupBy("user_id").agg(
+    o = distinct_orders(food_orders, *LEDGER_COLUMNS).groupBy("user_id").agg(
         F.count("*").alias("orders"),
         F.sum(F.when(F.col("payment_status") == "paid", F.col("total_amount"))).alias("paid_food_spend"),
     )

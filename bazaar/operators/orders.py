@@ -12,6 +12,13 @@ DEFAULT_COMMISSION = 25
 DEFAULT_EARN_RATE = 10
 
 
+# The order columns the pricing, refund, payment and ledger jobs read. Asking for this one set lets a
+# single de-duplication shuffle serve all of them within a plan: Spark reuses identical exchanges.
+LEDGER_COLUMNS = (
+    "user_id", "venue_id", "subtotal", "total_amount", "payment_method", "payment_status", "order_status", "created_at",
+)
+
+
 def distinct_orders(food_orders: DataFrame, *cols: str) -> DataFrame:
     """One row per order id: the export repeats some orders as identical rows.
 
@@ -43,7 +50,7 @@ def price_food_orders(food_orders: DataFrame, venues: DataFrame) -> DataFrame:
         F.col("commission_rate").alias("_commission"),
         F.col("points_earn_rate").alias("_earn"),
     )
-    orders = distinct_orders(food_orders, "venue_id", "subtotal", "total_amount", "payment_method")
+    orders = distinct_orders(food_orders, *LEDGER_COLUMNS)
     j = orders.join(rates, "venue_id", "left")
     commission = F.coalesce(F.col("_commission"), F.lit(DEFAULT_COMMISSION).cast("decimal(5,2)"))
     earn = F.coalesce(F.when(F.col("_earn") != 0, F.col("_earn")), F.lit(DEFAULT_EARN_RATE))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from bazaar.functions.columns import TOTAL, first_by_order, jint, jlong, jnumber, jstr
-from bazaar.operators.orders import distinct_orders
+from bazaar.operators.orders import LEDGER_COLUMNS, distinct_orders
 from bazaar.sources.requests import requests_on
 
 WEBHOOK_PATH = "/api/payments/webhook"
@@ -119,7 +119,7 @@ def reconcile_payments(charges: DataFrame, food_orders: DataFrame, stays: DataFr
     """Match order, stay and ticket charges to what they pay for, first arrival per reference."""
     c = charges.filter(~F.col("malformed") & F.col("kind").isin(*ORDER_KINDS))
     c = first_by_order(c, ["reference"], [F.col("received_at"), F.col("request_id")])
-    orders = distinct_orders(food_orders, "user_id", "total_amount").select(
+    orders = distinct_orders(food_orders, *LEDGER_COLUMNS).select(
         F.col("order_id").alias("_oid"), F.col("user_id").alias("_ouser"), F.col("total_amount").alias("_odue")
     )
     st = stays.select(F.col("stay_id").alias("_sid"), F.col("user_id").alias("_suser"), F.col("total_amount").alias("_sdue"))
@@ -159,7 +159,7 @@ def reconcile_payments(charges: DataFrame, food_orders: DataFrame, stays: DataFr
 def charge_matches(charges: DataFrame, food_orders: DataFrame, stays: DataFrame) -> DataFrame:
     """Whether each successful charge has what it pays for: its order or stay (same user), at least one
     ticket, or a signed-in user and a positive amount for a top-up."""
-    orders = distinct_orders(food_orders, "user_id").select(F.col("order_id").alias("_oid"), F.col("user_id").alias("_ouser"))
+    orders = distinct_orders(food_orders, *LEDGER_COLUMNS).select(F.col("order_id").alias("_oid"), F.col("user_id").alias("_ouser"))
     st = stays.select(F.col("stay_id").alias("_sid"), F.col("user_id").alias("_suser"))
     j = charges.join(
         orders, (F.col("kind") == "food_order") & (F.col("order_id") == F.col("_oid")) & (F.col("user_id") == F.col("_ouser")), "left"

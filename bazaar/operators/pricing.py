@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.columns import TOTAL, jdate, jint, jlong, jnumber, jstr
 from bazaar.functions.windows import hour_bucket, running_sum
 from bazaar.operators.ingest import ticket_types
-from bazaar.operators.orders import distinct_orders
+from bazaar.operators.orders import LEDGER_COLUMNS, distinct_orders
 from bazaar.sources.requests import requests_on
 
 EVENT_PURCHASE = r"^/api/events/[0-9]+/purchase$"
@@ -308,7 +308,7 @@ def order_refunds(api_requests: DataFrame, food_orders: DataFrame) -> DataFrame:
     req = requests_on(api_requests, pattern=ORDER_CANCEL).select(
         "request_id", "received_at", "user_id", F.col("path_id").alias("order_id")
     )
-    o = distinct_orders(food_orders, "user_id", "order_status", "payment_status", "total_amount").select(
+    o = distinct_orders(food_orders, *LEDGER_COLUMNS).select(
         "order_id", F.col("user_id").alias("owner_id"), "order_status", "payment_status", "total_amount",
         F.lit(True).alias("_known"),
     )
