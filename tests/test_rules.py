@@ -269,6 +269,31 @@ def test_history_limit_applies_before_expiry(spark):
     assert rows(exact.filter("message_id = 50"), "visible") == [(True,)]
 
 
+def test_stay_feed_scopes(spark):
+    from bazaar.operators import views
+
+    props = table(spark, "properties", [{"property_id": 1, "host_id": 7, "name": "P1"}, {"property_id": 2, "host_id": 8, "name": "P2"}])
+    users = table(spark, "users", [{"user_id": 5, "full_name": "G5"}, {"user_id": 6, "full_name": "G6"}])
+    hosts = table(spark, "merchants", [{"merchant_id": 7, "business_name": "H7"}])
+    stays = table(spark, "stays", [
+        {"stay_id": 1, "property_id": 1, "user_id": 5, "booking_code": "CPSTAY-A", "created_at": ts(1)},
+        {"stay_id": 2, "property_id": 2, "user_id": 6, "booking_code": "CPSTAY-B", "created_at": ts(2)},
+        {"stay_id": 3, "property_id": 1, "user_id": 6, "booking_code": "CPSTAY-C", "created_at": ts(3)},
+    ])
+    assert rows(views.stay_feed(stays, props, users, hosts), "rank", "stay_id", "host_name") == [(1, 3, "H7"), (2, 2, None), (3, 1, "H7")]
+    assert rows(views.stay_feed(stays, props, users, hosts, guest_id=6), "stay_id") == [(3,), (2,)]
+    assert rows(views.stay_feed(stays, props, users, hosts, host_id=7), "stay_id") == [(3,), (1,)]
+    assert rows(views.stay_feed(stays, props, users, hosts, booking_code="CPSTAY-B"), "stay_id") == [(2,)]
+
+
+def test_command_line_lists_jobs(capsys):
+    from bazaar.__main__ import JOBS, main
+
+    assert main(["--list"]) == 0
+    out = capsys.readouterr().out
+    assert all(name in out for name in JOBS)
+
+
 def test_topup_credited_once_per_reference(spark):
     body = '{"event":"charge.success","data":{"reference":"R1","amount":150000,"metadata":{"type":"wallet_topup","user_id":7}}}'
     sign = payments.hmac_sha512_hex(payments.DEFAULT_SECRET)
