@@ -18,7 +18,6 @@ from bazaar.functions.columns import (
     jlong,
     jnumber,
     jstr,
-    jtext,
     nonzero,
     trim_ws,
 )

@@ -68,10 +68,10 @@ def wallet_movements_base(
     return out.select(*WALLET_COLUMNS)
 
 
-def withdrawals(debits: DataFrame, api_requests_received: DataFrame) -> DataFrame:
-    """Accepted withdrawals as negative wallet movements (debits carry request_id, user_id, kind, amount, outcome)."""
+def withdrawals(debits: DataFrame) -> DataFrame:
+    """Accepted withdrawals as negative wallet movements (debits: request_id, user_id, kind, amount, outcome, received_at)."""
     acc = debits.filter((F.col("outcome") == "accepted") & (F.col("kind") == "withdrawal"))
-    return acc.join(api_requests_received, "request_id").select(
+    return acc.select(
         "user_id", _mid("withdrawal", "request_id").alias("movement_id"), F.lit("withdrawal").alias("source"),
         F.col("received_at").alias("at"), (-F.col("amount")).cast(TOTAL).alias("amount"),
     )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaar.operators import admission, ledger, payments, pricing
 from bazaar.operators.orders import price_food_orders
@@ -70,14 +69,7 @@ class MoneyFlow:
 
     @cached_property
     def wallet(self) -> DataFrame:
-        acc = self.debits.filter((F.col("outcome") == "accepted") & (F.col("kind") == "withdrawal")).select(
-            "user_id",
-            F.concat(F.lit("withdrawal:"), F.col("request_id").cast("string")).alias("movement_id"),
-            F.lit("withdrawal").alias("source"),
-            F.col("received_at").alias("at"),
-            (-F.col("amount")).cast("decimal(18,2)").alias("amount"),
-        )
-        return self.wallet_base.unionByName(acc)
+        return self.wallet_base.unionByName(ledger.withdrawals(self.debits))
 
     @cached_property
     def balances(self) -> DataFrame:
