@@ -105,9 +105,10 @@ def account_dedup(users: DataFrame) -> DataFrame:
 def account_merges(users: DataFrame) -> DataFrame:
     """Losing user ids with the winning account they map to."""
     keyed = users.select("user_id", "created_at", email_key("email").alias("email_key")).filter(F.col("email_key").isNotNull())
-    w = Window.partitionBy("email_key").orderBy("created_at", "user_id")
+    winners = account_dedup(users).select("email_key", F.col("user_id").alias("winner_id"))
+    # One winner row per key: a join that adaptive execution can split when one key is very common.
     return (
-        keyed.withColumn("winner_id", F.first("user_id").over(w))
+        keyed.join(winners, "email_key")
         .filter(F.col("user_id") != F.col("winner_id"))
         .select("user_id", "winner_id", "email_key")
     )
