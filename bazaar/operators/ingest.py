@@ -310,3 +310,12 @@ def reviews_with_author(reviews: DataFrame, users: DataFrame, venues: DataFrame)
         .join(venues.select("venue_id", F.col("name").alias("venue_name")), "venue_id", "left")
         .select("request_id", "venue_id", "venue_name", "user_id", "author_name", "rating", "comment")
     )
+
+
+def disputes_with_author(disputes: DataFrame, users: DataFrame) -> DataFrame:
+    """Accepted disputes with the claimant's name, for the admin dispute list; disputes by unknown users are kept."""
+    return (
+        disputes.filter(F.col("outcome") == "accepted")
+        .join(users.select("user_id", F.col("full_name").alias("author_name")), "user_id", "left")
+        .select("request_id", "user_id", "author_name", "type", "reference_id", "description", "status")
+    )

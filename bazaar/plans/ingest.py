@@ -144,6 +144,11 @@ def reviews_with_author(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.reviews_with_author(ingest.review_submissions(t.api_requests), t.users, t.venues)
 
 
+def disputes_with_author(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ingest.disputes_with_author(ingest.dispute_submissions(t.api_requests), t.users)
+
+
 _OBJ = "json_type(TRY_CAST(body AS JSON)) = 'OBJECT'"
 
 REVIEW_SUBMISSIONS_SQL = f"""
@@ -204,3 +209,9 @@ SELECT request_id, venue_id, line_no::INTEGER AS line_no,
        nullif(trim(parts[3], ' \t\r\n'), '') AS description
 FROM f
 """
+
+DISPUTES_WITH_AUTHOR_SQL = f"""
+WITH d AS ({DISPUTE_SUBMISSIONS_SQL})
+SELECT d.request_id, d.user_id, u.full_name AS author_name, d.type, d.reference_id, d.description, d.status
+FROM d LEFT JOIN users u USING (user_id) WHERE d.outcome = 'accepted'
+"""

@@ -67,6 +67,7 @@ SUBMISSIONS = [
     (I.dispute_submissions, I.DISPUTE_SUBMISSIONS_SQL),
     (I.property_ratings, I.PROPERTY_RATINGS_SQL),
     (I.menu_text_import, I.MENU_TEXT_IMPORT_SQL),
+    (I.disputes_with_author, I.DISPUTES_WITH_AUTHOR_SQL),
 ]
 
 
