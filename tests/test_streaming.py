@@ -176,3 +176,8 @@ def test_wallet_topups_stream_credits_once(spark, scratch):
     want = payments.wallet_topups(payments.payment_event_scan(Tables(spark, src).api_requests))
     same(got.select(*want.columns), want)
     assert got.count() == got.select("reference").distinct().count()
+    # Every successful top-up charge either became a credit or was counted as a retry.
+    charges = payments.payment_event_scan(Tables(spark, src).api_requests).filter(
+        "NOT malformed AND kind = 'wallet_topup' AND user_id IS NOT NULL AND amount > 0")
+    retries = sinks.read_appended(spark, f"{table}_late_retries").agg({"late_retries": "sum"}).first()[0]
+    assert retries == charges.count() - got.count()
