@@ -76,3 +76,15 @@ SUBMISSIONS = [
 def test_submissions_match_sql(spark, job, sql, sf):
     folder = data_dir(sf)
     assert_same(job(spark, folder), duck(folder), sql, min_rows=0)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_venue_slugs_unique_and_well_formed(spark, sf):
+    from pyspark.sql import functions as F
+
+    slugs = I.venue_slugs(spark, data_dir(sf))
+    assert slugs.count() == slugs.select("slug").distinct().count()
+    suffix = F.regexp_extract("slug", r"-([a-z0-9]{5})$", 1)
+    bad = slugs.filter((F.length(suffix) != 5) | (F.col("slug") != F.concat("slug_base", F.lit("-"), suffix)))
+    assert bad.count() == 0
+    assert slugs.filter(F.col("slug_base").rlike("[^a-z0-9-]")).count() == 0
