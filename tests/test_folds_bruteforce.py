@@ -185,3 +185,32 @@ def test_rate_limits(spark, sf, hot):
         result = rate_limit_breaches(Tables(spark, folder).api_requests, hot_key_hits=hot)
     got = {(r.request_id, r.rule, r.hit_no) for r in result.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_admit_stays(spark, sf):
+    from bazaar.plans import pricing
+
+    folder = data_dir(sf)
+    priced = load(folder, f"SELECT p.*, r.received_at, json_extract_string(r.body, '$.payment_method') AS pm, "
+                          f"TRY_CAST(json_extract_string(r.body, '$.check_in_date') AS DATE) AS ci, "
+                          f"TRY_CAST(json_extract_string(r.body, '$.check_out_date') AS DATE) AS co "
+                          f"FROM ({pricing.PRICE_STAYS_SQL}) p JOIN (SELECT DISTINCT ON (request_id) * FROM api_requests) r USING (request_id)")
+    stays = load(folder, "SELECT property_id, check_in_date, check_out_date FROM stays WHERE booking_status <> 'cancelled'")
+    booked = defaultdict(list)
+    for s in stays:
+        booked[s["property_id"]].append((s["check_in_date"], s["check_out_date"]))
+    want = {}
+    for r in sorted(priced, key=lambda r: (r["received_at"], r["request_id"])):
+        if r["outcome"] != "priced":
+            want[r["request_id"]] = ("invalid", None, None)
+            continue
+        ranges = booked[r["property_id"]]
+        if any(a < r["co"] and b > r["ci"] for a, b in ranges):
+            want[r["request_id"]] = ("conflict", None, None)
+        else:
+            ranges.append((r["ci"], r["co"]))
+            wallet = r["pm"] == "wallet"
+            want[r["request_id"]] = ("accepted", "paid" if wallet else "pending", "confirmed" if wallet else "pending")
+    got = {r.request_id: (r.outcome, r.payment_status, r.booking_status) for r in money.admit_stays(spark, folder).collect()}
+    assert got == want
