@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.session import checkpoint_root
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -18,3 +22,16 @@ def in_fold(divisor: int, remainder: int, doc_id: str = "doc_id") -> Column:
 def whole_row(df: DataFrame) -> Column:
     """All columns of a row as one struct, so that computed columns can't clash with their names."""
     return F.struct(*[df[f"`{name}`"] for name in df.columns])
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute once and keep in the shared checkpoint folder, so that later steps survive lost executors.
+
+    Only a session on one machine may go without that setting; it gets a temporary folder.
+    """
+    spark = df.sparkSession
+    if checkpoint_root(spark) is None:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return df.checkpoint()

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components
-from bazaar.llm.documents import read_documents
-from bazaar.session import cut_lineage
+from bazaar.llm.documents import read_documents, settle
+from bazaar.llm.keys import mix
 
 TREES, PREFIX = 16, 4
 HASHES = TREES * PREFIX
@@ -45,11 +45,6 @@ def shingles(text: str | None, words: int = 5) -> np.ndarray:
     return np.unique(keys)
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(29))
-
-
 _rng = np.random.default_rng(11)
 FACTORS = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 
@@ -96,9 +91,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, max_passes: int =
     out; of rows with the same doc_id each counts.
     """
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    described = cut_lineage(docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
+    described = settle(docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
     classes = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
-    classes = cut_lineage(classes.groupBy("id").agg(F.first("signature").alias("signature")))
+    classes = settle(classes.groupBy("id").agg(F.first("signature").alias("signature")))
 
     def order(tree: int) -> Column:
         at = tree * PREFIX * 4
@@ -107,7 +102,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, max_passes: int =
     trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.substring(order(t), 1, PREFIX * 4).alias("region"), F.substring(order(t), PREFIX * 4 + 1, 32).alias("rest")) for t in range(TREES)]))
     forest = classes.select("id", trees.alias("t")).select("id", "t.*")
     shared = forest.groupBy("tree", "region").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    forest = cut_lineage(forest.join(shared, ["tree", "region"]))
+    forest = settle(forest.join(shared, ["tree", "region"]))
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     tried = links
     groups = None
@@ -119,14 +114,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, max_passes: int =
         pairs = rows.select("id", "group", ahead.alias("next")).select("id", "group", F.explode("next").alias("o")).filter("o.id IS NOT NULL AND o.group != group")
         pairs = pairs.select(F.least("id", "o.id").alias("a"), F.greatest("id", "o.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
         sig = classes.select(F.col("id").alias("a"), F.col("signature").alias("sa")), classes.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
-        pairs = cut_lineage(pairs.join(sig[0], "a").join(sig[1], "b").filter(alike("sa", "sb")).select("a", "b"))
+        pairs = settle(pairs.join(sig[0], "a").join(sig[1], "b").filter(alike("sa", "sb")).select("a", "b"))
         texts = docs.dropDuplicates(["doc_id"])
         left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), "a")
-        found = cut_lineage(left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b").filter(confirmed(percent)("ta", "tb")).select("a", "b"))
+        found = settle(left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b").filter(confirmed(percent)("ta", "tb")).select("a", "b"))
         if found.isEmpty():
             break
         links, tried = links.unionByName(found), tried.unionByName(pairs)
-        groups = cut_lineage(connected_components(links))
+        groups = settle(connected_components(links))
     first = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"))
     if groups is not None:
         first = first.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", F.coalesce("component", "id").alias("group"))

@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.documents import read_documents
-from bazaar.session import cut_lineage
+from bazaar.llm.documents import read_documents, settle
 
 END = 2
 #: How byte-level BPE splits a text before merging.
@@ -190,7 +189,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, salts: int = 64) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Every piece of every document with its sequence. The file defaults to byte_bpe_50k.json in TOKENIZER_DIR."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(cut_lineage(token_pieces(docs, path)))
+    return pack(settle(token_pieces(docs, path)))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

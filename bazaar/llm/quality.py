@@ -19,8 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.documents import read_documents, whole_row
-from bazaar.session import cut_lineage
+from bazaar.llm.documents import read_documents, settle, whole_row
 
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -151,7 +150,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures and verdict."""
     docs = read_documents(spark, folder).select("doc_id", "text")
-    measured = cut_lineage(measure(docs).select("row.doc_id", "m"))
+    measured = settle(measure(docs).select("row.doc_id", "m"))
     cutoffs = fit_cutoffs(measured, spark.read.parquet(f"{folder}/labels.parquet"))
     return measured.select(
         "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",

@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.documents import read_documents, whole_row
-from bazaar.session import cut_lineage
+from bazaar.llm.documents import read_documents, settle, whole_row
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -48,7 +47,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
 
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.col(owner).alias("owner"),
                        F.col(repository).alias("repository"), scan("text").alias("spans"))
-    rows = cut_lineage(rows.withColumn("at", F.monotonically_increasing_id()))
+    rows = settle(rows.withColumn("at", F.monotonically_increasing_id()))
     each = rows.select("at", "owner", "repository", F.explode("spans").alias("s")).select("at", "owner", "repository", "s.*")
     owners = each.select("value", "owner", "repository").distinct().groupBy("value").agg(F.count("*").alias("n_owners"))
     kept = each.join(owners, "value").filter("kind < 3 OR n_owners = 1")
