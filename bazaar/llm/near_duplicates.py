@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructType
 
 from bazaar.llm.components import connected_components
 from bazaar.llm.documents import read_documents, settle
@@ -51,14 +52,12 @@ FACTORS = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 
 def signature(keys: np.ndarray) -> bytes:
     """For each hash function the smallest value over the set, as big-endian 32-bit numbers."""
-    least = np.full(HASHES, 0xFFFFFFFF, dtype=np.uint64)
-    for at in range(0, len(keys), 4096):
-        block = keys[at:at + 4096]
-        least = np.minimum(least, np.array([(mix(block * f) >> np.uint64(32)).min() for f in FACTORS], dtype=np.uint64))
-    return least.astype(">u4").tobytes()
+    # The keys are well mixed, so a product with an odd factor orders them anew; its high half is kept.
+    least = np.array([(keys * factor).min() for factor in FACTORS], dtype=np.uint64)
+    return (least >> np.uint64(32)).astype(">u4").tobytes()
 
 
-@F.pandas_udf("n_shingles long, set_key string, signature binary")
+@F.pandas_udf(StructType().add("n_shingles", LongType()).add("set_key", StringType()).add("signature", BinaryType()))
 def describe(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
@@ -67,7 +66,7 @@ def describe(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "set_key", "signature"])
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def alike(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether signatures agree in so many places that the sets may well reach the threshold."""
     return pd.Series([(np.frombuffer(x, "u4") == np.frombuffer(y, "u4")).mean() >= 0.6 for x, y in zip(a, b)], dtype=bool)
