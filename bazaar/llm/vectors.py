@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from bazaar.llm.components import connected_components
 from bazaar.llm.documents import settle
@@ -34,7 +35,7 @@ def unit(v) -> np.ndarray | None:
     return x / top / np.linalg.norm(x / top) if np.isfinite(top) and top > 0 else None
 
 
-@F.pandas_udf("key string, v binary")
+@F.pandas_udf(StructType().add("key", StringType()).add("v", BinaryType()))
 def normalised(vectors: pd.Series) -> pd.DataFrame:
     rows = [None if u is None else u.tobytes() for u in map(unit, vectors)]
     return pd.DataFrame({"key": [r and hashlib.sha256(r).hexdigest() for r in rows], "v": rows})
