@@ -99,8 +99,11 @@ NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 def parse_body(body: str | Column) -> Column:
     """VARIANT of a JSON object body; NULL when the text is not one JSON object."""
-    v = F.try_parse_json(col(body))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    text = col(body)
+    v = F.try_parse_json(text)
+    # The parser stops after the first value; text that follows it breaks one of these two frames.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & alone, v)
 
 
 def jfield(v: str | Column, key: str) -> Column:

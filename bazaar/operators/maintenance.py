@@ -30,8 +30,6 @@ MODERATION_EFFECTS = [
     ("property", "reject", "rejected", False, None, None, None),
     ("merchant", "kyc_approve", None, None, "approved", True, None),
     ("merchant", "kyc_reject", None, None, "rejected", False, None),
-    ("merchant", "suspend", None, None, None, False, None),
-    ("merchant", "unsuspend", None, None, None, True, None),
 ]
 EFFECT_SCHEMA = (
     "kind string, action string, set_status string, set_live boolean, set_kyc string, "
@@ -60,7 +58,7 @@ def apply_moderation(spark: SparkSession, targets: DataFrame, decisions: DataFra
     Returns one row per decision: its outcome (applied, unknown_target,
     bad_action) and the target's state after it.
     """
-    effects = F.broadcast(spark.createDataFrame(MODERATION_EFFECTS, EFFECT_SCHEMA))  # a fixed table of 13 rows
+    effects = F.broadcast(spark.createDataFrame(MODERATION_EFFECTS, EFFECT_SCHEMA))  # a fixed table of 11 rows
     d = decisions.join(effects, ["kind", "action"], "left").join(targets, ["kind", "target_id"], "left")
     known = F.col("is_live").isNotNull() | F.col("kyc_status").isNotNull() | F.col("is_verified").isNotNull() | F.col("status").isNotNull()
     has_effect = (

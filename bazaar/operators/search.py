@@ -36,7 +36,7 @@ def venue_sort_order(sort: str | None) -> list[Column]:
 
 def text_match(pattern: Column, *fields: str) -> Column:
     """Case-insensitive LIKE of `%pattern%` against any of the fields; % and _ in the pattern stay wildcards."""
-    like = F.concat(F.lit("%"), pattern, F.lit("%"))
+    like = F.concat(F.lit("%"), F.replace(pattern, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
     cond = None
     for f in fields:
         c = F.coalesce(F.ilike(F.col(f), like), F.lit(False))
@@ -216,7 +216,7 @@ def user_search(users: DataFrame, q: str | None, caller_id: int | None = None, l
     u = users.filter(F.col("is_active"))
     if caller_id is not None:
         u = u.filter(F.col("user_id") != caller_id)
-    pat = F.lit(q)
+    pat = F.lit(q.replace("\\", "\\\\"))
     u = u.filter(F.coalesce(F.ilike(F.col("username"), pat), F.lit(False)) | F.coalesce(F.ilike(F.col("public_id"), pat), F.lit(False)))
     return u.orderBy("user_id").limit(limit).select(*cols)
 
@@ -228,7 +228,7 @@ def search_all(venues: DataFrame, listings: DataFrame, properties: DataFrame, q:
         return venues.select(
             F.lit("venue").alias("kind"), F.lit(0).alias("rank"), F.col("venue_id").alias("id"), "name"
         ).limit(0)
-    pat = F.lit(q)
+    pat = F.lit(q.replace("\\", "\\\\"))
 
     def top(df: DataFrame, kind: str, id_col: str, name_col: str, cond: Column) -> DataFrame:
         hits = df.filter(cond).select(F.col(id_col).alias("id"), F.col(name_col).alias("name")).orderBy("id").limit(per_kind)

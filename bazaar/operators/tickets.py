@@ -14,7 +14,7 @@ from bazaar.functions.columns import jstr, trim_ws
 from bazaar.sources.requests import requests_on
 
 SCAN_PATH = "/api/vendor/tickets/scan"
-CODE = r"^CPTKT-([0-9]{1,18})-([0-9]{1,9})$"
+CODE = r"^CPTKT-([0-9]+)-([0-9]+)$"
 MIN_PREFIX = 8
 
 
@@ -112,7 +112,7 @@ def ticket_code_match(api_requests: DataFrame, purchases: DataFrame) -> DataFram
         "request_id", F.lit("prefix").alias("match_kind"), F.size(matching_units).cast("bigint").alias("candidates"),
         F.when(F.size(matching_units) == 1, _canonical(F.col("purchase_id"), F.get(matching_units, 0))).alias("ticket_code"),
     ).filter(F.col("candidates") > 0)
-    short = scans.withColumn("_pid", F.regexp_extract("_up", r"^CPTKT-([0-9]{1,18})$", 1).try_cast("bigint")).join(
+    short = scans.withColumn("_pid", F.regexp_extract("_up", r"^CPTKT-([0-9]+)$", 1).try_cast("bigint")).join(
         ids, F.col("_pid") == F.col("purchase_id")
     ).select(
         "request_id", F.lit("short").alias("match_kind"), F.col("_q").cast("bigint").alias("candidates"),

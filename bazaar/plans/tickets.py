@@ -22,8 +22,8 @@ REDEEM_TICKETS_SQL = """
 WITH s AS (SELECT DISTINCT ON (request_id) request_id, received_at, merchant_id,
                   upper(trim(json_extract_string(body, '$.code'), ' \t\r\n')) AS code
            FROM api_requests WHERE path = '/api/vendor/tickets/scan' AND status_code <> 429),
-p AS (SELECT s.*, TRY_CAST(regexp_extract(code, '^CPTKT-([0-9]{1,18})-([0-9]{1,9})$', 1) AS BIGINT) AS pid,
-             TRY_CAST(regexp_extract(code, '^CPTKT-([0-9]{1,18})-([0-9]{1,9})$', 2) AS INTEGER) AS unit FROM s),
+p AS (SELECT s.*, TRY_CAST(regexp_extract(code, '^CPTKT-([0-9]+)-([0-9]+)$', 1) AS BIGINT) AS pid,
+             TRY_CAST(regexp_extract(code, '^CPTKT-([0-9]+)-([0-9]+)$', 2) AS INTEGER) AS unit FROM s),
 t AS (SELECT p.*, (tp.purchase_id IS NOT NULL AND unit BETWEEN 1 AND tp.quantity
                    AND 'CPTKT-' || pid || '-' || unit = code) AS issued, e.merchant_id AS owner
       FROM p LEFT JOIN ticket_purchases tp ON tp.purchase_id = p.pid LEFT JOIN event_listings e ON e.event_id = tp.event_id),
