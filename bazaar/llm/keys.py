@@ -26,12 +26,16 @@ def in_chunks(docs: DataFrame, chars: int = 8_000_000) -> tuple[DataFrame, int]:
     return docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"), whole_row(docs).alias("row")), chunks
 
 
-def word_keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit key for each word of the texts in turn, and where each text starts and ends."""
+def word_keys(texts: list[str | None], ignore_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit key for each word of the texts in turn, and where each text starts and ends.
+
+    ignore_case holds for A-Z only.
+    """
     seen: dict[bytes, int] = {}
     parts, ends = [], [0]
     for text in texts:
-        words = (text or "").encode().split()
+        data = (text or "").encode()
+        words = (data.lower() if ignore_case else data).split()
         parts.append(np.fromiter((seen.setdefault(w, len(seen)) for w in words), dtype=np.int64, count=len(words)))
         ends.append(ends[-1] + len(words))
     each = np.frombuffer(b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in seen), dtype=np.uint64)
@@ -68,11 +72,16 @@ def packed_table(rows: list[tuple[int, int, np.ndarray]]) -> pa.Table:
     return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.int32(), pa.binary()))], names=["bucket", "chunk", "n", "data"])
 
 
+def ranges(keys: np.ndarray, buckets: int) -> list[tuple[int, int]]:
+    """Where equal ranges of the key space start and end among sorted keys."""
+    step = (1 << 64) // buckets + 1
+    cuts = np.searchsorted(keys, np.array([i * step for i in range(1, buckets)], dtype=np.uint64)).tolist()
+    return list(zip([0, *cuts], [*cuts, len(keys)]))
+
+
 def by_bucket(chunk: int, keys: np.ndarray, buckets: int) -> pa.Table:
     """Sorted keys cut into equal ranges of the key space."""
-    step = (1 << 64) // buckets + 1
-    cuts = np.searchsorted(keys, np.array([i * step for i in range(1, buckets)], dtype=np.uint64))
-    return packed_table([(b, chunk, k) for b, k in enumerate(np.split(keys, cuts))])
+    return packed_table([(b, chunk, keys[a:z]) for b, (a, z) in enumerate(ranges(keys, buckets))])
 
 
 def unpacked(table: pa.Table) -> list[tuple[int, np.ndarray]]:

@@ -1,8 +1,11 @@
 """The document jobs on small rows, odd ones included, against plain versions of the same rules."""
 
 import hashlib
+import math
 import os
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from bazaar.llm import language, language_model, near_duplicates, packing, pieces, quality, secrets, substrings, toxicity, vectors
@@ -112,13 +115,35 @@ def test_disguised_words_are_restored():
     assert "clown" in toxicity.words_of("cloooown", letters)
 
 
-def test_backoff_probabilities_sum_to_one(spark):
-    train = [(i, i, False, t) for i, t in enumerate(["a b a c", "a b b", "c a b d", None, "a a"])]
-    probes = [(100 + i, 100 + i, True, w) for i, w in enumerate(["a", "b", "c", "d"])]
-    rows = spark.createDataFrame(train + probes, "at long, doc_id long, held_out boolean, text string")
-    got = {r["doc_id"]: r for r in language_model.score_texts(rows).collect()}
-    assert got[3]["n_tokens"] == 1 and got[100]["n_known"] == 2 and got[0]["train_tokens"] == 18
-    assert all(r["score"] < 0 for r in got.values())
+def test_backoff_scores_match_plain_counts_and_sum_to_one(spark):
+    train = ["a b a c", "A b b", "c a b d", None, "a a"] + ["x y"] * 9
+    probes = ["a", "d a", "y x new", "", None]
+    rows = [(i, False, t) for i, t in enumerate(train)] + [(100 + i, True, t) for i, t in enumerate(probes)]
+    got = {r["doc_id"]: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")).collect()}
+
+    tokens = lambda t: [*(t or "").lower().split(), ""]
+    words, pairs = Counter(), Counter()
+    for t in train:
+        words.update(tokens(t))
+        pairs.update(zip(["", *tokens(t)], tokens(t)))
+    total = sum(words.values())
+    times = lambda c: [sum(v == r for v in c.values()) for r in range(1, 7)]
+    model = language_model.Backoff.fit([total, len(words), *times(words)], [total, len(pairs), *times(pairs)])
+    one = lambda w: float(model.word(np.array([words[w]]))[0])
+
+    def after(h, w):
+        seen = [v for g, v in pairs if g == h]
+        kept = sum(float(model.discounted(np.array([pairs[h, v]]), model.pair_factors)[0]) for v in seen)
+        return float(model.after(*(np.array([x]) for x in (pairs[h, w], words[h], kept, sum(map(one, seen)), one(w))))[0])
+
+    unseen = 1 - sum(map(one, words))
+    for h in words:
+        assert sum(after(h, w) for w in words) + after(h, "new") * unseen / one("new") == pytest.approx(1)
+    for i, t in [*enumerate(train), *((100 + i, t) for i, t in enumerate(probes))]:
+        r, ws = got[i], tokens(t)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(ws), sum(words[w] > 0 for w in ws), total)
+        assert r["base_score"] == pytest.approx(sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in ws))
+        assert r["score"] == pytest.approx(sum(math.log10(after(h, w)) for h, w in zip(["", *ws], ws)))
 
 
 def test_vectors_link_by_cosine(spark):
@@ -132,4 +157,5 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert substrings.without_repeats(none).count() == near_duplicates.keep_one_per_group(none).count() == packing.pack_documents(none).count() == 0
     assert secrets.redact_secrets(none).count() == 0 and language.labelled_sample(none) == []
+    assert language_model.score_texts(none.selectExpr("doc_id", "false AS held_out", "text")).count() == 0
     assert vectors.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
