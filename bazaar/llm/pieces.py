@@ -15,9 +15,12 @@ import heapq
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
+from operator import add
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,56 +35,65 @@ class PieceCoder:
         import sentencepiece
 
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())]
-        plain = [i for i in range(len(self.pieces)) if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
-        self.ids = {self.pieces[i]: i for i in plain}
-        self.rank = {self.pieces[i]: -vocabulary.get_score(i) for i in plain}
+        pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())]
+        plain = [i for i in range(len(pieces)) if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
+        self.ids = {pieces[i]: i for i in plain}
+        self.rank = {pieces[i]: -vocabulary.get_score(i) for i in plain}
+        self.neighbours = {pair for piece in self.rank for pair in map(add, piece, piece[1:])}
         self.bytes = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_of = {i: b for b, i in enumerate(self.bytes)}
+        self.written = [piece.replace(SPACE, " ").encode() for piece in pieces]
+        for b, i in enumerate(self.bytes):
+            self.written[i] = bytes([b])
         self.seed, self.limit = seed, int(dropout * (1 << 32))
-        self.unit = lru_cache(maxsize=200_000)(self._unit)
-
-    def _unit(self, unit: str, variant: int) -> list[int]:
-        """Merge the characters of one word; the agenda holds candidate merges, best and leftmost first."""
-        text, after = list(unit), [*range(1, len(unit)), -1]
-        before, agenda = [*range(-1, len(unit) - 1)], []
-        key = zlib.crc32(f"{self.seed}:{variant}:{unit}".encode())
-
-        def propose(a: int) -> None:
-            b = after[a] if a >= 0 else -1
-            if b >= 0 and (merged := text[a] + text[b]) in self.rank:
-                if zlib.crc32(f"{a}:{merged}".encode(), key) >= self.limit:
-                    heapq.heappush(agenda, (self.rank[merged], a, merged))
-
-        for a in range(len(text) - 1):
-            propose(a)
+        self.unit = lru_cache(maxsize=100_000)(self._unit)
+        self.part = lru_cache(maxsize=200_000)(self._part)
+
+    def _unit(self, unit: str, variant: int) -> bytes:
+        """The ids of one word. No merge crosses two characters that are side by side in no piece, so it is cut there."""
+        cuts = [0, *(i for i, pair in enumerate(map(add, unit, unit[1:]), 1) if pair not in self.neighbours), len(unit)]
+        return b"".join([(self.part if b - a <= 64 else self._part)(unit[a:b], variant) for a, b in zip(cuts, cuts[1:])])
+
+    def _part(self, part: str, variant: int) -> bytes:
+        """Merge characters; the agenda holds candidate merges, best and leftmost first."""
+        n, text, rank = len(part), list(part), self.rank
+        after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
+        key = zlib.crc32(f"{self.seed}:{variant}:{part}".encode())
+        agenda = [(rank[merged], a, merged) for a, merged in enumerate(map(add, part, part[1:])) if merged in rank]
+        heapq.heapify(agenda)
         while agenda:
             _, a, merged = heapq.heappop(agenda)
             b = after[a]
-            if not text[a] or b < 0 or text[a] + text[b] != merged:
+            if not text[a] or b == n or text[a] + text[b] != merged:
+                continue
+            if ((key ^ a << 20 ^ self.ids[merged]) * 0x9E3779B97F4A7C15 >> 24) & 0xFFFFFFFF < self.limit:
                 continue
             text[a], text[b], after[a] = merged, "", after[b]
-            if after[a] >= 0:
-                before[after[a]] = a
-            propose(before[a])
-            propose(a)
-        out: list[int] = []
+            c = after[a]
+            if c < n:
+                before[c] = a
+                if (longer := merged + text[c]) in rank:
+                    heapq.heappush(agenda, (rank[longer], a, longer))
+            c = before[a]
+            if c >= 0 and (longer := text[c] + merged) in rank:
+                heapq.heappush(agenda, (rank[longer], c, longer))
+        out = array("i")
         for piece in filter(None, text):
-            out += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-        return out
-
-    def encode(self, text: str, variant: int = 0) -> list[int]:
-        out: list[int] = []
+            if piece in self.ids:
+                out.append(self.ids[piece])
+            else:
+                out.extend([self.bytes[b] for b in piece.encode()])
+        return out.tobytes()
+
+    def encode(self, text: str, variant: int = 0) -> np.ndarray:
+        out: list[bytes] = []
         for at, part in enumerate(text.split(SPACE)):  # the mark itself can't stand for itself
             if at:
-                out += [self.bytes[b] for b in SPACE.encode()]
-            for unit in UNITS.findall((SPACE if not at else "") + part.replace(" ", SPACE)):
-                out += self.unit(unit, variant) if len(unit) <= 64 else self._unit(unit, variant)
-        return out
+                out.append(array("i", [self.bytes[b] for b in SPACE.encode()]).tobytes())
+            out += [(self.unit if len(unit) <= 64 else self._unit)(unit, variant) for unit in UNITS.findall((SPACE if not at else "") + part.replace(" ", SPACE))]
+        return np.frombuffer(b"".join(out), dtype=np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        data = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].replace(SPACE, " ").encode() for i in ids)
-        return data[1:].decode()
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.written.__getitem__, ids.tolist()))[1:].decode()
 
 
 @lru_cache(maxsize=1)
@@ -94,13 +106,20 @@ def segment(docs: DataFrame, model_file: str | None = None, seed: int = 0, dropo
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
 
-    @F.pandas_udf("ids array<int>, lossless boolean")
-    def encode(texts: pd.Series, variant: pd.Series) -> pd.DataFrame:
+    def encode(batches):
         c = coder(model, seed, dropout)
-        ids = [c.encode(t, v) if isinstance(t, str) else None for t, v in zip(texts, variant)]
-        return pd.DataFrame({"ids": ids, "lossless": [i is None or c.decode(i) == t for i, t in zip(ids, texts)]})
-
-    return docs.select("doc_id", encode("text", F.pmod(F.xxhash64("doc_id"), F.lit(variants)).cast("int")).alias("p")).select("doc_id", "p.*")
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
+                texts = rows.column(1).to_pylist()
+                ids = [c.encode(t or "", v) if t is not None else np.zeros(0, dtype=np.int32) for t, v in zip(texts, rows.column(2).to_pylist())]
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)), mask=pa.array([t is None for t in texts]))
+                lossless = [t is None or c.decode(i) == t for t, i in zip(texts, ids)]
+                yield pa.RecordBatch.from_arrays([rows.column(0), lists, pa.array(lossless)], names=["doc_id", "ids", "lossless"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(variants)).cast("int")).mapInArrow(encode, f"doc_id {kind}, ids array<int>, lossless boolean")
 
 
 def segmentation_report(spark: SparkSession, folder: str) -> DataFrame:

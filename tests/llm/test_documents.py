@@ -100,6 +100,17 @@ def test_segmentation_varies_and_decodes():
     assert len({tuple(i) for i in ids}) > 1 and all(coder.decode(i) == text for i in ids)
     assert coder.decode(coder.encode("")) == ""
 
+    import sentencepiece
+    library, plain = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.PieceCoder(model, dropout=0.0)
+    for text in ["Hello wörld, internationalisation: everything!", "x" * 500, "(a1,b2)=c3;\n\nnew"]:
+        assert plain.encode(text).tolist() == library.encode(text)
+
+
+def test_every_row_is_segmented(docs):
+    got = {r["doc_id"]: r for r in pieces.segment(docs).collect()}
+    assert len(got) == docs.count() and all(r["lossless"] for r in got.values())
+    assert got[6]["ids"] is None and len(got[1]["ids"]) > 60
+
 
 def test_languages_and_rejection():
     samples = [(f"the thing with that {i}", "en") for i in range(40)] + [(f"der das nicht und {i}", "de") for i in range(40)]
