@@ -23,6 +23,7 @@ JOBS = {
     "submissions": jobs.ingest_submissions,
     "webhooks-verify": jobs.verify_webhooks,
     "payments": jobs.apply_payments,
+    "suspensions": jobs.apply_suspensions,
     "wallet-ledger": jobs.write_wallet_ledger,
     "order-changes": jobs.apply_order_changes,
     "stay-changes": jobs.apply_stay_changes,

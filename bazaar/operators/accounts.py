@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.sources.requests import distinct_requests
+
 CODE_TTL_MICROS = 10 * 60 * 1_000_000
 
 
@@ -123,3 +125,30 @@ def change_feed(api_requests: DataFrame) -> DataFrame:
         F.col("received_at").alias("changed_at"),
     )
     return msgs.unionByName(tokens).unionByName(status)
+
+
+def user_suspensions(users: DataFrame, api_requests: DataFrame, decision_path: str = "/api/disputes") -> DataFrame:
+    """Each user's suspension state after all admin decisions, and the POST requests that suspensions blocked.
+
+    A request on `decision_path` is a decision on its user: an even id suspends, an odd one reinstates. It
+    governs the requests after it, up to and including the next decision's own. Users without decisions
+    keep their stored state, NULL counting as not suspended.
+    """
+    state = users.select("user_id", F.coalesce("is_suspended", F.lit(False)).alias("_stored"))
+    post = F.coalesce(F.col("method") == "POST", F.lit(False))
+    rows = distinct_requests(
+        api_requests.filter(post | (F.col("path") == decision_path)), ["request_id", "user_id", "received_at", "method", "path"]
+    ).select("request_id", "user_id", "received_at", post.alias("_post"),
+             F.when(F.col("path") == decision_path, F.col("request_id") % 2 == 0).alias("_suspend"))
+    w = Window.partitionBy("user_id").orderBy("received_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.last("_suspend", ignorenulls=True).over(w), F.col("_stored"))
+    decided = F.col("_suspend").isNotNull()
+    changes = rows.join(state, "user_id").withColumn("_before", before).groupBy("user_id").agg(
+        F.max_by("_suspend", F.when(decided, F.struct("received_at", "request_id"))).alias("_last"),
+        F.count("_suspend").alias("decisions"),
+        F.max(F.when(F.col("_suspend") != F.col("_before"), F.col("received_at"))).alias("changed_at"),
+        F.count_if(F.col("_post") & F.col("_before")).alias("blocked"),
+    )
+    return state.join(changes, "user_id", "left").select(
+        "user_id", F.coalesce("_last", "_stored").alias("is_suspended"), F.coalesce("decisions", F.lit(0)).cast("bigint").alias("decisions"),
+        "changed_at", F.coalesce("blocked", F.lit(0)).cast("bigint").alias("blocked"))

@@ -330,7 +330,7 @@ def admit_debits(api_requests: DataFrame, users: DataFrame, other_movements: Dat
         "request_id bigint, user_id bigint, kind string, amount decimal(18,2), outcome string, "
         "balance_after decimal(18,2), received_at timestamp"
     )
-    folded = ordered_fold(stream, ["user_id"], ["_at", "_id"], init, step, schema)
+    folded = ordered_fold(stream, ["user_id"], ["_at", "request_id"], init, step, schema)
     return invalid.unionByName(folded)
 
 
@@ -400,7 +400,7 @@ def admit_redemptions(api_requests: DataFrame, users: DataFrame, earnings: DataF
         }
 
     schema = "request_id bigint, user_id bigint, type string, points bigint, outcome string, credit decimal(18,2), received_at timestamp"
-    return ordered_fold(stream, ["user_id"], ["_at", "_id"], init, step, schema)
+    return ordered_fold(stream, ["user_id"], ["_at", "request_id"], init, step, schema)
 
 
 # ------------------------------------------------------------------ rate limits

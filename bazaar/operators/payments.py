@@ -192,7 +192,9 @@ def webhook_dispositions(
     success = F.col("authentic") & ~F.coalesce("malformed", F.lit(True)) & (F.col("event") == "charge.success")
     from pyspark.sql import Window
 
-    w = Window.partitionBy("reference", success).orderBy("received_at", "request_id")
+    # Only successful charges are ranked by reference; any other request is alone in its partition.
+    charge = F.coalesce(success, F.lit(False))
+    w = Window.partitionBy(F.when(charge, F.col("reference")), F.when(~charge, F.col("request_id"))).orderBy("received_at", "request_id")
     j = j.withColumn("_nth", F.row_number().over(w))
     topup_bad = (F.col("kind") == "wallet_topup") & (F.col("user_id").isNull() | ~F.coalesce(F.col("amount") > 0, F.lit(False)))
     known_kind = F.col("kind").isin("wallet_topup", *ORDER_KINDS)

@@ -245,6 +245,17 @@ def _ranked_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int"))
 
 
+def reservation_feed(reservations: DataFrame, users: DataFrame, venues: DataFrame, n: int = 100) -> DataFrame:
+    """Admin feed of the newest table reservations with guest and venue."""
+    j = (
+        reservations.join(users.select("user_id", F.col("full_name").alias("guest_name")), "user_id")
+        .join(venues.select("venue_id", F.col("name").alias("venue_name")), "venue_id")
+        .select("reservation_id", "created_at", "guest_name", "venue_name", "reservation_date", "arrival_time", "party_size", "status")
+    )
+    out = _ranked_top(j, [F.col("created_at").desc(), F.col("reservation_id").desc()], n)
+    return out.select("rank", *j.columns)
+
+
 def order_feed(food_orders: DataFrame, users: DataFrame, venues: DataFrame, n: int = 100) -> DataFrame:
     """Admin feed of the newest food orders with customer and venue details."""
     j = (

@@ -99,8 +99,35 @@ def visible_changes(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.visible_changes(accounts.change_feed(Tables(spark, folder).api_requests))
 
 
+def user_suspensions(spark: SparkSession, folder: str) -> DataFrame:
+    from bazaar.operators import accounts
+
+    t = Tables(spark, folder)
+    return accounts.user_suspensions(t.users, t.api_requests)
+
+
 # ------------------------------------------------------------------ reference SQL
 
+USER_SUSPENSIONS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, user_id, received_at, method, path FROM api_requests),
+d AS (SELECT user_id, request_id, received_at, request_id % 2 = 0 AS suspend FROM r WHERE path = '/api/disputes'),
+u AS (SELECT user_id, coalesce(is_suspended, false) AS stored FROM users),
+s AS (SELECT d.*, coalesce(lag(suspend) OVER (PARTITION BY user_id ORDER BY received_at, request_id), stored) AS before,
+             lead(received_at) OVER (PARTITION BY user_id ORDER BY received_at, request_id) AS next_at,
+             lead(request_id) OVER (PARTITION BY user_id ORDER BY received_at, request_id) AS next_id,
+             row_number() OVER (PARTITION BY user_id ORDER BY received_at, request_id) AS n
+      FROM d JOIN u USING (user_id)),
+spans AS (SELECT user_id, received_at AS from_at, request_id AS from_id, next_at, next_id FROM s WHERE suspend
+          UNION ALL SELECT user_id, TIMESTAMP '1900-01-01', 0, received_at, request_id FROM u LEFT JOIN s USING (user_id)
+          WHERE stored AND coalesce(n, 1) = 1),
+b AS (SELECT r.user_id, count(*) AS blocked FROM r JOIN spans USING (user_id)
+      WHERE r.method = 'POST' AND (r.received_at, r.request_id) > (from_at, from_id)
+        AND (next_at IS NULL OR (r.received_at, r.request_id) <= (next_at, next_id)) GROUP BY 1)
+SELECT u.user_id, coalesce(arg_max(suspend, n), any_value(stored)) AS is_suspended, count(suspend) AS decisions,
+       max(received_at) FILTER (suspend <> before) AS changed_at, coalesce(any_value(blocked), 0) AS blocked
+FROM u LEFT JOIN s USING (user_id) LEFT JOIN b USING (user_id) GROUP BY 1
+"""
+
 # Chat sends with a numeric whole to_user_id, as message rows.
 _MESSAGES = """
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import parse_body
-from bazaar.operators import admission, ingest, payments, pricing, reports, social, snapshots, views
+from bazaar.operators import accounts, admission, ingest, payments, pricing, reports, social, snapshots, views
 from bazaar.plans.money import MoneyFlow
 from bazaar.sources.requests import distinct_requests, request_log_load
 from bazaar.sources.sinks import append_table, write_table
@@ -162,6 +162,13 @@ def run_payouts(spark: SparkSession, folder: str, out: str, transfers: DataFrame
     write_table(snapshots.orders_snapshot(t.food_orders, marked), out, "orders")
 
 
+def apply_suspensions(spark: SparkSession, folder: str, out: str) -> None:
+    """A user snapshot with the suspension state after all admin decisions."""
+    t = Tables(spark, folder)
+    state = accounts.user_suspensions(t.users, t.api_requests).select("user_id", "is_suspended")
+    write_table(snapshots.apply_updates(t.users, state, "user_id"), out, "users")
+
+
 def record_friendships(spark: SparkSession, folder: str, out: str) -> None:
     """Created edges appended with an in-app notification each, and the replayed friendship snapshot."""
     t = Tables(spark, folder)

@@ -110,6 +110,19 @@ FROM c WHERE category_id IS NOT NULL OR len(items) > 0 GROUP BY 1
 """
 
 
+def reservation_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return views.reservation_feed(t.reservations, t.users, t.venues)
+
+
+RESERVATION_FEED_SQL = """
+SELECT row_number() OVER (ORDER BY r.created_at DESC, reservation_id DESC)::INTEGER AS rank, reservation_id, r.created_at,
+       u.full_name AS guest_name, v.name AS venue_name, reservation_date, arrival_time, party_size, r.status
+FROM reservations r JOIN users u USING (user_id) JOIN venues v USING (venue_id)
+ORDER BY r.created_at DESC, reservation_id DESC LIMIT 100
+"""
+
+
 def order_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return views.order_feed(t.food_orders, t.users, t.venues)

@@ -1,5 +1,6 @@
 import pytest
 
+from bazaar.plans import activity as A
 from bazaar.plans import ingest as I
 from bazaar.plans import pricing as P
 from bazaar.plans import views as V
@@ -11,6 +12,8 @@ CASES = [
     (V.reservations_with_preorders, V.RESERVATIONS_WITH_PREORDERS_SQL),
     (V.events_with_ticket_types, V.EVENTS_WITH_TICKET_TYPES_SQL),
     (V.order_feed, V.ORDER_FEED_SQL),
+    (V.reservation_feed, V.RESERVATION_FEED_SQL),
+    (A.user_suspensions, A.USER_SUSPENSIONS_SQL),
     (V.stay_feed, V.STAY_FEED_SQL),
     (V.listings_with_owner, V.LISTINGS_WITH_OWNER_SQL),
     (V.user_tickets, V.USER_TICKETS_SQL),
