@@ -5,7 +5,8 @@ several sorted orders of its signature, every order starting at another place of
 order that share at least the first few hashes are candidates: a dense region is thereby split by
 ever longer prefixes, a sparse one only by the shortest. Candidates whose signatures agree well enough
 are confirmed on the full shingle sets. Classes that are already linked need no more links, so later
-passes compare only neighbours from different groups, until a pass finds no further link.
+passes compare only neighbours from different groups. Each pass sorts dense regions by other hashes, which
+brings new neighbours together, until a pass finds no further link.
 
 Text is lower-cased for A-Z only. A document without words has no shingles and links with nothing.
 """
@@ -13,6 +14,7 @@ Text is lower-cased for A-Z only. A document without words has no shingles and l
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -83,7 +85,7 @@ def confirmed(percent: int):
     return F.pandas_udf(both, "boolean")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 85, max_passes: int = 4) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
 
     Links hold between sets with 100 * intersection >= percent * union. Rows without doc_id are left
@@ -105,10 +107,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, max_passes: int =
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     tried = links
     groups = None
-    for _ in range(max_passes):
+    for step in count():
         rows = forest if groups is None else forest.join(groups.withColumnRenamed("node", "id"), "id", "left")
         rows = rows.withColumn("group", F.col("id") if groups is None else F.coalesce("component", "id"))
-        line = Window.partitionBy("tree", "region").orderBy("rest", "id")
+        line = Window.partitionBy("tree", "region").orderBy(F.substring("rest", step % 8 * 4 + 1, 32), "rest", "id")
         ahead = F.array(*[F.struct(F.lead("id", k).over(line).alias("id"), F.lead("group", k).over(line).alias("group")) for k in range(1, NEAREST + 1)])
         pairs = rows.select("id", "group", ahead.alias("next")).select("id", "group", F.explode("next").alias("o")).filter("o.id IS NOT NULL AND o.group != group")
         pairs = pairs.select(F.least("id", "o.id").alias("a"), F.greatest("id", "o.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
@@ -117,9 +119,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, max_passes: int =
         texts = docs.dropDuplicates(["doc_id"])
         left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), "a")
         found = settle(left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b").filter(confirmed(percent)("ta", "tb")).select("a", "b"))
+        tried = tried.unionByName(pairs)
         if found.isEmpty():
-            break
-        links, tried = links.unionByName(found), tried.unionByName(pairs)
+            if step:
+                break
+            continue
+        links = links.unionByName(found)
         groups = settle(connected_components(links))
     first = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"))
     if groups is not None:

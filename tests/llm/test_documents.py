@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -40,6 +41,28 @@ def test_near_copies_form_groups(docs):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 4, 6, 7, 8, None}
 
 
+def test_groups_match_a_comparison_of_all_pairs(spark):
+    # Made up for the test: families of texts that differ in a few words, all with a long common part.
+    rng = random.Random(3)
+    texts = {}
+    for family in range(4):
+        base = [f"common{i}" for i in range(60)] + [f"f{family}w{i}" for i in range(90)]
+        for member in range(15):
+            words = list(base)
+            for at in rng.sample(range(150), rng.randrange(5)):
+                words[at] = f"changed{rng.random()}"
+            texts[family * 15 + member] = words
+    sets = {i: {tuple(w[a:a + 5]) for a in range(len(w) - 4)} for i, w in texts.items()}
+    root = {i: i for i in texts}
+    for _ in texts:
+        for a in texts:
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(rows).collect()} == root
+
+
 def test_measures_match_a_plain_count(spark, docs):
     text = "a b c d e f g h i a b c d e f g h\nx | $5\nx | $5\n\n"
     rows = docs.select("doc_id", "text").union(spark.createDataFrame([(20, text)], "doc_id long, text string"))
