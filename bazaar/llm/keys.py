@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +26,47 @@ def in_chunks(docs: DataFrame, chars: int = 8_000_000) -> tuple[DataFrame, int]:
     return docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"), whole_row(docs).alias("row")), chunks
 
 
+IN_WORD = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
+LETTERS = mix(np.arange(1000, 1256, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * IN_WORD
+
+
+def place_factors(place: np.ndarray) -> np.ndarray:
+    return mix((place.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
+
+
+PLACES = place_factors(np.arange(256))
+SPACE = re.compile(rb"[ \t-\r]")
+
+
+def hashes_of(text: bytes, block: int = 1 << 20) -> np.ndarray:
+    """A 64-bit hash for each word: the sum of its bytes' numbers, each times a factor for its place."""
+    parts, at = [np.zeros(0, dtype=np.uint64)], 0
+    while at < len(text):
+        space = SPACE.search(text, at + block)
+        end = space.start() if space else len(text)
+        data = np.frombuffer(text, dtype=np.uint8, count=end - at, offset=at)
+        at = end
+        inside = IN_WORD[data]
+        starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+        if len(starts):
+            lengths = np.diff(starts, append=len(data))
+            place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+            factors = PLACES[place] if lengths.max() <= len(PLACES) else place_factors(place)
+            parts.append(mix(np.add.reduceat(LETTERS[data[starts[0]:]] * factors, starts - starts[0])))
+    return np.concatenate(parts)
+
+
 def word_keys(texts: list[str | None], ignore_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit key for each word of the texts in turn, and where each text starts and ends.
 
     ignore_case holds for A-Z only.
     """
-    seen: dict[bytes, int] = {}
-    parts, ends = [], [0]
+    parts, ends = [np.zeros(0, dtype=np.uint64)], [0]
     for text in texts:
         data = (text or "").encode()
-        words = (data.lower() if ignore_case else data).split()
-        parts.append(np.fromiter((seen.setdefault(w, len(seen)) for w in words), dtype=np.int64, count=len(words)))
-        ends.append(ends[-1] + len(words))
-    each = np.frombuffer(b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in seen), dtype=np.uint64)
-    ids = np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
-    return (each[ids] if len(ids) else np.zeros(0, dtype=np.uint64)), np.array(ends)
+        parts.append(hashes_of(data.lower() if ignore_case else data))
+        ends.append(ends[-1] + len(parts[-1]))
+    return np.concatenate(parts), np.array(ends)
 
 
 def window_keys(words: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

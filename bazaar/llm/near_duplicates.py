@@ -2,11 +2,14 @@
 
 Documents with equal shingle sets are first merged into one class. Each class then takes part in
 several sorted orders of its signature, every order starting at another place of it. Neighbours in an
-order that share at least the first few hashes are candidates: a dense region is thereby split by
-ever longer prefixes, a sparse one only by the shortest. Candidates whose signatures agree well enough
-are confirmed on the full shingle sets. Classes that are already linked need no more links, so later
-passes compare only neighbours from different groups. Each pass sorts dense regions by other hashes, which
-brings new neighbours together, until a pass finds no further link.
+order that share at least the first few hashes are candidates if their signatures agree well enough: a
+dense region is thereby split by ever longer prefixes, a sparse one only by the shortest.
+
+Candidates are confirmed on the full shingle sets, each class's most similar neighbour first. What that
+leaves in one group needs no more links, so of the other candidates only those between groups are
+compared. Further passes sort dense regions by other hashes, which brings new neighbours together, until
+a pass finds no further link. Orders are cut into ranges, not by region, so a large group of copies
+spreads over many tasks.
 
 Text is lower-cased for A-Z only. A document without words has no shingles and links with nothing.
 """
@@ -18,34 +21,37 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructType
 
 from bazaar.llm.components import connected_components
 from bazaar.llm.documents import read_documents, settle
-from bazaar.llm.keys import mix
+from bazaar.llm.keys import hashes_of, mix
 
 TREES, PREFIX = 16, 4
 HASHES = TREES * PREFIX
-NEAREST = 3
+NEAREST = 8
+#: Share of equal hashes from which on two sets may well reach the threshold.
+AGREEMENT = 0.66
 
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the word sequences of one text."""
     if not text:
         return np.zeros(0, dtype=np.uint64)
-    parts = text.encode("utf-8", "surrogatepass").lower().split()
-    if not parts:
-        return np.zeros(0, dtype=np.uint64)
-    seen: dict[bytes, int] = {}
-    ids = np.fromiter((seen.setdefault(w, len(seen)) for w in parts), dtype=np.int64, count=len(parts))
-    each = np.frombuffer(b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in seen), dtype=np.uint64)[ids]
+    each = hashes_of(text.encode().lower())
+    if not len(each):
+        return each
     n = max(1, len(each) - words + 1)
     keys = np.full(n, len(each[:words]), dtype=np.uint64)
     for i in range(min(words, len(each))):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + each[i:i + n])
-    return np.unique(keys)
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+        keys += each[i:i + n]
+    keys = mix(keys)
+    keys.sort()
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
 
 
 _rng = np.random.default_rng(11)
@@ -53,10 +59,10 @@ FACTORS = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 
 
 def signature(keys: np.ndarray) -> bytes:
-    """For each hash function the smallest value over the set, as big-endian 32-bit numbers."""
-    # The keys are well mixed, so a product with an odd factor orders them anew; its high half is kept.
-    least = np.array([(keys * factor).min() for factor in FACTORS], dtype=np.uint64)
-    return (least >> np.uint64(32)).astype(">u4").tobytes()
+    """For each hash function 16 bits of the smallest value over the set."""
+    # The keys are well mixed, so a product with an odd factor orders them anew. The upper bits of a smallest value are mostly zero.
+    least = np.min([(FACTORS[:, None] * keys[at:at + 512]).min(axis=1) for at in range(0, len(keys), 512)], axis=0)
+    return (least >> np.uint64(20)).astype(">u2").tobytes()
 
 
 @F.pandas_udf(StructType().add("n_shingles", LongType()).add("set_key", StringType()).add("signature", BinaryType()))
@@ -68,10 +74,65 @@ def describe(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "set_key", "signature"])
 
 
-@F.pandas_udf(BooleanType())
-def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether signatures agree in so many places that the sets may well reach the threshold."""
-    return pd.Series([(np.frombuffer(x, "u4") == np.frombuffer(y, "u4")).mean() >= 0.6 for x, y in zip(a, b)], dtype=bool)
+def neighbours(batches):
+    """Candidate pairs among the sorted rows (tree, id, signature) of one range, each with the next few."""
+    held, old = None, 0
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+        yield pairs_in(held, old)
+        held = held.slice(max(0, held.num_rows - NEAREST))
+        old = held.num_rows
+
+
+def both_ends(batches):
+    """The first and the last few rows of one range, which have neighbours in other ranges."""
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+        if held.num_rows > 2 * NEAREST:
+            held = pa.concat_tables([held.slice(0, NEAREST), held.slice(held.num_rows - NEAREST)])
+    yield from held.to_batches() if held else []
+
+
+def pairs_in(rows: pa.Table, old: int) -> pa.RecordBatch:
+    """Pairs of near rows of which the later one is not among the first `old` ones."""
+    n = rows.num_rows
+    tree, ids = (rows.column(c).to_numpy() for c in ("tree", "id"))
+    hashes = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=">u2").reshape(n, HASHES)
+    found = []
+    for k in range(1, min(NEAREST, n - 1) + 1):
+        at = np.arange(max(0, old - k), n - k)
+        at = at[(tree[at] == tree[at + k]) & (hashes[at, :PREFIX] == hashes[at + k, :PREFIX]).all(axis=1)]
+        agree = (hashes[at] == hashes[at + k]).sum(axis=1)
+        ok = (agree >= AGREEMENT * HASHES) & (ids[at] != ids[at + k])
+        found.append((ids[at[ok]], ids[at[ok] + k], agree[ok]))
+    a, b, agree = (np.concatenate([np.zeros(0, dtype=np.int64), *(f[i] for f in found)]) for i in range(3))
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
+
+
+def candidates(classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of classes that are neighbours in some order, with the number of equal hashes.
+
+    Each turn keeps the regions of the forest and sorts their rows by other hashes.
+    """
+    def order(tree: int) -> Column:
+        start, rest = tree * PREFIX, [i % HASHES for i in range((tree + 1) * PREFIX, (tree + TREES) * PREFIX)]
+        cut = turn * 7 % len(rest)
+        parts = [(start, PREFIX)]
+        for i in rest[cut:] + rest[:cut]:
+            if parts[-1][0] + parts[-1][1] == i and len(parts) > 1:
+                parts[-1] = (parts[-1][0], parts[-1][1] + 1)
+            else:
+                parts.append((i, 1))
+        return F.concat(*[F.substring("signature", 2 * at + 1, 2 * n) for at, n in parts])
+
+    trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), order(t).alias("signature")) for t in range(TREES)]))
+    forest = classes.select("id", trees.alias("t")).select("t.tree", "id", "t.signature")
+    line = ["tree", "signature", "id"]
+    ranges = forest.repartitionByRange(*line).sortWithinPartitions(*line)
+    ends = ranges.mapInArrow(both_ends, forest.schema).repartition(1).sortWithinPartitions(*line)
+    pairs = [rows.mapInArrow(neighbours, "a long, b long, agree int") for rows in (ranges, ends)]
+    return pairs[0].unionByName(pairs[1]).groupBy("a", "b").agg(F.max("agree").alias("agree"))
 
 
 def confirmed(percent: int):
@@ -79,7 +140,8 @@ def confirmed(percent: int):
         out = []
         for x, y in zip(a, b):
             p, q = shingles(x), shingles(y)
-            common = len(np.intersect1d(p, q, assume_unique=True))
+            merged = np.sort(np.concatenate([p, q]))
+            common = int((merged[1:] == merged[:-1]).sum())
             out.append(100 * common >= percent * (len(p) + len(q) - common))
         return pd.Series(out, dtype=bool)
     return F.pandas_udf(both, "boolean")
@@ -93,45 +155,37 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     described = settle(docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
-    classes = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
-    classes = settle(classes.groupBy("id").agg(F.first("signature").alias("signature")))
-
-    def order(tree: int) -> Column:
-        at = tree * PREFIX * 4
-        return F.concat(F.expr(f"substring(signature, {at + 1}, {HASHES * 4 - at})"), F.expr(f"substring(signature, 1, {at})"))
-
-    trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.substring(order(t), 1, PREFIX * 4).alias("region"), F.substring(order(t), PREFIX * 4 + 1, 32).alias("rest")) for t in range(TREES)]))
-    forest = classes.select("id", trees.alias("t")).select("id", "t.*")
-    shared = forest.groupBy("tree", "region").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    forest = settle(forest.join(shared, ["tree", "region"]))
-    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    tried = links
-    groups = None
-    for step in count():
-        rows = forest if groups is None else forest.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        rows = rows.withColumn("group", F.col("id") if groups is None else F.coalesce("component", "id"))
-        line = Window.partitionBy("tree", "region").orderBy(F.substring("rest", step % 8 * 4 + 1, 32), "rest", "id")
-        ahead = F.array(*[F.struct(F.lead("id", k).over(line).alias("id"), F.lead("group", k).over(line).alias("group")) for k in range(1, NEAREST + 1)])
-        pairs = rows.select("id", "group", ahead.alias("next")).select("id", "group", F.explode("next").alias("o")).filter("o.id IS NOT NULL AND o.group != group")
-        pairs = pairs.select(F.least("id", "o.id").alias("a"), F.greatest("id", "o.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-        sig = classes.select(F.col("id").alias("a"), F.col("signature").alias("sa")), classes.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
-        pairs = settle(pairs.join(sig[0], "a").join(sig[1], "b").filter(alike("sa", "sb")).select("a", "b"))
-        texts = docs.dropDuplicates(["doc_id"])
-        left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), "a")
-        found = settle(left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b").filter(confirmed(percent)("ta", "tb")).select("a", "b"))
+    first = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
+    classes = settle(first.groupBy("id").agg(F.first("signature").alias("signature")))
+    texts = docs.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").groupBy("doc_id").agg(F.first("text").alias("text"))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        left = pairs.select("a", "b").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), "a")
+        both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b")
+        return settle(both.filter(confirmed(percent)("ta", "tb")).select("a", "b"))
+
+    def between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        """The pairs whose sides are in different groups."""
+        for side in ("a", "b"):
+            pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
+        return pairs.filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "agree")
+
+    groups = tried = None
+    for turn in count():
+        pairs = candidates(classes, turn)
+        if groups is None:
+            pairs = settle(pairs)
+            each = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b", "agree")
+            tried = settle(each.groupBy("node").agg(F.max_by(F.struct("a", "b"), F.struct("agree", -F.col("a"), -F.col("b"))).alias("p")).select("p.*").distinct())
+            groups = settle(connected_components(confirm(tried)))
+        pairs = settle(between(pairs, groups).join(tried, ["a", "b"], "left_anti").select("a", "b"))
+        found = confirm(pairs)
+        if found.isEmpty() and turn:
+            break
         tried = tried.unionByName(pairs)
-        if found.isEmpty():
-            if step:
-                break
-            continue
-        links = links.unionByName(found)
-        groups = settle(connected_components(links))
-    first = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"))
-    if groups is not None:
-        first = first.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", F.coalesce("component", "id").alias("group"))
-    else:
-        first = first.withColumnRenamed("id", "group")
-    return described.join(first, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
+        groups = settle(connected_components(found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
+    by_set = first.select("set_key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", F.coalesce("component", "id").alias("group"))
+    return described.join(by_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
