@@ -22,7 +22,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructType
 
@@ -110,24 +110,31 @@ def pairs_in(rows: pa.Table, old: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
 
 
-def candidates(classes: DataFrame, turn: int) -> DataFrame:
+def shared_regions(classes: DataFrame) -> DataFrame:
+    """(region, tree, id) for classes whose signature starts, in that tree's order, like that of another class."""
+    start = lambda tree: F.substring("signature", 2 * PREFIX * tree + 1, 2 * PREFIX)
+    trees = F.explode(F.array(*[F.struct(F.xxhash64(F.lit(t), start(t)).alias("region"), F.lit(t).alias("tree")) for t in range(TREES)]))
+    rows = classes.select("id", trees.alias("t")).select("t.region", "t.tree", "id")
+    return several(rows, "id")
+
+
+def several(regions: DataFrame, what: str) -> DataFrame:
+    """The rows of regions that hold more than one value of a column."""
+    kept = regions.groupBy("region").agg(F.min(what).alias("low"), F.max(what).alias("high")).filter("low != high").select("region")
+    return regions.join(kept, "region", "left_semi")
+
+
+def candidates(regions: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) of classes that are neighbours in some order, with the number of equal hashes.
 
-    Each turn keeps the regions of the forest and sorts their rows by other hashes.
+    Each turn sorts the rows of a region by other hashes.
     """
-    def order(tree: int) -> Column:
-        start, rest = tree * PREFIX, [i % HASHES for i in range((tree + 1) * PREFIX, (tree + TREES) * PREFIX)]
-        cut = turn * 7 % len(rest)
-        parts = [(start, PREFIX)]
-        for i in rest[cut:] + rest[:cut]:
-            if parts[-1][0] + parts[-1][1] == i and len(parts) > 1:
-                parts[-1] = (parts[-1][0], parts[-1][1] + 1)
-            else:
-                parts.append((i, 1))
-        return F.concat(*[F.substring("signature", 2 * at + 1, 2 * n) for at, n in parts])
-
-    trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), order(t).alias("signature")) for t in range(TREES)]))
-    forest = classes.select("id", trees.alias("t")).select("t.tree", "id", "t.signature")
+    def turned(signature: str, by: str, size: int) -> str:
+        return f"substring(concat({signature}, {signature}), 2 * {by} + 1, {2 * size})"
+
+    forest = regions.select("tree", "id").join(classes, "id").selectExpr("tree", "id", f"{turned('signature', f'tree * {PREFIX}', HASHES)} AS signature")
+    rest = f"substring(signature, {2 * PREFIX + 1})"
+    forest = forest.selectExpr("tree", "id", f"concat(substring(signature, 1, {2 * PREFIX}), {turned(rest, turn * 7 % (HASHES - PREFIX), HASHES - PREFIX)}) AS signature")
     line = ["tree", "signature", "id"]
     ranges = forest.repartitionByRange(*line).sortWithinPartitions(*line)
     ends = ranges.mapInArrow(both_ends, forest.schema).repartition(1).sortWithinPartitions(*line)
@@ -170,14 +177,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
             pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
         return pairs.filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "agree")
 
+    regions = settle(shared_regions(classes))
     groups = tried = None
     for turn in count():
-        pairs = candidates(classes, turn)
         if groups is None:
-            pairs = settle(pairs)
+            pairs = settle(candidates(regions, classes, turn))
             each = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b", "agree")
             tried = settle(each.groupBy("node").agg(F.max_by(F.struct("a", "b"), F.struct("agree", -F.col("a"), -F.col("b"))).alias("p")).select("p.*").distinct())
             groups = settle(connected_components(confirm(tried)))
+        else:
+            grouped = regions.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
+            regions = settle(several(grouped, "group").select("region", "tree", "id"))
+            pairs = candidates(regions, classes, turn)
         pairs = settle(between(pairs, groups).join(tried, ["a", "b"], "left_anti").select("a", "b"))
         found = confirm(pairs)
         if found.isEmpty() and turn:
