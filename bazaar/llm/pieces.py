@@ -45,8 +45,8 @@ class PieceCoder:
         for b, i in enumerate(self.bytes):
             self.written[i] = bytes([b])
         self.seed, self.limit = seed, int(dropout * (1 << 32))
-        self.unit = lru_cache(maxsize=100_000)(self._unit)
-        self.part = lru_cache(maxsize=200_000)(self._part)
+        self.unit = lru_cache(maxsize=300_000)(self._unit)
+        self.part = lru_cache(maxsize=300_000)(self._part)
 
     def _unit(self, unit: str, variant: int) -> bytes:
         """The ids of one word. No merge crosses two characters that are side by side in no piece, so it is cut there."""
@@ -54,18 +54,47 @@ class PieceCoder:
         return b"".join([(self.part if b - a <= 64 else self._part)(unit[a:b], variant) for a, b in zip(cuts, cuts[1:])])
 
     def _part(self, part: str, variant: int) -> bytes:
-        """Merge characters; the agenda holds candidate merges, best and leftmost first."""
+        key = zlib.crc32(f"{self.seed}:{variant}:{part}".encode())
+        out = array("i")
+        for piece in (self._merged if len(part) <= 64 else self._merged_long)(part, key):
+            if piece in self.ids:
+                out.append(self.ids[piece])
+            else:
+                out.extend([self.bytes[b] for b in piece.encode()])
+        return out.tobytes()
+
+    def _skips(self, key: int, at: int, merged: str) -> bool:
+        return ((key ^ at << 20 ^ self.ids[merged]) * 0x9E3779B97F4A7C15 >> 24) & 0xFFFFFFFF < self.limit
+
+    def _merged(self, part: str, key: int) -> list[str]:
+        """Merge characters, best and leftmost pair first. For few characters a plain list is the fastest agenda."""
+        rank, none = self.rank.get, float("inf")
+        text, places = list(part), list(range(len(part)))
+        agenda = [rank(merged, none) for merged in map(add, part, part[1:])]
+        while agenda and (best := min(agenda)) != none:
+            i = agenda.index(best)
+            merged = text[i] + text[i + 1]
+            if self._skips(key, places[i], merged):
+                agenda[i] = none
+                continue
+            text[i] = merged
+            del text[i + 1], places[i + 1], agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(merged + text[i + 1], none)
+            if i:
+                agenda[i - 1] = rank(text[i - 1] + merged, none)
+        return text
+
+    def _merged_long(self, part: str, key: int) -> list[str]:
+        """The same with a heap, whose work hardly grows with the length."""
         n, text, rank = len(part), list(part), self.rank
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
-        key = zlib.crc32(f"{self.seed}:{variant}:{part}".encode())
         agenda = [(rank[merged], a, merged) for a, merged in enumerate(map(add, part, part[1:])) if merged in rank]
         heapq.heapify(agenda)
         while agenda:
             _, a, merged = heapq.heappop(agenda)
             b = after[a]
-            if not text[a] or b == n or text[a] + text[b] != merged:
-                continue
-            if ((key ^ a << 20 ^ self.ids[merged]) * 0x9E3779B97F4A7C15 >> 24) & 0xFFFFFFFF < self.limit:
+            if not text[a] or b == n or text[a] + text[b] != merged or self._skips(key, a, merged):
                 continue
             text[a], text[b], after[a] = merged, "", after[b]
             c = after[a]
@@ -76,13 +105,7 @@ class PieceCoder:
             c = before[a]
             if c >= 0 and (longer := text[c] + merged) in rank:
                 heapq.heappush(agenda, (rank[longer], c, longer))
-        out = array("i")
-        for piece in filter(None, text):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out.extend([self.bytes[b] for b in piece.encode()])
-        return out.tobytes()
+        return [piece for piece in text if piece]
 
     def encode(self, text: str, variant: int = 0) -> np.ndarray:
         out: list[bytes] = []
