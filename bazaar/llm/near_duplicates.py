@@ -75,7 +75,7 @@ def describe(texts: pd.Series) -> pd.DataFrame:
 
 
 def neighbours(batches):
-    """Candidate pairs among the sorted rows (tree, id, signature) of one range, each with the next few."""
+    """Candidate pairs from different groups among the sorted rows of one range, each with the next few."""
     held, old = None, 0
     for batch in batches:
         held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
@@ -97,44 +97,46 @@ def both_ends(batches):
 def pairs_in(rows: pa.Table, old: int) -> pa.RecordBatch:
     """Pairs of near rows of which the later one is not among the first `old` ones."""
     n = rows.num_rows
-    tree, ids = (rows.column(c).to_numpy() for c in ("tree", "id"))
+    tree, ids, group = (rows.column(c).to_numpy() for c in ("tree", "id", "group"))
     hashes = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=">u2").reshape(n, HASHES)
     found = []
     for k in range(1, min(NEAREST, n - 1) + 1):
         at = np.arange(max(0, old - k), n - k)
         at = at[(tree[at] == tree[at + k]) & (hashes[at, :PREFIX] == hashes[at + k, :PREFIX]).all(axis=1)]
         agree = (hashes[at] == hashes[at + k]).sum(axis=1)
-        ok = (agree >= AGREEMENT * HASHES) & (ids[at] != ids[at + k])
+        ok = (agree >= AGREEMENT * HASHES) & (group[at] != group[at + k])
         found.append((ids[at[ok]], ids[at[ok] + k], agree[ok]))
     a, b, agree = (np.concatenate([np.zeros(0, dtype=np.int64), *(f[i] for f in found)]) for i in range(3))
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
 
 
 def shared_regions(classes: DataFrame) -> DataFrame:
-    """(region, tree, id) for classes whose signature starts, in that tree's order, like that of another class."""
+    """(region, tree, id, group) for classes whose signature starts, in that tree's order, like that of another class.
+
+    At first each class is its own group.
+    """
     start = lambda tree: F.substring("signature", 2 * PREFIX * tree + 1, 2 * PREFIX)
     trees = F.explode(F.array(*[F.struct(F.xxhash64(F.lit(t), start(t)).alias("region"), F.lit(t).alias("tree")) for t in range(TREES)]))
-    rows = classes.select("id", trees.alias("t")).select("t.region", "t.tree", "id")
-    return several(rows, "id")
+    return open_regions(classes.select("id", trees.alias("t")).select("t.region", "t.tree", "id", F.col("id").alias("group")))
 
 
-def several(regions: DataFrame, what: str) -> DataFrame:
-    """The rows of regions that hold more than one value of a column."""
-    kept = regions.groupBy("region").agg(F.min(what).alias("low"), F.max(what).alias("high")).filter("low != high").select("region")
+def open_regions(regions: DataFrame) -> DataFrame:
+    """The rows of regions that hold more than one group."""
+    kept = regions.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high").select("region")
     return regions.join(kept, "region", "left_semi")
 
 
 def candidates(regions: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of classes that are neighbours in some order, with the number of equal hashes.
+    """Pairs (a, b) of classes from different groups that are neighbours in some order, with the number of equal hashes.
 
     Each turn sorts the rows of a region by other hashes.
     """
     def turned(signature: str, by: str, size: int) -> str:
         return f"substring(concat({signature}, {signature}), 2 * {by} + 1, {2 * size})"
 
-    forest = regions.select("tree", "id").join(classes, "id").selectExpr("tree", "id", f"{turned('signature', f'tree * {PREFIX}', HASHES)} AS signature")
+    forest = regions.select("tree", "id", "group").join(classes, "id").selectExpr("tree", "id", "group", f"{turned('signature', f'tree * {PREFIX}', HASHES)} AS signature")
     rest = f"substring(signature, {2 * PREFIX + 1})"
-    forest = forest.selectExpr("tree", "id", f"concat(substring(signature, 1, {2 * PREFIX}), {turned(rest, turn * 7 % (HASHES - PREFIX), HASHES - PREFIX)}) AS signature")
+    forest = forest.selectExpr("tree", "id", "group", f"concat(substring(signature, 1, {2 * PREFIX}), {turned(rest, turn * 7 % (HASHES - PREFIX), HASHES - PREFIX)}) AS signature")
     line = ["tree", "signature", "id"]
     ranges = forest.repartitionByRange(*line).sortWithinPartitions(*line)
     ends = ranges.mapInArrow(both_ends, forest.schema).repartition(1).sortWithinPartitions(*line)
@@ -171,30 +173,25 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b")
         return settle(both.filter(confirmed(percent)("ta", "tb")).select("a", "b"))
 
-    def between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-        """The pairs whose sides are in different groups."""
-        for side in ("a", "b"):
-            pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
-        return pairs.filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "agree")
-
     regions = settle(shared_regions(classes))
     groups = tried = None
-    for turn in count():
-        if groups is None:
-            pairs = settle(candidates(regions, classes, turn))
+    for step in count():
+        pairs = candidates(regions, classes, max(0, step - 1))
+        if not step:
             each = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b", "agree")
-            tried = settle(each.groupBy("node").agg(F.max_by(F.struct("a", "b"), F.struct("agree", -F.col("a"), -F.col("b"))).alias("p")).select("p.*").distinct())
-            groups = settle(connected_components(confirm(tried)))
+            best = F.max_by(F.struct("a", "b"), F.struct("agree", -F.col("a"), -F.col("b")))
+            tried = settle(each.groupBy("node").agg(best.alias("p")).select("p.*").distinct())
+            edges = confirm(tried)
         else:
-            grouped = regions.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
-            regions = settle(several(grouped, "group").select("region", "tree", "id"))
-            pairs = candidates(regions, classes, turn)
-        pairs = settle(between(pairs, groups).join(tried, ["a", "b"], "left_anti").select("a", "b"))
-        found = confirm(pairs)
-        if found.isEmpty() and turn:
-            break
-        tried = tried.unionByName(pairs)
-        groups = settle(connected_components(found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
+            pairs = settle(pairs.join(tried, ["a", "b"], "left_anti").select("a", "b"))
+            found = confirm(pairs)
+            if found.isEmpty() and step > 1:
+                break
+            tried = tried.unionByName(pairs)
+            edges = found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = settle(connected_components(edges))
+        grouped = regions.drop("group").join(groups.withColumnRenamed("node", "id"), "id", "left")
+        regions = settle(open_regions(grouped.select("region", "tree", "id", F.coalesce("component", "id").alias("group"))))
     by_set = first.select("set_key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", F.coalesce("component", "id").alias("group"))
     return described.join(by_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
 
