@@ -8,9 +8,12 @@ dense region is thereby split by ever longer prefixes, a sparse one only by the
 Candidates are confirmed on the full shingle sets, each class's most similar neighbour first. What that
 leaves in one group needs no more links, so of the other candidates only those between groups are
 compared. Further passes sort dense regions by other hashes, which brings new neighbours together, until
-a pass finds no further link. Orders are cut into ranges, not by region, so a large group of copies
+a pass finds few further links. Orders are cut into ranges, not by region, so a large group of copies
 spreads over many tasks.
 
+Dense regions that then still hold several groups are finished exactly: sets that reach the threshold
+must share one of their rarest shingles, so all pairs that do are compared.
+
 Text is lower-cased for A-Z only. A document without words has no shingles and links with nothing.
 """
 
@@ -22,7 +25,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructType
 
@@ -33,8 +36,12 @@ from bazaar.llm.keys import hashes_of, mix
 TREES, PREFIX = 16, 4
 HASHES = TREES * PREFIX
 NEAREST = 8
-#: Share of equal hashes from which on two sets may well reach the threshold.
-AGREEMENT = 0.66
+
+
+def least_agreement(percent: int) -> int:
+    """Equal hashes that two sets at the threshold have, but for five standard deviations."""
+    p = percent / 100
+    return int(HASHES * p - 5 * (HASHES * p * (1 - p)) ** 0.5)
 
 
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
@@ -74,14 +81,16 @@ def describe(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "set_key", "signature"])
 
 
-def neighbours(batches):
+def neighbours(least: int):
     """Candidate pairs from different groups among the sorted rows of one range, each with the next few."""
-    held, old = None, 0
-    for batch in batches:
-        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-        yield pairs_in(held, old)
-        held = held.slice(max(0, held.num_rows - NEAREST))
-        old = held.num_rows
+    def near(batches):
+        held, old = None, 0
+        for batch in batches:
+            held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+            yield pairs_in(held, old, least)
+            held = held.slice(max(0, held.num_rows - NEAREST))
+            old = held.num_rows
+    return near
 
 
 def both_ends(batches):
@@ -94,7 +103,7 @@ def both_ends(batches):
     yield from held.to_batches() if held else []
 
 
-def pairs_in(rows: pa.Table, old: int) -> pa.RecordBatch:
+def pairs_in(rows: pa.Table, old: int, least: int) -> pa.RecordBatch:
     """Pairs of near rows of which the later one is not among the first `old` ones."""
     n = rows.num_rows
     tree, ids, group = (rows.column(c).to_numpy() for c in ("tree", "id", "group"))
@@ -104,7 +113,7 @@ def pairs_in(rows: pa.Table, old: int) -> pa.RecordBatch:
         at = np.arange(max(0, old - k), n - k)
         at = at[(tree[at] == tree[at + k]) & (hashes[at, :PREFIX] == hashes[at + k, :PREFIX]).all(axis=1)]
         agree = (hashes[at] == hashes[at + k]).sum(axis=1)
-        ok = (agree >= AGREEMENT * HASHES) & (group[at] != group[at + k])
+        ok = (agree >= least) & (group[at] != group[at + k])
         found.append((ids[at[ok]], ids[at[ok] + k], agree[ok]))
     a, b, agree = (np.concatenate([np.zeros(0, dtype=np.int64), *(f[i] for f in found)]) for i in range(3))
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
@@ -126,7 +135,7 @@ def open_regions(regions: DataFrame) -> DataFrame:
     return regions.join(kept, "region", "left_semi")
 
 
-def candidates(regions: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+def candidates(regions: DataFrame, classes: DataFrame, turn: int, least: int) -> DataFrame:
     """Pairs (a, b) of classes from different groups that are neighbours in some order, with the number of equal hashes.
 
     Each turn sorts the rows of a region by other hashes.
@@ -140,10 +149,42 @@ def candidates(regions: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     line = ["tree", "signature", "id"]
     ranges = forest.repartitionByRange(*line).sortWithinPartitions(*line)
     ends = ranges.mapInArrow(both_ends, forest.schema).repartition(1).sortWithinPartitions(*line)
-    pairs = [rows.mapInArrow(neighbours, "a long, b long, agree int") for rows in (ranges, ends)]
+    pairs = [rows.mapInArrow(neighbours(least), "a long, b long, agree int") for rows in (ranges, ends)]
     return pairs[0].unionByName(pairs[1]).groupBy("a", "b").agg(F.max("agree").alias("agree"))
 
 
+def each_shingle(batches):
+    """One row per shingle of each text, with the number of them."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            rows = batch.slice(at, 200)
+            keys = [shingles(text) for text in rows.column("text").to_pylist()]
+            sizes = np.array([len(k) for k in keys])
+            ids, group = (np.repeat(rows.column(c).to_numpy(), sizes) for c in ("id", "group"))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(group), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(keys).view(np.int64))], names=["id", "group", "n", "shingle"])
+
+
+def sharing_rare_shingles(texts: DataFrame, percent: int, block: int = 1000) -> DataFrame:
+    """All pairs (a, b) from different groups that can reach the threshold, for rows (id, group, text).
+
+    The shingles of each set are put in one common order, from the rarest on. The first one that two sets
+    share bounds what they can have in common, so it lies near the start of both, or they are no pair.
+    """
+    each = settle(texts.select("id", "group", "text").mapInArrow(each_shingle, "id long, group long, n long, shingle long"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
+    held = each.join(shared.select("shingle", "holders"), "shingle")
+    by_set = Window.partitionBy("id")
+    # Shingles of one group alone come first.
+    place = F.col("n") - F.count("*").over(by_set) + F.row_number().over(by_set.orderBy("holders", "shingle")) - 1
+    starts = settle(held.withColumn("most", F.col("n") - place).filter(F.col("most") * 100 >= F.col("n") * percent).select("shingle", "holders", "id", "group", "n", "most"))
+    # A shingle with many holders is spread over several tasks.
+    blocks = F.ceil(F.col("holders") / block).cast("int")
+    left = starts.select("shingle", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", "most")])
+    right = starts.select("shingle", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), *[F.col(c).alias(f"{c}_b") for c in ("id", "group", "n", "most")])
+    possible = f"id_a < id_b AND group_a != group_b AND least(most_a, most_b) * {100 + percent} >= (n_a + n_b) * {percent}"
+    return left.join(right, ["shingle", "block"]).filter(possible).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def confirmed(percent: int):
     def both(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
@@ -173,25 +214,33 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b")
         return settle(both.filter(confirmed(percent)("ta", "tb")).select("a", "b"))
 
+    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+        return settle(connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
+
     regions = settle(shared_regions(classes))
     groups = tried = None
     for step in count():
-        pairs = candidates(regions, classes, max(0, step - 1))
+        pairs = candidates(regions, classes, max(0, step - 1), least_agreement(percent))
         if not step:
             each = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b", "agree")
             best = F.max_by(F.struct("a", "b"), F.struct("agree", -F.col("a"), -F.col("b")))
             tried = settle(each.groupBy("node").agg(best.alias("p")).select("p.*").distinct())
-            edges = confirm(tried)
+            groups = settle(connected_components(confirm(tried)))
         else:
             pairs = settle(pairs.join(tried, ["a", "b"], "left_anti").select("a", "b"))
             found = confirm(pairs)
-            if found.isEmpty() and step > 1:
-                break
             tried = tried.unionByName(pairs)
-            edges = found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = settle(connected_components(edges))
+            groups = joined(groups, found)
         grouped = regions.drop("group").join(groups.withColumnRenamed("node", "id"), "id", "left")
         regions = settle(open_regions(grouped.select("region", "tree", "id", F.coalesce("component", "id").alias("group"))))
+        if step and 100 * found.count() <= regions.select("id").distinct().count():
+            break
+    # In smaller regions every pair was a candidate.
+    dense = regions.groupBy("region").count().filter(F.col("count") > NEAREST + 1)
+    rest = settle(regions.join(dense, "region", "left_semi").select("id", "group").distinct())
+    if not rest.isEmpty():
+        pairs = sharing_rare_shingles(rest.join(texts.withColumnRenamed("doc_id", "id"), "id"), percent)
+        groups = joined(groups, confirm(settle(pairs.join(tried, ["a", "b"], "left_anti"))))
     by_set = first.select("set_key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", F.coalesce("component", "id").alias("group"))
     return described.join(by_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
 

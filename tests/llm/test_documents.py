@@ -63,6 +63,20 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(rows).collect()} == root
 
 
+def test_links_inside_a_dense_region_are_found(spark):
+    # Made up for the test: texts from one template, too different to be links, and among them pairs that are.
+    rng = random.Random(4)
+    template = [f"common{i}" for i in range(60)]
+    own = lambda i, n: [f"t{i}w{k}" for k in range(n)]
+    texts = {i: template + own(i, 10) for i in range(600)}
+    for i in range(0, 80, 2):
+        texts[i + 1] = template + own(i, 5) + own(i + 1, 5)
+    rows = [(i, " ".join(w)) for i, w in texts.items()]
+    rng.shuffle(rows)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 if i < 80 else i for i in texts}
+
+
 def test_measures_match_a_plain_count(spark, docs):
     text = "a b c d e f g h i a b c d e f g h\nx | $5\nx | $5\n\n"
     rows = docs.select("doc_id", "text").union(spark.createDataFrame([(20, text)], "doc_id long, text string"))
