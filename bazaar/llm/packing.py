@@ -3,7 +3,7 @@
 Documents longer than a sequence are cut into full pieces, with any shorter piece first. The plan is
 made from the histogram of piece lengths alone, which has at most one entry per length, by linear
 grouping: large lengths are put in groups of equal cardinality and rounded up to the group's largest,
-configurations of few rounded sizes are chosen to fill a sequence best, the real lengths take the
+configurations of rounded sizes are chosen to fill a sequence best, the real lengths take the
 places of the rounded ones, and small pieces then go where they fit best. Pieces of one length are
 interchangeable, so a piece finds its place by its rank within its length, in parallel.
 
@@ -64,6 +64,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024) ->
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
+def best_fill(size: np.ndarray, count: np.ndarray, free: int) -> list[int]:
+    """The groups, each as often as used, whose sizes fill this room best. Sizes fall, and large ones are preferred."""
+    reached, steps = 1, []  # bit n: some pieces fill n exactly
+    for g in np.flatnonzero((count > 0) & (size <= free)).tolist():
+        n, before = int(size[g]), reached
+        steps.append((g, n, before))
+        for k in range(1, min(int(count[g]), free // n) + 1):
+            reached |= before << k * n
+        reached &= (2 << free) - 1
+        if reached >> free:
+            break
+    at, picked = reached.bit_length() - 1, []
+    for g, n, before in reversed(steps):
+        while not before >> at & 1:
+            picked.append(g)
+            at -= n
+    return picked
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int = 1024, groups: int = 256) -> list[tuple[int, int, int, int, int]]:
     """Runs (length, first rank, count, first sequence, offset): so many pieces of a length, each at that
     offset of its own sequence. Work and result depend on the number of lengths, not of pieces."""
@@ -97,19 +116,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int = 1024, groups: int
         first = int(np.argmax(count > 0))
         count[first] -= 1
         free = capacity - size[first]
-        alive = np.flatnonzero(count)
-        fit = alive[size[alive] <= free]
-        picked = [first]
-        if len(fit):
-            # The best second piece for each choice of a first one; sizes fall along `alive`.
-            rest = free - size[fit]
-            second = np.searchsorted(-size[alive], -rest, side="left")
-            ok = second < len(alive)
-            partner = alive[np.minimum(second, len(alive) - 1)]
-            ok &= (partner != fit) | (count[fit] > 1)
-            total = size[fit] + np.where(ok, size[partner], 0)
-            best = int(np.argmax(total))
-            picked += [int(fit[best])] + [int(partner[best])] * bool(ok[best])
+        picked = [first, *best_fill(size, count, int(free))]
         count[first] += 1
         uses = {g: picked.count(g) for g in picked}
         times = min(int(count[g]) // k for g, k in uses.items())

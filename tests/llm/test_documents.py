@@ -118,6 +118,13 @@ def test_packing_is_gapless_and_tight(docs):
     assert packing.pack_documents(docs).count() == docs.count()
 
 
+def test_medium_pieces_fill_sequences():
+    assert sum(c for _, _, c, _, at in packing.plan_sequences({200: 1000}) if at == 0) == 200
+    lengths = {n: 20 + n % 7 for n in range(129, 301)}
+    used = sum(c for _, _, c, _, at in packing.plan_sequences(lengths) if at == 0)
+    assert used <= 1.02 * sum(n * c for n, c in lengths.items()) / 1024 + 1
+
+
 def test_ids_equal_those_of_the_tokenizer():
     from tokenizers import Tokenizer
 
