@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructType
 
 from bazaar.llm.components import connected_components
-from bazaar.llm.documents import read_documents, settle
+from bazaar.llm.documents import read_documents, settle, whole_row
 from bazaar.llm.keys import hashes_of, mix
 
 TREES, PREFIX = 16, 4
@@ -245,10 +245,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     return described.join(by_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
 
 
-def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with its own columns; documents without an id all stay."""
-    copies = near_duplicate_groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+def keep_one_per_group(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One row of each near-duplicate group, with its own columns: that with the smallest doc_id.
+
+    Ids may be missing or repeat, so rows are told apart by a number of their own.
+    """
+    rows = settle(docs.select(F.monotonically_increasing_id().alias("number"), whole_row(docs).alias("row")))
+    groups = near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), percent)
+    members = rows.select("number", "row.doc_id").join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "number")).alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,12 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(rows).collect()} == root
 
 
+def test_one_row_stays_of_copies_with_one_id_or_none(spark):
+    # Made up for the test: rows whose id repeats or is missing.
+    rows = spark.createDataFrame([(2, OWN), (2, OWN), (None, OWN), (None, PASSAGE), (None, PASSAGE), (3, "alone")], "doc_id long, text string")
+    assert Counter(map(tuple, near_duplicates.keep_one_per_group(rows).collect())) == Counter([(2, OWN), (None, PASSAGE), (3, "alone")])
+
+
 def test_links_inside_a_dense_region_are_found(spark):
     # Made up for the test: texts from one template, too different to be links, and among them pairs that are.
     rng = random.Random(4)
