@@ -107,9 +107,9 @@ def best_matches(vectors: DataFrame, asks: Column, k: int = 5, per_page: int = 4
     rows = settle(rows.select("vec_id", "asks", "s.*", (F.length("s.v") / 8).cast("int").alias("dims")).filter("v IS NOT NULL AND vec_id IS NOT NULL"))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     n, longest = rows.agg(F.count("*"), F.max("norm")).first()
-    fit = [np.frombuffer(r["v"]) for r in rows.orderBy(F.xxhash64("v"), "row").select("v").limit(sample).collect()]
-    usual = int(np.bincount([len(v) for v in fit] or [0]).argmax())
-    fit = np.array([v for v in fit if len(v) == usual]).reshape(-1, usual)
+    fit = [r["v"] for r in rows.orderBy(F.xxhash64("v"), "row").select("v").limit(sample).collect()]
+    usual = int(np.bincount([len(v) // 8 for v in fit] or [0]).argmax())
+    fit = matrix([v for v in fit if len(v) == 8 * usual], usual)
     centres = k_means(lengthened(fit, longest or 0.0), min(1 + n // per_page, regions)) if len(fit) else np.zeros((1, usual + 1))
 
     @F.pandas_udf(StructType().add("region", IntegerType()).add("away", DoubleType()))
