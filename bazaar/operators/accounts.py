@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.functions.columns import email_key, jstr, parse_body
+from bazaar.operators.groups import connected_groups
 from bazaar.sources.requests import distinct_requests
 
 CODE_TTL_MICROS = 10 * 60 * 1_000_000
@@ -105,7 +107,6 @@ def visible_changes(changes: DataFrame) -> DataFrame:
 def change_feed(api_requests: DataFrame) -> DataFrame:
     """Tree changes implied by the request log: chat messages, push token registrations and
     vendor order status updates, as (path, value, changed_at)."""
-    from bazaar.functions.columns import jstr
     from bazaar.operators.social import chat_message_ingest
     from bazaar.sources.requests import requests_on
 
@@ -152,3 +153,31 @@ def user_suspensions(users: DataFrame, api_requests: DataFrame, decision_path: s
     return state.join(changes, "user_id", "left").select(
         "user_id", F.coalesce("_last", "_stored").alias("is_suspended"), F.coalesce("decisions", F.lit(0)).cast("bigint").alias("decisions"),
         "changed_at", F.coalesce("blocked", F.lit(0)).cast("bigint").alias("blocked"))
+
+
+TOKEN_PATH = "/api/notifications/token"
+
+
+def linked_accounts(users: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """Groups of accounts that share a mailbox, phone or push token, directly or through other accounts.
+
+    Phones are compared by their digits, push tokens as sent, be they stored with the user or registered at
+    any time since. Every user gets a row: group_id is the group's smallest user id, group_size its users.
+    A value that many accounts share links each of them to one account, so its links grow with the accounts
+    and not with their pairs.
+    """
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    kept = users.select("user_id", F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), email_key("email").alias("value")),
+        F.struct(F.lit("phone").alias("kind"), digits.alias("value")),
+        F.struct(F.lit("token").alias("kind"), F.col("fcm_token").alias("value")))).alias("s")).select("user_id", "s.*")
+    sent = api_requests.filter((F.col("path") == TOKEN_PATH) & F.col("user_id").isNotNull())
+    sent = sent.select("user_id", F.lit("token").alias("kind"), jstr(parse_body("body"), "fcm_token").alias("value"))
+    sent = sent.join(users.select("user_id"), "user_id", "left_semi")
+    shared = kept.unionByName(sent).filter(F.col("value") != "")
+    first = shared.groupBy("kind", "value").agg(F.min("user_id").alias("first"), F.max("user_id").alias("last"))
+    links = shared.join(first.filter("first != last"), ["kind", "value"]).select(F.col("user_id").alias("a"), F.col("first").alias("b"))
+    found = connected_groups(links)
+    grouped = users.select("user_id").join(found.select(F.col("node").alias("user_id"), "group_id"), "user_id", "left")
+    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "user_id"))
+    return grouped.join(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select("user_id", "group_id", "group_size")

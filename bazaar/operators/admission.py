@@ -401,84 +401,3 @@ def admit_redemptions(api_requests: DataFrame, users: DataFrame, earnings: DataF
 
     schema = "request_id bigint, user_id bigint, type string, points bigint, outcome string, credit decimal(18,2), received_at timestamp"
     return ordered_fold(stream, ["user_id"], ["_at", "request_id"], init, step, schema)
-
-
-# ------------------------------------------------------------------ rate limits
-
-RATE_RULES = [
-    # rule, path predicate kind, path, limit, window seconds
-    ("all", "any", None, 1000, 900),
-    ("login", "exact", "/api/auth/login", 20, 900),
-    ("disputes", "exact", "/api/disputes", 5, 3600),
-    ("reviews", "exact", "/api/reviews", 10, 3600),
-    ("redeem", "exact", "/api/rewards/redeem", 10, 3600),
-    ("chat", "prefix", "/api/chat/", 60, 60),
-]
-
-
-def rule_hits(requests: DataFrame, rules=RATE_RULES) -> DataFrame:
-    """One row per (request, rule it counts toward), with the rule's limit and window length."""
-    entries = []
-    for rule, how, path, limit, secs in rules:
-        if how == "any":
-            cond = F.lit(True)
-        elif how == "exact":
-            cond = F.col("path") == path
-        else:
-            cond = F.col("path").startswith(path)
-        entries.append(F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(limit).alias("limit"), F.lit(secs).alias("secs"))))
-    hits = requests.select(
-        "request_id", "client", "received_at", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("r")
-    )
-    return hits.select("request_id", "client", "received_at", "r.rule", "r.limit", "r.secs")
-
-
-HOT_KEY_HITS = 1_000_000
-
-
-def rate_limit_breaches(api_requests: DataFrame, rules=RATE_RULES, hot_key_hits: int = HOT_KEY_HITS) -> DataFrame:
-    """Flag hits beyond a per-client limit, in windows that open at the client's first hit.
-
-    rules: (name, "any" | "exact" | "prefix", path, limit, window seconds).
-    A (client, rule) with more than `hot_key_hits` hits is not walked in one
-    task: its windows are found in parallel by pointer doubling (see
-    `ratelimit.py`), which needs the session's checkpoint folder. All other
-    keys use the keyed fold.
-    """
-    from bazaar.operators.ratelimit import breaches_by_doubling
-    from bazaar.session import checkpoint_root
-
-    hits = rule_hits(distinct_requests(api_requests, ["request_id", "client", "received_at", "path"]), rules)
-    if checkpoint_root(api_requests.sparkSession) is not None:
-        sizes = hits.groupBy("client", "rule").agg(F.count("*").alias("_n"))
-        hot = sizes.filter(F.col("_n") > hot_key_hits).select("client", "rule")
-        if hot.limit(1).count() > 0:
-            cold = _breaches_by_fold(hits.join(hot, ["client", "rule"], "left_anti"))
-            return cold.unionByName(breaches_by_doubling(hits.join(hot, ["client", "rule"], "left_semi")))
-    return _breaches_by_fold(hits)
-
-
-def _breaches_by_fold(hits: DataFrame) -> DataFrame:
-    hits = hits.withColumn("_us", F.unix_micros("received_at"))
-
-    def init(row):
-        return {"start": None, "n": 0}
-
-    def step(st, row):
-        now = int(row["_us"])
-        span = int(row["secs"]) * 1_000_000
-        if st["start"] is None or now - st["start"] >= span:
-            st["start"], st["n"] = now, 0
-        st["n"] += 1
-        if st["n"] <= int(row["limit"]):
-            return st, None
-        return st, {
-            "request_id": row["request_id"], "rule": row["rule"], "client": row["client"], "received_at": row["received_at"],
-            "window_start_us": st["start"], "hit_no": st["n"],
-        }
-
-    schema = "request_id bigint, rule string, client string, received_at timestamp, window_start_us bigint, hit_no int"
-    flagged = ordered_fold(hits, ["client", "rule"], ["received_at", "request_id"], init, step, schema)
-    return flagged.select(
-        "request_id", "rule", "client", "received_at", F.timestamp_micros("window_start_us").alias("window_start"), "hit_no"
-    )

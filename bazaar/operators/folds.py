@@ -13,11 +13,14 @@ time in one task but cannot exhaust its memory.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A step receives (state, row) and returns (state, output dict or None).
@@ -66,3 +69,41 @@ def is_null(x) -> bool:
 
 def order_key(ts_col: str, id_col: str) -> list:
     return [F.col(ts_col), F.col(id_col)]
+
+
+def sorted_groups(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    handle: Callable[[tuple, dict[str, list]], Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """The rows that `handle(key, columns)` yields for each key, its columns being lists sorted by `order`.
+
+    For keys of bounded size, as one at a time is held in memory. Many small keys cost little: they share
+    Arrow batches on the way in and out.
+    """
+    out_schema = StructType.fromDDL(schema)
+    arrow = to_arrow_schema(out_schema)
+    names = df.columns
+    places = [names.index(k) for k in keys]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, out = None, [], []
+        for batch in batches:
+            rows = zip(*[batch.column(i).to_pylist() for i in range(len(names))])
+            for key, same in groupby(rows, lambda row: tuple(row[p] for p in places)):
+                if held and key != current:
+                    out.extend(handle(current, dict(zip(names, map(list, zip(*held))))))
+                    held = []
+                current = key
+                held.extend(same)
+            if len(out) >= 10_000:
+                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), arrow)], schema=arrow)
+                out = []
+        if held:
+            out.extend(handle(current, dict(zip(names, map(list, zip(*held))))))
+        if out:
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), arrow)], schema=arrow)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, out_schema)

@@ -1,87 +1,112 @@
-"""Rate-limit windows computed in parallel for a client that sends a large share of the log.
-
-Windows open at a client's first hit, and the next window opens at the first
-hit at least one window length L after the current one started. Which hits
-start windows is therefore a chain: start(k+1) = first hit at or after
-start(k) + L. The keyed fold walks that chain hit by hit in one task per
-(client, rule). For a hot (client, rule) the same answer comes from joins and
-two-level running counts only:
-
-1. rank every hit within its (client, rule) in (time, id) order;
-2. for every hit, the rank of the first hit at or after its time + L (its
-   next-window pointer), from running counts over hits and probe times;
-3. the chain of window starts from rank 1 by pointer doubling: after m rounds
-   the set holds the first 2^m starts, each round one join against a jump
-   table that also doubles;
-4. a hit's window start is the greatest start rank at or below its rank (a
-   two-level running maximum), and its number in the window the difference.
-
-Each round is written to the shared checkpoint folder, so the plan does not
-grow with the number of rounds (the logarithm of the longest chain).
+"""Rate limits per client: which logged requests exceed them.
+
+A window opens at a client's first hit, and the next one at the first hit at least one window length later.
+Where a window opens thus depends on all windows before it. To share that walk among many tasks, a client's
+time is cut into blocks of several window lengths. Each block is summed up as a map: for every time at which
+the window open on entry may end, the window that is open when the block ends. These maps are small, as only
+hits in a block's first window length can matter, and one pass over them tells each block the window it
+begins with. Then all blocks are counted at once. A busy client takes the same way as any other.
 """
 
 from __future__ import annotations
 
-import math
+from bisect import bisect_left
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.windows import running_max, running_sum
-
+from bazaar.operators.folds import sorted_groups
+from bazaar.sources.requests import distinct_requests
+
+RATE_RULES = [
+    # rule, path predicate kind, path, limit, window seconds
+    ("all", "any", None, 1000, 900),
+    ("login", "exact", "/api/auth/login", 20, 900),
+    ("disputes", "exact", "/api/disputes", 5, 3600),
+    ("reviews", "exact", "/api/reviews", 10, 3600),
+    ("redeem", "exact", "/api/rewards/redeem", 10, 3600),
+    ("chat", "prefix", "/api/chat/", 60, 60),
+]
 KEYS = ["client", "rule"]
-HOUR_US = 3_600_000_000
-RANK_BUCKET = 4096
+WINDOWS_PER_BLOCK = 64
+
+
+def rule_hits(requests: DataFrame, rules=RATE_RULES) -> DataFrame:
+    """One row per (request, rule it counts toward), with the rule's limit and window length."""
+    entries = []
+    for rule, how, path, limit, secs in rules:
+        if how == "any":
+            cond = F.lit(True)
+        elif how == "exact":
+            cond = F.col("path") == path
+        else:
+            cond = F.col("path").startswith(path)
+        entries.append(F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(limit).alias("limit"), F.lit(secs).alias("secs"))))
+    hits = requests.select(
+        "request_id", "client", "received_at", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("r")
+    )
+    return hits.select("request_id", "client", "received_at", "r.rule", "r.limit", "r.secs")
 
 
-def _time_bucket(col: str):
-    return F.floor(F.col(col) / F.lit(HOUR_US))
+def counted(times: list[int], span: int, start: int | None, hits: int) -> Iterator[tuple[int, int]]:
+    """(window start, number in the window) for hits in order, going on from the window that is open."""
+    for t in times:
+        if start is None or t - start >= span:
+            start, hits = t, 0
+        hits += 1
+        yield start, hits
 
 
-def breaches_by_doubling(hits: DataFrame) -> DataFrame:
-    """Flagged hits for (request_id, client, received_at, rule, limit, secs) rows, without a sequential walk.
+def windows_after(times: np.ndarray, span: int, begin: int) -> tuple[list[int], list[int], list[int]]:
+    """(hit, last window's start, its hits) for each hit that may be the block's first to open a window."""
+    following = np.searchsorted(times, times + span).tolist()
+    last = [0] * len(times)
+    for i in range(len(times) - 1, -1, -1):
+        last[i] = i if following[i] == len(times) else last[following[i]]
+    first = np.unique(times, return_index=True)[1]
+    first = first[:np.searchsorted(times[first], begin + span) + 1].tolist()
+    # Of several hits that lead to the same last window, the latest stands for all.
+    first = [i for i, later in zip(first, [*first[1:], None]) if later is None or last[i] != last[later]]
+    return [int(times[i]) for i in first], [int(times[last[i]]) for i in first], [len(times) - last[i] for i in first]
 
-    Needs a checkpoint folder on the session (each doubling round is checkpointed).
-    """
-    hits = hits.withColumn("_t", F.unix_micros("received_at")).withColumn("_one", F.lit(1))
-    ranked = running_sum(hits, KEYS, ["_t", "request_id"], "_one", _time_bucket("_t"), "_rank").drop("_one")
-    ranked = ranked.checkpoint()
-
-    # Next-window pointer: the number of hits strictly before time + L, plus one.
-    probes = ranked.select(
-        *KEYS, (F.col("_t") + F.col("secs").cast("bigint") * 1_000_000).alias("_t"), F.lit(0).alias("_kind"),
-        "request_id", F.lit(0).alias("_v"), F.col("_rank").alias("_from"),
-    )
-    points = ranked.select(*KEYS, "_t", F.lit(1).alias("_kind"), "request_id", F.lit(1).alias("_v"),
-                           F.lit(None).cast("bigint").alias("_from"))
-    counted = running_sum(probes.unionByName(points), KEYS, ["_t", "_kind", "request_id"], "_v", _time_bucket("_t"), "_before")
-    n = ranked.groupBy(*KEYS).agg(F.max("_rank").alias("_n"))
-    level = (
-        counted.filter(F.col("_kind") == 0)
-        .select(*KEYS, F.col("_from").alias("_i"), (F.col("_before") + 1).alias("_j"))
-        .join(n, KEYS)
-        .filter(F.col("_j") <= F.col("_n"))
-        .select(*KEYS, "_i", "_j")
-        .checkpoint()
-    )
 
-    longest = n.agg(F.max("_n")).first()[0] or 0
-    rounds = max(1, math.ceil(math.log2(longest + 1)))
-    starts = n.select(*KEYS, F.lit(1).cast("bigint").alias("_s"))
-    for r in range(rounds):
-        step = starts.join(level.withColumnRenamed("_i", "_s"), KEYS + ["_s"]).select(*KEYS, F.col("_j").alias("_s"))
-        starts = starts.unionByName(step).distinct().checkpoint()
-        if r + 1 < rounds:
-            first = level.withColumnRenamed("_j", "_m")
-            second = level.withColumnRenamed("_i", "_m")
-            level = first.join(second, KEYS + ["_m"]).select(*KEYS, "_i", "_j").checkpoint()
-
-    marked = ranked.join(starts.withColumnRenamed("_s", "_rank").withColumn("_start_rank", F.col("_rank")), KEYS + ["_rank"], "left")
-    with_start = running_max(marked, KEYS, ["_rank"], "_start_rank", F.floor(F.col("_rank") / RANK_BUCKET), "_window_rank")
-    start_time = ranked.select(*KEYS, F.col("_rank").alias("_window_rank"), F.col("received_at").alias("window_start"))
-    flagged = with_start.withColumn("hit_no", (F.col("_rank") - F.col("_window_rank") + 1).cast("int")).filter(
-        F.col("hit_no") > F.col("limit")
-    )
-    return flagged.join(start_time, KEYS + ["_window_rank"]).select(
-        "request_id", "rule", "client", "received_at", "window_start", "hit_no"
-    )
+def rate_limit_breaches(api_requests: DataFrame, rules=RATE_RULES, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
+    """Hits beyond a per-client limit, with their window's start and their number in it.
+
+    rules: (name, "any" | "exact" | "prefix", path, limit, window seconds).
+    """
+    hits = rule_hits(distinct_requests(api_requests, ["request_id", "client", "received_at", "path"]), rules)
+    # Who never sent more than the limit can't exceed it.
+    busy = hits.groupBy(*KEYS, "limit").agg(F.count("*").alias("n")).filter(F.col("n") > F.col("limit")).select(*KEYS)
+    span = F.col("secs").cast("long") * 1_000_000
+    hits = hits.join(busy, KEYS, "left_semi").select("request_id", *KEYS, F.unix_micros("received_at").alias("at"), "limit", span.alias("span"))
+    hits = hits.withColumn("begin", F.col("at") - F.pmod("at", F.col("span") * windows_per_block))
+    block = [*KEYS, "begin"]
+
+    def sum_up(key, rows):
+        yield (*key, rows["span"][0], len(rows["at"]), *windows_after(np.array(rows["at"]), rows["span"][0], key[2]))
+
+    maps = sorted_groups(hits.select(*block, "at", "span"), block, ["at"], sum_up,
+                         "client string, rule string, begin long, span long, n long, opens array<long>, start array<long>, hits array<long>")
+
+    def chain(key, rows):
+        start, number = None, 0
+        for begin, span, n, opens, starts, numbers in zip(*[rows[c] for c in ("begin", "span", "n", "opens", "start", "hits")]):
+            yield (*key, begin, start, number)
+            at = 0 if start is None else bisect_left(opens, start + span)
+            start, number = (starts[at], numbers[at]) if at < len(opens) else (start, number + n)
+
+    entries = sorted_groups(maps, KEYS, ["begin"], chain, "client string, rule string, begin long, start long, hits long")
+
+    def flag(key, rows):
+        windows = counted(rows["at"], rows["span"][0], rows["start"][0], rows["hits"][0])
+        for request, at, limit, (start, number) in zip(rows["request_id"], rows["at"], rows["limit"], windows):
+            if number > limit:
+                yield request, key[1], key[0], at, start, number
+
+    flagged = sorted_groups(hits.join(entries, block), block, ["at", "request_id"], flag,
+                            "request_id long, rule string, client string, at long, start long, hit_no int")
+    return flagged.select("request_id", "rule", "client", F.timestamp_micros("at").alias("received_at"),
+                          F.timestamp_micros("start").alias("window_start"), "hit_no")

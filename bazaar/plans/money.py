@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import admission, ledger, payments, pricing
+from bazaar.operators import admission, ledger, payments, pricing, ratelimit
 from bazaar.operators.orders import price_food_orders
 from bazaar.session import cut_lineage
 from bazaar.sources.requests import distinct_requests
@@ -139,7 +139,7 @@ def admit_redemptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return admission.rate_limit_breaches(t.api_requests)
+    return ratelimit.rate_limit_breaches(t.api_requests)
 
 
 # ------------------------------------------------------------------ ledgers

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC session time (all dates are UTC dates),
@@ -49,12 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise an expensive intermediate result in the shared checkpoint folder.
+    """Compute an intermediate result once and keep it in the shared checkpoint folder.
 
-    Later stages then read it back instead of recomputing a long chain after a
-    lost executor. Without a configured checkpoint folder the plan is returned
-    unchanged; a machine-local folder is never used.
+    Later steps read it back instead of recomputing a long chain, also after a
+    lost executor. On a cluster `spark.checkpoint.dir` must name a folder that
+    driver and executors share; a session on one machine may go without and
+    gets a temporary folder.
     """
-    if checkpoint_root(df.sparkSession) is None:
-        return df
+    spark = df.sparkSession
+    if checkpoint_root(spark) is None:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or "cluster" in master:
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
     return df.checkpoint(eager=True)

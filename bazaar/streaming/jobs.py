@@ -156,11 +156,15 @@ def wallet_topup_stream(spark: SparkSession, landing: str, table: str, checkpoin
 # ------------------------------------------------------------------ rate limits
 
 def rate_limit_job(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                   available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Flag rate-limit breaches per client with state in the checkpoint; late hits are written flagged."""
+                   available_now: bool = True, files_per_batch: int | None = None, horizon: str = "2 hours") -> StreamingQuery:
+    """Flag rate-limit breaches per client with state in the checkpoint.
+
+    A hit is judged once requests newer by the horizon have been seen. Rows that arrive later than that
+    are dropped and counted by `stateful.rows_too_late`.
+    """
     from bazaar.streaming.stateful import rate_limit_stream
 
-    r = request_stream(spark, landing, files_per_batch, event_time="received_at", horizon="2 hours")
+    r = request_stream(spark, landing, files_per_batch, event_time="received_at", horizon=horizon)
     flagged = rate_limit_stream(r.select("request_id", "client", "received_at", "path"), watermark=None)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

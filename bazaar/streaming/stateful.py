@@ -1,84 +1,79 @@
 """Stateful streaming operators with per-key state in the state store.
 
-Both keep a small state per key (`applyInPandasWithState`) and sort each
-key's rows of a micro-batch by (event time, id) before applying them.
-
-- Rate limits keep (window start, hits, last hit) per client and rule. The
-  state expires when the watermark passes the end of its window, so it stays
-  bounded by the active clients. A hit older than the key's last hit arrives
-  too late to be decided in order: it is emitted with a `late` flag instead of
-  changing state, so the sink can count it.
+Both keep a small state per key (`applyInPandasWithState`) and apply rows in
+order of (event time, id).
+
+- Rate limits hold hits back until the watermark has passed them, so that hits
+  that arrive out of order are still counted in order. A timer releases them.
+  Beside them the state has the open window and its hits, and it goes when the
+  window is over; it stays bounded by the clients active within the horizon.
 - Ticket redemption keeps the admitting scan per ticket, for as long as the
   ticket exists; the state grows with the tickets scanned, not with scans.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from bazaar.operators.admission import RATE_RULES, rule_hits
+from bazaar.operators.ratelimit import RATE_RULES, counted, rule_hits
 
-BREACH_SCHEMA = (
-    "request_id bigint, rule string, client string, received_at timestamp, window_start timestamp, "
-    "hit_no int, late boolean"
-)
+BREACH_SCHEMA = "request_id bigint, rule string, client string, received_at timestamp, window_start timestamp, hit_no int"
+WINDOW_STATE = "start bigint, hits bigint, held_at array<bigint>, held_ids array<bigint>"
 
 
 def rate_limit_stream(requests: DataFrame, watermark: str | None = "2 hours", rules=RATE_RULES) -> DataFrame:
-    """Flag requests beyond a per-client limit, keeping (window start, hits) per client and rule.
+    """Flag requests beyond a per-client limit, once the watermark has passed them.
 
     requests: a stream of distinct requests (request_id, client, received_at, path).
-    Emits flagged hits, plus one row per hit that arrived after the watermark
-    (late = true, not decided).
+    Rows that arrive after the watermark has passed them can't be judged any more;
+    `rows_too_late` counts them.
     """
     hits = rule_hits(requests, rules)
     if watermark is not None:  # else the input already carries a watermark on received_at
         hits = hits.withWatermark("received_at", watermark)
-
     columns = [c.split()[0] for c in BREACH_SCHEMA.split(", ")]
+    limits = {rule: (limit, secs * 1_000_000) for rule, _, _, limit, secs in rules}
 
     def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame([], columns=columns)
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            yield pd.DataFrame([], columns=columns)
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["received_at", "request_id"])
-        start, n, last = state.get if state.exists else (None, 0, None)
+        client, rule = key
+        limit, span = limits[rule]
+        start, n, times, ids = state.get if state.exists else (None, 0, [], [])
+        held = [*zip(times, ids)]
+        for batch in batches if not state.hasTimedOut else ():
+            held += zip(batch["at"].tolist(), batch["request_id"].tolist())
+        held.sort()
+        passed = state.getCurrentWatermarkMs() * 1000
+        ready = bisect_right(held, (passed, float("inf")))
         out = []
-        for row in pdf.itertuples(index=False):
-            now = pd.Timestamp(row.received_at)
-            if last is not None and now < pd.Timestamp(last):
-                out.append((row.request_id, row.rule, row.client, now, None, None, True))
-                continue
-            span = pd.Timedelta(seconds=int(row.secs))
-            if start is None or now - pd.Timestamp(start) >= span:
-                start, n = now, 0
-            n += 1
-            last = now
-            if n > int(row.limit):
-                out.append((row.request_id, row.rule, row.client, now, pd.Timestamp(start), n, False))
-        state.update((pd.Timestamp(start).to_pydatetime() if start is not None else None, n,
-                      pd.Timestamp(last).to_pydatetime() if last is not None else None))
-        # The state can go once its window is over; the timeout fires when the watermark passes it.
-        if last is not None:
-            expiry = int(pd.Timestamp(last).timestamp() * 1000) + int(pdf["secs"].max()) * 1000
-            state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
+        for (at, request), (start, n) in zip(held[:ready], counted([at for at, _ in held[:ready]], span, start, n)):
+            if n > limit:
+                out.append((request, rule, client, pd.Timestamp(at, unit="us"), pd.Timestamp(start, unit="us"), n))
+        held = held[ready:]
+        if held or start is not None and start + span > passed:
+            state.update((start, n, [at for at, _ in held], [request for _, request in held]))
+            state.setTimeoutTimestamp(-(-(held[0][0] if held else start + span) // 1000))
+        elif state.exists:
+            state.remove()
         yield pd.DataFrame(out, columns=columns)
 
+    hits = hits.withColumn("at", F.unix_micros("received_at"))
     return hits.groupBy("client", "rule").applyInPandasWithState(
-        decide, BREACH_SCHEMA, "window_start timestamp, hits int, last_hit timestamp", "append", GroupStateTimeout.EventTimeTimeout
+        decide, BREACH_SCHEMA, WINDOW_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
+def rows_too_late(query: StreamingQuery) -> int:
+    """Rows that a query has dropped because the watermark had passed them, as far as its recent progress tells."""
+    return sum(operator["numRowsDroppedByWatermark"] for report in query.recentProgress for operator in report["stateOperators"])
+
+
 SCAN_SCHEMA = "request_id bigint, ticket_code string, outcome string, first_used_at timestamp"
 
 
@@ -125,7 +120,3 @@ def ticket_redemption_stream(scans: DataFrame, purchases: DataFrame, listings: D
         decide, SCAN_SCHEMA, "first_used_at timestamp", "append", GroupStateTimeout.NoTimeout
     )
     return unknown.unionByName(decided)
-
-
-def late_hits(flagged: DataFrame) -> DataFrame:
-    return flagged.filter("late").groupBy("rule").agg(F.count("*").alias("late_rows"))

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import json
+import random
 from collections import defaultdict
 
 import pytest
 
 from bazaar.plans import money
-from tests.compare import duck
+from tests.builders import request, requests_table
+from tests.compare import duck, norm
 from tests.conftest import data_dir
 
 
@@ -156,10 +158,9 @@ RULES = [("all", None, 1000, 900), ("login", "/api/auth/login", 20, 900), ("disp
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-@pytest.mark.parametrize("hot", [None, 40])
-def test_rate_limits(spark, sf, hot):
-    """hot=40 sends every (client, rule) with more than 40 hits through the parallel doubling path."""
-    from bazaar.operators.admission import rate_limit_breaches
+@pytest.mark.parametrize("windows_per_block", [1, 64])
+def test_rate_limits(spark, sf, windows_per_block):
+    from bazaar.operators.ratelimit import rate_limit_breaches
     from bazaar.sources.tables import Tables
 
     folder = data_dir(sf)
@@ -179,14 +180,33 @@ def test_rate_limits(spark, sf, hot):
             state[k] = (start, n)
             if n > limit:
                 want.add((r["request_id"], rule, n))
-    if hot is None:
-        result = money.rate_limit_breaches(spark, folder)
-    else:
-        result = rate_limit_breaches(Tables(spark, folder).api_requests, hot_key_hits=hot)
+    result = rate_limit_breaches(Tables(spark, folder).api_requests, windows_per_block=windows_per_block)
     got = {(r.request_id, r.rule, r.hit_no) for r in result.collect()}
     assert got == want
 
 
+@pytest.mark.parametrize("windows_per_block", [1, 3])
+def test_rate_limits_of_a_busy_client(spark, windows_per_block):
+    # Made up for the test: bursts, pauses, many hits at one instant and gaps of exactly one window.
+    from bazaar.operators.ratelimit import rate_limit_breaches
+
+    rng, at, hits = random.Random(2), 0.0, []
+    for i in range(4000):
+        at += rng.choice([0, 0, 0.5, 1, 7, 10, 30 if i % 50 == 0 else 2])
+        hits.append(request("/x", at=at, request_id=i, client="busy" if i % 9 else "other"))
+    want, windows = set(), {}
+    for h in hits:
+        start, n = windows.get(h["client"], (None, 0))
+        if start is None or (h["received_at"] - start).total_seconds() >= 10:
+            start, n = h["received_at"], 0
+        windows[h["client"]] = start, n + 1
+        if n + 1 > 4:
+            want.add((h["request_id"], start.isoformat(), n + 1))
+    rng.shuffle(hits)
+    got = rate_limit_breaches(requests_table(spark, hits + hits[:50]), [("any", "any", None, 4, 10)], windows_per_block)
+    assert {(r.request_id, norm(r.window_start), r.hit_no) for r in got.collect()} == want and len(want) > 500
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_admit_stays(spark, sf):
     from bazaar.plans import pricing

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from bazaar.operators import admission, ingest, ledger, payments, pricing, reports, social
+from bazaar.operators import admission, ingest, ledger, payments, pricing, ratelimit, reports, social
 from bazaar.operators.orders import price_food_orders
 from tests.builders import money, request, requests_table, table, ts
 
@@ -253,7 +253,7 @@ def test_redemption_daily_cap_window_is_half_open(spark):
 def test_rate_limit_window_opens_at_first_hit(spark):
     rules = [("test", "any", None, 2, 60)]
     reqs = requests_table(spark, [request("/x", at=s, request_id=i) for i, s in enumerate([50, 55, 65, 111])])
-    assert rows(admission.rate_limit_breaches(reqs, rules), "request_id", "hit_no") == [(2, 3)]
+    assert rows(ratelimit.rate_limit_breaches(reqs, rules), "request_id", "hit_no") == [(2, 3)]
 
 
 def test_history_limit_applies_before_expiry(spark):

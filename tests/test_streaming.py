@@ -2,6 +2,7 @@
 micro-batches with a restart in the middle, and compare the sink with the batch job."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
@@ -11,6 +12,7 @@ import pytest
 from bazaar.operators import payments, social
 from bazaar.sources.tables import Tables
 from bazaar.streaming import jobs, sinks
+from tests.builders import request, requests_table
 from tests.compare import norm
 from tests.conftest import data_dir
 
@@ -26,6 +28,14 @@ def land(src: str, dest: str, parts: int, first: int, last: int, table: str = "a
         pq.write_table(t.slice(lo, hi - lo), os.path.join(dest, f"part-{i:03d}.parquet"))
 
 
+def land_request(spark, scratch: str, dest: str, row: dict):
+    """One request as a file of its own."""
+    made = os.path.join(scratch, f"request-{row['request_id']}")
+    requests_table(spark, [row]).coalesce(1).write.parquet(made)
+    name = next(f for f in os.listdir(made) if f.endswith(".parquet"))
+    shutil.copy(os.path.join(made, name), os.path.join(dest, f"request{row['request_id']}.parquet"))
+
+
 def same(a, b):
     ra = sorted((tuple(norm(v) for v in r) for r in a.collect()), key=repr)
     rb = sorted((tuple(norm(v) for v in r) for r in b.collect()), key=repr)
@@ -71,19 +81,36 @@ def test_push_tokens_stream_equals_batch(spark, scratch):
     same(got.select(*want.columns), want)
 
 
-def test_rate_limits_stream_equals_batch_when_in_order(spark, scratch):
-    from bazaar.operators.admission import rate_limit_breaches
+def test_rate_limits_stream_equals_batch(spark, scratch):
+    """The log lands in order of arrival, so many hits come late; a last request, made up, lets time pass beyond them all."""
+    from bazaar.operators.ratelimit import rate_limit_breaches
+    from bazaar.streaming.stateful import rows_too_late
 
     src = data_dir("sf0.01")
     landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "breaches", "ckpt"))
-    land(src, landing, 4, 0, 2, order="received_at")
-    jobs.rate_limit_job(spark, landing, table, ckpt, files_per_batch=1).awaitTermination()
-    land(src, landing, 4, 2, 4, order="received_at")
-    jobs.rate_limit_job(spark, landing, table, ckpt, files_per_batch=1).awaitTermination()
-    got = sinks.read_appended(spark, table)
-    assert got.filter("late").count() == 0
+    start = lambda: jobs.rate_limit_job(spark, landing, table, ckpt, files_per_batch=1, horizon="60 days")
+    land(src, landing, 4, 0, 2)
+    start().awaitTermination()
+    land(src, landing, 4, 2, 4)
+    start().awaitTermination()
+    land_request(spark, scratch, landing, request("/end", at=400 * 86400, request_id=-1))
+    query = start()
+    query.awaitTermination()
+    assert rows_too_late(query) == 0
     want = rate_limit_breaches(Tables(spark, src).api_requests)
-    same(got.drop("late").select(*want.columns), want)
+    same(sinks.read_appended(spark, table).select(*want.columns), want)
+
+
+def test_rate_limit_stream_counts_rows_too_late(spark, scratch):
+    from bazaar.streaming.stateful import rows_too_late
+
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("in", "breaches", "ckpt"))
+    os.mkdir(landing)
+    for hour in (0, 10, 20, 5, 30):  # made up: the fourth request comes 15 hours after its time
+        land_request(spark, scratch, landing, request("/x", at=hour * 3600))
+        query = jobs.rate_limit_job(spark, landing, table, ckpt, horizon="1 hour")
+        query.awaitTermination()
+        assert rows_too_late(query) == (hour == 5)
 
 
 def test_ticket_redemptions_stream_equals_batch_when_in_order(spark, scratch):
