@@ -110,6 +110,43 @@ def patch_non_null(
     return j.filter(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(key, "field", "old_value", "new_value")
 
 
+# ------------------------------------------------------------------ edits that can clear a field
+
+HOST_FIELDS = ("name", "address", "neighbourhood", "base_price_per_night", "weekend_price", "cancellation_policy", "amenities", "max_guests")
+
+
+def judge_edits(table: DataFrame, edits: DataFrame, key: str, owner: str, fields: tuple[str, ...]) -> DataFrame:
+    """Adds the outcome to each edit of an existing row: applied, not_owner or no_valid_field.
+
+    edits: (edit_id, key, editor_id, edited_at, sent, ...), sent being the names of the fields that the editor
+    sent and the further columns their values. Fields outside `fields` are ignored.
+    """
+    rows = edits.join(table.select(key, F.col(owner).alias("_owner")), key)
+    rows = rows.withColumn("sent", F.array_intersect("sent", F.array(*map(F.lit, fields))))
+    outcome = F.when(~F.col("editor_id").eqNullSafe(F.col("_owner")), "not_owner").when(F.size("sent") == 0, "no_valid_field").otherwise("applied")
+    return rows.withColumn("outcome", outcome).drop("_owner")
+
+
+def apply_edits(table: DataFrame, judged: DataFrame, key: str) -> DataFrame:
+    """The table after all edits, in order, with the numbers of applied and rejected edits and the last change.
+
+    A field takes the value sent last, which may be NULL; one that was never sent keeps its value.
+    """
+    ok, order = F.col("outcome") == "applied", F.struct("edited_at", "edit_id")
+    fields = [c for c in judged.columns if c in table.columns and c != key]
+    changes = judged.groupBy(key).agg(
+        *[F.max_by(F.struct(F.col(f).alias("value")), F.when(ok & F.array_contains("sent", f), order)).alias(f"_{f}") for f in fields],
+        F.count_if(ok).alias("applied"), F.count_if(~ok).alias("rejected"), F.max(F.when(ok, F.col("edited_at"))).alias("updated_at"))
+    kept = [F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.value")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c) for c in table.columns]
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return table.join(changes, key, "left").select(*kept, count("applied"), count("rejected"), "updated_at")
+
+
+def property_edits(properties: DataFrame, edits: DataFrame) -> DataFrame:
+    """Properties after their hosts' edits; hosts may change only `HOST_FIELDS`."""
+    return apply_edits(properties, judge_edits(properties, edits, "property_id", "host_id", HOST_FIELDS), "property_id")
+
+
 # ------------------------------------------------------------------ cascading deletes
 
 def delete_cascade(requests: DataFrame, venues: DataFrame, menu_items: DataFrame, listings: DataFrame) -> DataFrame:

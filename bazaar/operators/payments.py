@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from bazaar.functions.columns import TOTAL, first_by_order, jint, jlong, jnumber, jstr
+from bazaar.functions.columns import TOTAL, first_by_order, jint, jlong, jnumber, jstr, total
 from bazaar.operators.orders import LEDGER_COLUMNS, distinct_orders
 from bazaar.sources.requests import requests_on
 
@@ -212,3 +212,28 @@ def webhook_dispositions(
         F.when(F.col("authentic") & ~F.col("malformed"), F.col("reference")).alias("reference"),
         disposition.alias("disposition"),
     )
+
+
+def settlement_audit(charges: DataFrame, food_orders: DataFrame, stays: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Orders, stays and tickets marked paid through the gateway, each with the charge that settles it.
+
+    A charge settles one record: of those with its reference the one created first. Repeated confirmations
+    of a reference count once, by the first to arrive. Outcome: no_charge, short, over or settled.
+    """
+    marked = (F.col("payment_status") == "paid") & F.col("payment_method").isin("card", "transfer")
+    record = lambda rows, kind, key, reference: rows.filter(marked).select(
+        F.lit(kind).alias("kind"), F.col(key).alias("record_id"), F.col(reference).alias("reference"), "created_at", total("total_amount").alias("amount_due"))
+    records = record(
+        distinct_orders(food_orders, "payment_status", "payment_method", "payment_ref", "created_at", "total_amount"), "food_order", "order_id", "payment_ref"
+    ).unionByName(record(stays, "stay", "stay_id", "booking_code")).unionByName(record(purchases, "ticket", "purchase_id", "payment_ref"))
+    paid = charges.filter(~F.col("malformed") & F.col("reference").isNotNull()).groupBy("reference").agg(
+        F.min_by("amount", F.struct("received_at", "request_id")).alias("amount_paid"))
+    first = records.filter(F.col("reference").isNotNull()).groupBy("reference").agg(
+        F.min(F.struct("created_at", "kind", "record_id")).alias("first")).select("reference", "first.kind", "first.record_id")
+    settled = first.join(paid, "reference").select("kind", "record_id", total("amount_paid").alias("amount_paid"))
+    outcome = (
+        F.when(F.col("amount_paid").isNull(), "no_charge").when(F.col("amount_paid") < F.col("amount_due"), "short")
+        .when(F.col("amount_paid") > F.col("amount_due"), "over").otherwise("settled")
+    )
+    return records.join(settled, ["kind", "record_id"], "left").select(
+        "kind", "record_id", "reference", "amount_due", "amount_paid", outcome.alias("outcome"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import parse_body
-from bazaar.operators import accounts, admission, ingest, payments, pricing, reports, social, snapshots, views
+from bazaar.operators import accounts, admission, ingest, maintenance, payments, pricing, reports, reservations, social, snapshots, views
 from bazaar.plans.money import MoneyFlow
 from bazaar.sources.requests import distinct_requests, request_log_load
 from bazaar.sources.sinks import append_table, write_table
@@ -191,3 +191,27 @@ def write_outbox(spark: SparkSession, folder: str, out: str) -> None:
         social.new_friend_requests(t.api_requests, t.users), social.chat_message_ingest(t.api_requests),
     )
     write_table(outbox, out, "notification_outbox")
+
+
+def audit_settlements(spark: SparkSession, folder: str, out: str) -> None:
+    """Records marked paid whose money is missing or of another amount, for review."""
+    f = MoneyFlow(spark, folder)
+    audit = payments.settlement_audit(f.charges, f.t.food_orders, f.t.stays, f.t.ticket_purchases)
+    write_table(audit.filter(F.col("outcome") != "settled"), out, "unsettled_records")
+
+
+def apply_property_edits(spark: SparkSession, folder: str, out: str, edits: DataFrame) -> None:
+    """A property snapshot after the hosts' edits, and the rejected edits with their reason."""
+    t = Tables(spark, folder)
+    judged = maintenance.judge_edits(t.properties, edits, "property_id", "host_id", maintenance.HOST_FIELDS)
+    edited = maintenance.apply_edits(t.properties, judged, "property_id")
+    write_table(edited.select(*t.properties.columns), out, "properties")
+    rejected = judged.filter(F.col("outcome") != "applied").select("edit_id", "property_id", "editor_id", "edited_at", F.col("outcome").alias("reason"))
+    write_table(rejected, out, "property_edits_rejected")
+
+
+def apply_reservation_changes(spark: SparkSession, folder: str, out: str, commands: DataFrame) -> None:
+    """A reservation snapshot with the statuses after all vendors' and guests' commands."""
+    t = Tables(spark, folder)
+    final = reservations.final_statuses(reservations.replay_reservation_status(commands, t.reservations))
+    write_table(snapshots.apply_updates(t.reservations, final, "reservation_id"), out, "reservations")

@@ -107,6 +107,11 @@ def payment_webhook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return payments.webhook_dispositions(t.api_requests, t.food_orders, t.stays)
 
 
+def settlement_audit(spark: SparkSession, folder: str) -> DataFrame:
+    f = MoneyFlow(spark, folder)
+    return payments.settlement_audit(f.charges, f.t.food_orders, f.t.stays, f.t.ticket_purchases)
+
+
 # ------------------------------------------------------------------ admission
 
 def admit_capacity(spark: SparkSession, folder: str) -> DataFrame:
