@@ -42,17 +42,26 @@ def byte_level_encoder(definition: bytes):
     return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(text: str, definition: bytes) -> np.ndarray:
+    """The ids of one text. The fast encoder gives up on white space of a million characters; the tokenizer itself doesn't."""
+    try:
+        return byte_level_encoder(definition).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        return np.array(Tokenizer.from_buffer(definition).encode(text, add_special_tokens=False).ids)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32."""
     with open(tokenizer_file, "rb") as f:
         definition = f.read()
 
     def cut(batches):
-        encoder = byte_level_encoder(definition)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", definition), END).astype("<u4")
                 ends = [*range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip([0, *ends], ends)):
                     out.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes())))
@@ -165,7 +174,8 @@ def plan_sequences(histogram: dict[int, int], capacity: int = 1024, groups: int
 
 
 def pack(pieces: DataFrame, capacity: int = 1024, salts: int = 64) -> DataFrame:
-    """Add sequence_id and offset to materialised pieces."""
+    """Add sequence_id and offset to materialised pieces. A full piece is a sequence by itself, numbered after the planned ones."""
+    whole, pieces = pieces.filter(F.col("length") == capacity), pieces.filter(F.col("length") != capacity)
     salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
     counts = salted.groupBy("length", "salt").agg(F.count("*").alias("n")).collect()  # at most capacity * salts rows
     histogram: dict[int, int] = {}
@@ -190,7 +200,9 @@ def pack(pieces: DataFrame, capacity: int = 1024, salts: int = 64) -> DataFrame:
 
     ranked = salted.withColumn("nth", F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece")).cast("long"))
     kind = pieces.schema["doc_id"].dataType.simpleString()
-    return ranked.mapInPandas(seat, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    seated = ranked.mapInPandas(seat, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    planned = int((runs[:, 3] + runs[:, 2]).max(initial=0))
+    return seated.unionByName(whole.select("*", (F.monotonically_increasing_id() + planned).alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
