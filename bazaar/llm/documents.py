@@ -35,3 +35,16 @@ def settle(df: DataFrame) -> DataFrame:
             raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
     return df.checkpoint()
+
+
+def marked(rows: DataFrame, keys: DataFrame, seed: int = 0, bits: int = 24) -> DataFrame:
+    """Adds `marked`: true for every row whose `key` is among the keys, and for a few others.
+
+    The keys become a table of bits with at most 2 ** (bits - 6) rows, so it can be broadcast however many
+    keys there are. A join that shuffles can then start from the marked rows instead of all.
+    """
+    place = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << bits)).alias("place")
+    bit = F.expr("cast(place & 63 AS int)")
+    table = keys.select(place).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    found = rows.select("*", place).join(F.broadcast(table), F.shiftright("place", 6) == F.col("at"), "left")
+    return found.select(*rows.columns, F.coalesce(F.call_function("shiftright", "bits", bit).bitwiseAND(1) == 1, F.lit(False)).alias("marked"))

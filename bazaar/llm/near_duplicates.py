@@ -25,17 +25,18 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructType
 
 from bazaar.llm.components import connected_components
-from bazaar.llm.documents import read_documents, settle, whole_row
+from bazaar.llm.documents import marked, read_documents, settle, whole_row
 from bazaar.llm.keys import hashes_of, mix
 
 TREES, PREFIX = 16, 4
 HASHES = TREES * PREFIX
 NEAREST = 8
+COUNT_BITS = 20
 
 
 def least_agreement(percent: int) -> int:
@@ -153,30 +154,59 @@ def candidates(regions: DataFrame, classes: DataFrame, turn: int, least: int) ->
     return pairs[0].unionByName(pairs[1]).groupBy("a", "b").agg(F.max("agree").alias("agree"))
 
 
-def each_shingle(batches):
-    """One row per shingle of each text, with the number of them."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 200):
-            rows = batch.slice(at, 200)
-            keys = [shingles(text) for text in rows.column("text").to_pylist()]
-            sizes = np.array([len(k) for k in keys])
-            ids, group = (np.repeat(rows.column(c).to_numpy(), sizes) for c in ("id", "group"))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(group), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(keys).view(np.int64))], names=["id", "group", "n", "shingle"])
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How often shingles occur, added up where their leading bits are equal: a table of one size for any input."""
+    def count(batches):
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                np.add.at(total, leading(shingles(text.as_py())), 1)
+        at = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(total[at])], names=["at", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    total[rows["at"].to_numpy()] = rows["n"].to_numpy()
+    return total
+
+
+def leading(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def rare_shingles(texts: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """The rarest shingles of each text (id, group, text), as many as may all be missing in a partner but one.
+
+    most is the number of shingles that a partner can share if this is the first in common.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                rows = batch.slice(at, 200)
+                kept, sizes, most = [], [], []
+                for text in rows.column("text"):
+                    keys = shingles(text.as_py())
+                    n = len(keys)
+                    kept.append(keys[np.lexsort((keys, table.value[leading(keys)]))[:n - -(-n * percent // 100) + 1]])
+                    sizes.append(n)
+                    most.append(n - np.arange(len(kept[-1])))
+                each = [len(k) for k in kept]
+                columns = [np.repeat(rows.column("id").to_numpy(), each), np.repeat(rows.column("group").to_numpy(), each), np.repeat(sizes, each), np.concatenate(most), np.concatenate(kept).view(np.int64)]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["id", "group", "n", "most", "shingle"])
 
+    return texts.select("id", "group", "text").mapInArrow(rarest, "id long, group long, n long, most long, shingle long")
 
-def sharing_rare_shingles(texts: DataFrame, percent: int, block: int = 1000) -> DataFrame:
-    """All pairs (a, b) from different groups that can reach the threshold, for rows (id, group, text).
+
+def sharing_rare_shingles(rare: DataFrame, percent: int, block: int = 1000) -> DataFrame:
+    """All pairs (a, b) from different groups that can reach the threshold.
 
     The shingles of each set are put in one common order, from the rarest on. The first one that two sets
     share bounds what they can have in common, so it lies near the start of both, or they are no pair.
     """
-    each = settle(texts.select("id", "group", "text").mapInArrow(each_shingle, "id long, group long, n long, shingle long"))
-    shared = each.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    held = each.join(shared.select("shingle", "holders"), "shingle")
-    by_set = Window.partitionBy("id")
-    # Shingles of one group alone come first.
-    place = F.col("n") - F.count("*").over(by_set) + F.row_number().over(by_set.orderBy("holders", "shingle")) - 1
-    starts = settle(held.withColumn("most", F.col("n") - place).filter(F.col("most") * 100 >= F.col("n") * percent).select("shingle", "holders", "id", "group", "n", "most"))
+    shared = rare.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
+    starts = settle(rare.join(shared.select("shingle", "holders"), "shingle"))
     # A shingle with many holders is spread over several tasks.
     blocks = F.ceil(F.col("holders") / block).cast("int")
     left = starts.select("shingle", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", "most")])
@@ -197,21 +227,31 @@ def confirmed(percent: int):
     return F.pandas_udf(both, "boolean")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+def text_key() -> Column:
+    return F.md5(F.col("text").cast("binary"))
+
 
-    Links hold between sets with 100 * intersection >= percent * union. Rows without doc_id are left
-    out; of rows with the same doc_id each counts.
+def linked_sets(docs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """(set_key, doc_id, group) for each distinct shingle set, with the smallest doc_id that has it.
+
+    described holds set_key, signature, text_key and doc_id of the documents. Texts are fetched by key for
+    the pairs to be compared, and only those move between tasks.
     """
-    docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    described = settle(docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
-    first = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
-    classes = settle(first.groupBy("id").agg(F.first("signature").alias("signature")))
-    texts = docs.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").groupBy("doc_id").agg(F.first("text").alias("text"))
+    first = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(*[F.min(c).alias(c) for c in ("doc_id", "text_key", "signature")])
+    sets = settle(first.withColumn("id", F.monotonically_increasing_id()))
+    classes, keys = sets.select("id", "signature"), sets.select("id", F.col("text_key").alias("key"))
+    texts = docs.select(text_key().alias("key"), "text")
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return marked(texts, wanted).filter("marked").groupBy("key").agg(F.first("text").alias("text"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        left = pairs.select("a", "b").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), "a")
-        both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b")
+        for end in ("a", "b"):
+            pairs = pairs.join(keys.select(F.col("id").alias(end), F.col("key").alias(f"key_{end}")), end)
+        pairs = settle(pairs.select("a", "b", "key_a", "key_b"))
+        found = texts_of(pairs.select(F.explode(F.array("key_a", "key_b")).alias("key")))
+        left = pairs.join(found.select(F.col("key").alias("key_a"), F.col("text").alias("ta")), "key_a")
+        both = left.join(found.select(F.col("key").alias("key_b"), F.col("text").alias("tb")), "key_b")
         return settle(both.filter(confirmed(percent)("ta", "tb")).select("a", "b"))
 
     def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -237,25 +277,50 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
             break
     # In smaller regions every pair was a candidate.
     dense = regions.groupBy("region").count().filter(F.col("count") > NEAREST + 1)
-    rest = settle(regions.join(dense, "region", "left_semi").select("id", "group").distinct())
+    rest = settle(regions.join(dense, "region", "left_semi").select("id", "group").distinct().join(keys, "id"))
     if not rest.isEmpty():
-        pairs = sharing_rare_shingles(rest.join(texts.withColumnRenamed("doc_id", "id"), "id"), percent)
-        groups = joined(groups, confirm(settle(pairs.join(tried, ["a", "b"], "left_anti"))))
-    by_set = first.select("set_key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", F.coalesce("component", "id").alias("group"))
-    return described.join(by_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
+        counts = shingle_counts(marked(texts, rest).filter("marked"))
+        rare = settle(rare_shingles(rest.join(texts_of(rest), "key"), counts, percent))
+        pairs = sharing_rare_shingles(rare, percent)
+        groups = joined(groups, confirm(pairs.join(tried, ["a", "b"], "left_anti")))
+    return sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", "doc_id", F.coalesce("component", "id").alias("group"))
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id reachable by links, for each row.
+
+    Links hold between sets with 100 * intersection >= percent * union. Of rows with the same doc_id each
+    counts. Rows without doc_id count too; a group of such rows alone has no component_id.
+    """
+    described = settle(docs.select("doc_id", text_key().alias("text_key"), describe("text").alias("d")).select("doc_id", "text_key", "d.*"))
+    sets = settle(linked_sets(docs, described, percent))
+    least = sets.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    by_set = sets.select("set_key", "group").join(least, "group").select("set_key", "component_id", F.lit(True).alias("grouped"))
+    found = described.select("doc_id", "n_shingles", "set_key").join(by_set, "set_key", "left")
+    return found.select("doc_id", "n_shingles", F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row of each near-duplicate group, with its own columns: that with the smallest doc_id.
 
-    Ids may be missing or repeat, so rows are told apart by a number of their own.
+    Ids may be missing or repeat; of rows equal in id and text one stays. Rows without words all stay.
+    Texts move between tasks only for the few rows that bit tables can't settle.
     """
-    rows = settle(docs.select(F.monotonically_increasing_id().alias("number"), whole_row(docs).alias("row")))
-    groups = near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), percent)
-    members = rows.select("number", "row.doc_id").join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
-    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "number")).alias("first")).select("first.number")
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    row_key = F.concat(F.coalesce(text_key(), F.lit("-")), F.to_json(F.struct("doc_id")))
+    described = settle(docs.select("doc_id", text_key().alias("text_key"), row_key.alias("key"), describe("text").alias("d")).select("doc_id", "text_key", "key", "d.*"))
+    sets = linked_sets(docs, described, percent).select("set_key", "group")
+    rows = described.filter("set_key IS NOT NULL").groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.first("set_key").alias("set_key"), F.count("*").alias("copies"))
+    rows = settle(rows.join(sets, "set_key").select("key", "doc_id", "copies", "group"))
+    first = rows.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first")).select("first.key", F.lit(True).alias("stays"))
+    judged = settle(rows.join(first, "key", "left").select("key", "copies", F.coalesce("stays", F.lit(False)).alias("stays")))
+    # Rows that the first table doesn't mark stay. Of the others, the second marks all that may stay after all.
+    special = judged.filter("NOT stays OR copies > 1").select("key", "stays")
+    unsure = marked(described.select("key").distinct(), special).filter("marked").join(special.filter("NOT stays"), "key", "left_anti")
+    told = marked(docs.select(row_key.alias("key"), whole_row(docs).alias("row")), special)
+    some = marked(told.filter("marked").select("key", "row"), unsure, seed=1).filter("marked").join(special, "key", "left")
+    once = some.filter("stays").groupBy("key").agg(F.first("row").alias("row"))
+    return told.filter("NOT marked").select("row.*").unionByName(some.filter("stays IS NULL").select("row.*")).unionByName(once.select("row.*"))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
-    return near_duplicate_groups(read_documents(spark, folder)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicate_groups(read_documents(spark, folder)).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

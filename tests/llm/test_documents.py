@@ -141,6 +141,29 @@ def test_ids_equal_those_of_the_tokenizer():
         assert list(encoder.encode(text, allowed_special="all")) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space_is_packed(spark):
+    # Made up for the test: white space of two million characters.
+    rows = [(1, "a" + " " * 2_000_000 + "b"), (2, "word " * 3000), (3, "short")]
+    got = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    size = Counter()
+    for r in got:
+        size[r["doc_id"]] += r["length"]
+    assert (size[1], size[2], size[3]) == (2_000_002, 3002, 2)
+    places = sorted((r["sequence_id"], r["offset"], r["length"]) for r in got)
+    ends = {}
+    for sequence, at, length in places:
+        assert at == ends.get(sequence, 0)
+        ends[sequence] = at + length
+    assert max(ends.values()) <= 1024
+
+
+def test_near_copies_of_different_texts_with_one_id_are_linked(spark):
+    # Made up for the test: two texts share an id, and each has a near copy.
+    rows = [(5, OWN), (5, PASSAGE), (7, OWN + " end"), (8, PASSAGE + " end"), (None, PASSAGE + " more")]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in got) == Counter([(5, 5), (5, 5), (7, 5), (8, 5), (None, 5)])
+
+
 def test_segmentation_varies_and_decodes():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
