@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from bazaar.llm.documents import settle
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, per_task: int = 10_000) -> DataFrame:
     """(node, component) for the nodes of edges (a, b), component being the smallest node reachable.
 
     Each round first links every node's larger neighbours to its smallest one, then its smaller ones
-    (large star and small star), until the edges no longer change: a few rounds even for long chains.
+    (large star and small star), until the edges no longer change: a few rounds even for long chains. Few edges are spread over few tasks,
+    so that a round over them leaves few files.
     """
     edges = settle(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    seen = None
+    tasks, seen = 1 + edges.count() // per_task, None
     while True:
+        edges = edges.coalesce(tasks)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).coalesce(tasks).distinct().coalesce(tasks)
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").unionByName(least.select("a", F.col("m").alias("b")))
-        edges = settle(small.distinct())
+        edges = settle(small.coalesce(tasks).distinct())
         state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == seen:
             break
