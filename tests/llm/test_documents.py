@@ -179,6 +179,15 @@ def test_segmentation_varies_and_decodes():
         assert plain.encode(text).tolist() == library.encode(text)
 
 
+def test_a_frequent_word_is_cut_in_many_ways():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        coder = pieces.PieceCoder(f.read())
+    texts = ["international " * 20] * 50
+    ids = coder.encode_all(texts, [*range(50)])
+    assert all(coder.decode(i) == t for i, t in zip(ids, texts)) and len({tuple(i) for i in ids}) == 50
+    assert [i.tolist() for i in ids] == [i.tolist() for i in coder.encode_all(texts, [*range(50)])]
+
+
 def test_every_row_is_segmented(docs):
     got = {r["doc_id"]: r for r in pieces.segment(docs).collect()}
     assert len(got) == docs.count() and all(r["lossless"] for r in got.values())
@@ -193,10 +202,14 @@ def test_languages_and_rejection():
     assert list(got["lang_pred"]) == ["en", "de", "und", "und", "und"] and list(got["score"][2:]) == [0, 0, 0]
 
 
-def test_disguised_words_are_restored():
-    letters = toxicity.LetterModel({"idiot": 5, "clown": 5, "house": 9, "the": 30})
-    assert {"idiot", "clown"} <= toxicity.words_of("The 1d10t c l o w n!", letters)
-    assert "clown" in toxicity.words_of("cloooown", letters)
+def test_disguised_words_are_restored(spark):
+    # Made up for the test: disguised insults, and plain words with their letters.
+    plain = "the house you kill with shit from fool asshole loser idiot clown called it what tall will still look good"
+    letters = toxicity.letter_model(spark.createDataFrame([(plain,)] * 5, "text string"))
+    for disguised, word in {"1d10t": "idiot", "cloooown": "clown", "ki11": "kill", "sh17": "shit", "foool": "fool", "asssshole": "asshole", "l000ser": "loser"}.items():
+        assert word in toxicity.words_of(f"The {disguised}!", letters), disguised
+    assert {"you", "idiot"} <= toxicity.words_of("see, y o u i d i o t !", letters)
+    assert toxicity.words_of("", letters) == set()
 
 
 def test_backoff_scores_match_plain_counts_and_sum_to_one(spark):
