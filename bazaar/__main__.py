@@ -30,6 +30,9 @@ JOBS = {
     "payouts": jobs.run_payouts,
     "friendships": jobs.record_friendships,
     "outbox": jobs.write_outbox,
+    "payout-requests": jobs.decide_payouts,
+    "kyc": jobs.open_kyc_records,
+    "listings": jobs.intake_listings,
 }
 
 

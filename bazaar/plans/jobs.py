@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import parse_body
-from bazaar.operators import accounts, admission, ingest, maintenance, payments, pricing, reports, reservations, social, snapshots, views
+from bazaar.operators import accounts, admission, ingest, listings, maintenance, payments, payouts, pricing, reports, reservations, social, snapshots, views
 from bazaar.plans.money import MoneyFlow
+from bazaar.session import cut_lineage
 from bazaar.sources.requests import distinct_requests, request_log_load
 from bazaar.sources.sinks import append_table, write_table
 from bazaar.sources.tables import Tables
@@ -215,3 +216,31 @@ def apply_reservation_changes(spark: SparkSession, folder: str, out: str, comman
     t = Tables(spark, folder)
     final = reservations.final_statuses(reservations.replay_reservation_status(commands, t.reservations))
     write_table(snapshots.apply_updates(t.reservations, final, "reservation_id"), out, "reservations")
+
+
+def decide_payouts(spark: SparkSession, folder: str, out: str) -> None:
+    """Accepted payout requests as pending payouts, and the payout balances that they leave."""
+    t = Tables(spark, folder)
+    decided = cut_lineage(payouts.payout_requests(t.vendor_requests, t.payout_balances, t.merchants))
+    append_table(payouts.pending_payouts(decided, t.merchants), out, "payouts")
+    write_table(payouts.balances_after(t.payout_balances, decided), out, "payout_balances")
+
+
+def open_kyc_records(spark: SparkSession, folder: str, out: str) -> None:
+    """A pending KYC record for every registered vendor."""
+    t = Tables(spark, folder)
+    write_table(listings.vendor_kyc_intake(t.merchants, t.venues), out, "kyc")
+
+
+def intake_listings(spark: SparkSession, folder: str, out: str) -> None:
+    """Accepted submissions appended to one table per kind, not yet live; the rest in quarantine with the reason."""
+    t = Tables(spark, folder)
+    judged = cut_lineage(listings.listing_submissions(t.venues, t.event_listings, t.properties, t.menu_items, t.merchants))
+    start = {"status": F.lit("pending"), "is_live": F.lit(False)}
+    for kind, name, key in (("venue", "venues", "venue_id"), ("event", "event_listings", "event_id"), ("property", "properties", "property_id"), ("item", "menu_items", "item_id")):
+        table = getattr(t, name)
+        accepted = judged.filter((F.col("kind") == kind) & (F.col("outcome") == "accepted")).drop("kind", "outcome").withColumnRenamed("listing_id", key)
+        filled = listings.FILLED.get(kind, [])
+        rows = table.drop(*filled).join(accepted.select(key, *filled), key).select(*table.columns)
+        append_table(rows.withColumns({c: v for c, v in start.items() if c in table.columns}), out, name)
+    write_table(judged.filter(F.col("outcome") != "accepted").select("kind", "listing_id", F.col("outcome").alias("reason")), out, "listings_quarantine")

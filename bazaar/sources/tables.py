@@ -86,6 +86,11 @@ SCHEMAS: dict[str, str] = {
         "request_id bigint, received_at timestamp, ingested_at timestamp, client string, user_id bigint, "
         "merchant_id bigint, method string, path string, status_code int, body string, signature string"
     ),
+    "payout_balances": f"merchant_id bigint, available_payout {MONEY}",
+    "vendor_requests": (
+        "request_id bigint, received_at timestamp, ingested_at timestamp, client string, "
+        "merchant_id bigint, method string, path string, status_code int, body string"
+    ),
 }
 
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "users", "merchants", "venues", "menu_items", "food_orders", "reservations", "properties",
-    "stays", "event_listings", "ticket_purchases", "promo_codes", "api_requests",
+    "stays", "event_listings", "ticket_purchases", "promo_codes", "api_requests", "payout_balances", "vendor_requests",
 ]
 
 

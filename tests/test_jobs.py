@@ -78,3 +78,17 @@ def test_other_jobs_write(spark, folder, out):
                 jobs.write_outbox):
         job(spark, folder, f"{out}/{job.__name__}")
     assert read(spark, out, "write_wallet_ledger", "wallet_ledger").select("month").distinct().count() > 1
+
+
+def test_listings_and_payouts_are_taken_in(spark, folder, out):
+    t = Tables(spark, folder)
+    jobs.intake_listings(spark, folder, f"{out}/listings")
+    counts = {n: read(spark, out, "listings", n).count() for n in ("venues", "event_listings", "properties", "menu_items", "listings_quarantine")}
+    assert sum(counts.values()) == sum(x.count() for x in (t.venues, t.event_listings, t.properties, t.menu_items)) and min(counts.values()) > 0
+    assert read(spark, out, "listings", "properties").filter("status != 'pending' OR is_live OR cancellation_policy IS NULL").count() == 0
+    jobs.decide_payouts(spark, folder, f"{out}/payouts")
+    drawn = read(spark, out, "payouts", "payouts").agg(F.sum("amount")).first()[0]
+    left = read(spark, out, "payouts", "payout_balances").agg(F.sum("available_payout")).first()[0]
+    assert drawn > 0 and drawn + left == t.payout_balances.agg(F.sum("available_payout")).first()[0]
+    jobs.open_kyc_records(spark, folder, f"{out}/kyc")
+    assert read(spark, out, "kyc", "kyc").filter("kyc_status = 'pending'").count() > 0
