@@ -33,6 +33,8 @@ JOBS = {
     "payout-requests": jobs.decide_payouts,
     "kyc": jobs.open_kyc_records,
     "listings": jobs.intake_listings,
+    "month-close": jobs.close_months,
+    "merge-accounts": jobs.merge_accounts,
 }
 
 

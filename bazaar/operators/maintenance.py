@@ -93,13 +93,16 @@ def patch_non_null(
     """Partial edits in long form: patches (patch_id, key, field, value, patched_at).
 
     A NULL value (and, with ignore_empty, an empty string) keeps the old value;
-    otherwise the last patch per (key, field) wins. `reset` sets fields on any
-    edited row (an edited event returns to pending). Returns one row per
-    changed (key, field) with old and new values as text.
+    otherwise the last patch per (key, field) wins. Values are read as the field's
+    own type, so 9500 and 9500.00 are one price, and one that doesn't fit it is
+    ignored. `reset` sets fields on any edited row (an edited event returns to
+    pending). Returns one row per changed (key, field) with old and new values as text.
     """
     p = patches.filter(F.col("field").isin(*fields) & F.col("value").isNotNull())
     if ignore_empty:
         p = p.filter(F.col("value") != "")
+    typed = F.coalesce(*[F.when(F.col("field") == f, F.col("value").try_cast(target.schema[f].dataType).cast("string")) for f in fields])
+    p = p.withColumn("value", typed).filter(F.col("value").isNotNull())
     last = p.groupBy(key, "field").agg(F.max_by("value", F.struct("patched_at", "patch_id")).alias("new_value"))
     if reset:
         edited = p.select(key).distinct()

@@ -43,6 +43,8 @@ def services_with_slots(services: DataFrame, slots: DataFrame, as_of: str | None
 def price_bookings(requests: DataFrame, tiers: DataFrame, services: DataFrame) -> DataFrame:
     """Unit price times quantity for service and tier bookings; a booking with no tier costs nothing.
 
+    A request without a quantity of at least one, such as one whose body is unreadable, has no price.
+
     requests: (request_id, kind 'service'|'tier', target_id, quantity); tiers: (tier_id, price);
     services: (service_id, price).
     """
@@ -52,11 +54,12 @@ def price_bookings(requests: DataFrame, tiers: DataFrame, services: DataFrame) -
         s, (F.col("kind") == "service") & (F.col("target_id") == F.col("_sid")), "left"
     )
     unit = (
-        F.when(F.col("kind") == "service", F.col("_service_price"))
+        F.when(F.coalesce(F.col("quantity") < 1, F.lit(True)), F.lit(None))
+        .when(F.col("kind") == "service", F.col("_service_price"))
         .when(F.col("target_id").isNull(), F.lit(0))
         .otherwise(F.col("_tier_price"))
     )
-    outcome = F.when(unit.isNull(), "unknown_target").otherwise("priced")
+    outcome = F.when(F.coalesce(F.col("quantity") < 1, F.lit(True)), "bad_quantity").when(unit.isNull(), "unknown_target").otherwise("priced")
     return j.select(
         "request_id", "kind", "target_id", "quantity", unit.cast("decimal(12,2)").alias("unit_price"),
         F.when(unit.isNotNull(), unit * F.col("quantity")).cast(TOTAL).alias("total"), outcome.alias("outcome"),

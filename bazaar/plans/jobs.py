@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import parse_body
-from bazaar.operators import accounts, admission, ingest, listings, maintenance, payments, payouts, pricing, reports, reservations, social, snapshots, views
+from bazaar.operators import accounts, admission, closing, ingest, listings, maintenance, payments, payouts, pricing, reports, reservations, social, snapshots, views
 from bazaar.plans.money import MoneyFlow
 from bazaar.session import cut_lineage
 from bazaar.sources.requests import distinct_requests, request_log_load
@@ -244,3 +244,21 @@ def intake_listings(spark: SparkSession, folder: str, out: str) -> None:
         rows = table.drop(*filled).join(accepted.select(key, *filled), key).select(*table.columns)
         append_table(rows.withColumns({c: v for c, v in start.items() if c in table.columns}), out, name)
     write_table(judged.filter(F.col("outcome") != "accepted").select("kind", "listing_id", F.col("outcome").alias("reason")), out, "listings_quarantine")
+
+
+def close_months(spark: SparkSession, folder: str, out: str) -> None:
+    """What the platform owes its customers at the end of each month."""
+    f = MoneyFlow(spark, folder)
+    write_table(closing.liability_close(f.wallet, f.points, f.t.users), out, "liability_close")
+
+
+def merge_accounts(spark: SparkSession, folder: str, out: str) -> None:
+    """Users without merged accounts, their money and points summed; all activity under the remaining ids; the map between them."""
+    t = Tables(spark, folder)
+    merges = cut_lineage(ingest.account_merges(t.users))
+    sums = closing.merged_accounts(t.users, t.food_orders, t.reservations, t.stays, t.ticket_purchases, t.api_requests)
+    sums = sums.select("user_id", F.col("wallet_balance").cast("decimal(12,2)").alias("wallet_balance"), F.col("loyalty_points").cast("int").alias("loyalty_points"))
+    write_table(t.users.drop("wallet_balance", "loyalty_points").join(sums, "user_id").select(*t.users.columns), out, "users")
+    for name in ("food_orders", "reservations", "stays", "ticket_purchases", "api_requests"):
+        write_table(closing.with_remaining_user(getattr(t, name), merges), out, name)
+    write_table(merges.select("user_id", F.col("winner_id").alias("remaining_user_id")), out, "merged_accounts")

@@ -92,3 +92,13 @@ def test_listings_and_payouts_are_taken_in(spark, folder, out):
     assert drawn > 0 and drawn + left == t.payout_balances.agg(F.sum("available_payout")).first()[0]
     jobs.open_kyc_records(spark, folder, f"{out}/kyc")
     assert read(spark, out, "kyc", "kyc").filter("kyc_status = 'pending'").count() > 0
+
+
+def test_merged_accounts_keep_all_activity(spark, folder, out):
+    jobs.merge_accounts(spark, folder, f"{out}/merged")
+    t = Tables(spark, folder)
+    users, merged = read(spark, out, "merged", "users"), read(spark, out, "merged", "merged_accounts")
+    assert users.count() + merged.count() == t.users.count() and merged.count() > 0 and users.columns == t.users.columns
+    for name in ("food_orders", "api_requests"):
+        moved = read(spark, out, "merged", name)
+        assert moved.count() == getattr(t, name).count() and moved.join(merged, "user_id", "left_semi").count() == 0
