@@ -89,8 +89,11 @@ def admit_capacity(api_requests: DataFrame, reservations: DataFrame, venues: Dat
 
 # ------------------------------------------------------------------ tickets
 
-def admit_tickets(api_requests: DataFrame, listings: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Admit ticket purchase requests in order against type stock, event capacity and the per-purchase maximum."""
+TICKET_DECISION = "request_id bigint, event_id bigint, ticket_type_id bigint, quantity int, outcome string"
+
+
+def ticket_contest(api_requests: DataFrame, listings: DataFrame, purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ticket purchase requests that fail by themselves, and those that contend for stock, with caps and earlier sales."""
     r = requests_on(api_requests, pattern=EVENT_PURCHASE).select(
         "request_id", "received_at", F.col("path_id").alias("event_id"),
         F.try_variant_get("v", "$.ticket_type_id", "bigint").alias("ticket_type_id"),
@@ -120,7 +123,11 @@ def admit_tickets(api_requests: DataFrame, listings: DataFrame, purchases: DataF
         F.coalesce("_type_sold0", F.lit(0)).cast("bigint").alias("_type_sold0"),
         F.coalesce("_event_sold0", F.lit(0)).cast("bigint").alias("_event_sold0"),
     )
+    return decided, contested
+
 
+def decide_tickets(contested: DataFrame) -> DataFrame:
+    """Decide contending requests in order per event. One whose column `_funded` is false holds no tickets."""
     def init(row):
         return {"event": int(row["_event_sold0"]), "types": {}}
 
@@ -136,15 +143,21 @@ def admit_tickets(api_requests: DataFrame, listings: DataFrame, purchases: DataF
             outcome = "event_full"
         elif q > int(row["max_per_person"]):
             outcome = "over_limit"
+        elif not row.get("_funded", True):
+            outcome = "insufficient"
         else:
             outcome = "accepted"
             state["types"][tid] = sold_t + q
             state["event"] += q
         return state, {"request_id": row["request_id"], "event_id": row["event_id"], "ticket_type_id": tid, "quantity": q, "outcome": outcome}
 
-    schema = "request_id bigint, event_id bigint, ticket_type_id bigint, quantity int, outcome string"
-    folded = ordered_fold(contested, ["event_id"], ["received_at", "request_id"], init, step, schema)
-    return decided.unionByName(folded)
+    return ordered_fold(contested, ["event_id"], ["received_at", "request_id"], init, step, TICKET_DECISION)
+
+
+def admit_tickets(api_requests: DataFrame, listings: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Admit ticket purchase requests in order against type stock, event capacity and the per-purchase maximum."""
+    decided, contested = ticket_contest(api_requests, listings, purchases)
+    return decided.unionByName(decide_tickets(contested))
 
 
 # ------------------------------------------------------------------ stays

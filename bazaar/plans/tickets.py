@@ -1,13 +1,18 @@
-"""Door-scan jobs over one snapshot folder."""
+"""Ticket checkouts and door scans over one snapshot folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import tickets
+from bazaar.operators import checkout, tickets
 from bazaar.sources.tables import Tables
 
 
+def ticket_checkout(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return checkout.ticket_checkout(t.api_requests, t.event_listings, t.ticket_purchases, t.users)
+
+
 def redeem_tickets(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return tickets.redeem_tickets(t.api_requests, t.ticket_purchases, t.event_listings)
