@@ -15,7 +15,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
@@ -24,6 +24,7 @@ from bazaar.llm.documents import settle
 
 SUBSPACES, CODES = 8, 32
 BLOCK = 2_000
+QUERIES = 20_000
 
 
 def unit(v) -> np.ndarray | None:
@@ -98,11 +99,18 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.9, sample: int = 20_000,
 
     usable = classes.filter(F.length("v") == 8 * dims)
     placed = settle(usable.select("id", "copies", "v", nearest("v").alias("lists")))
-    sizes = {r["l"]: r["n"] for r in placed.groupBy(F.col("lists")[0].alias("l")).agg(F.count("*").alias("n")).collect()}
-    blocks = F.array(*[F.lit(max(1, -(-sizes.get(i, 0) // BLOCK))) for i in range(len(centres))])
-    members = placed.select(F.col("lists")[0].alias("list"), F.pmod(F.xxhash64("id"), F.get(blocks, F.col("lists")[0])).cast("int").alias("block"), "id", "copies", "v")
-    queries = placed.select(F.explode("lists").alias("list"), "id", "v")
-    queries = queries.select("list", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("list")) - 1)).alias("block"), "id", "v")
+    def blocks_of(rows: DataFrame, size: int) -> Column:
+        """For each list, into how many blocks of about this size its rows are dealt."""
+        sizes = {r["list"]: r["count"] for r in rows.groupBy("list").count().collect()}
+        return F.array(*[F.lit(max(1, -(-sizes.get(i, 0) // size))) for i in range(len(centres))])
+
+    dealt = lambda blocks: F.pmod(F.xxhash64("id"), F.get(blocks, F.col("list"))).cast("int")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("list")) - 1))
+    asking = placed.select("id", "copies", "v", F.col("lists")[0].alias("home"), F.explode("lists").alias("list"))
+    members = placed.withColumn("list", F.col("lists")[0])
+    of_members, of_queries = blocks_of(members, BLOCK), blocks_of(asking, QUERIES)
+    members = members.select("list", dealt(of_members).alias("block"), each(of_queries).alias("part"), "id", "copies", "v", "lists")
+    queries = asking.select("list", each(of_members).alias("block"), dealt(of_queries).alias("part"), "id", "copies", "v", "home")
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         names = ["a", "b", "n"]
@@ -124,11 +132,16 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.9, sample: int = 20_000,
             np.minimum.at(root, mp[j], low)
             if (root == old).all():
                 break
-        links = np.bincount(qp[i], weights=copies[j], minlength=len(ids)).astype(np.int64)
+        # A member that doesn't ask the query's own list won't find this link itself, so it is counted for both here.
+        links = np.bincount(qp[i], weights=copies[j], minlength=len(ids))
+        asks = np.array(left["lists"].tolist())
+        unseen = (asks[j] != right["home"].to_numpy()[i][:, None]).all(axis=1)
+        links += np.bincount(mp[j[unseen]], weights=right["copies"].to_numpy()[i[unseen]], minlength=len(ids))
+        links = links.astype(np.int64)
         out = pd.DataFrame({"a": ids, "b": ids[root], "n": links})
         return out[(out["a"] != out["b"]) | (out["n"] > 0)]
 
-    links = settle(members.groupBy("list", "block").cogroup(queries.groupBy("list", "block")).applyInPandas(compare, "a long, b long, n long"))
+    links = settle(members.groupBy("list", "block", "part").cogroup(queries.groupBy("list", "block", "part")).applyInPandas(compare, "a long, b long, n long"))
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "id")
     found = classes.select("key", "id", "copies").join(counts, "id", "left").join(groups, "id", "left")

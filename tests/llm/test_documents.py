@@ -250,6 +250,22 @@ def test_vectors_link_by_cosine(spark):
     assert got == {1: (2, 1), 2: (2, 1), 7: (2, 1), **{i: (0, i) for i in (3, 4, 5, 6, 8)}}
 
 
+def test_links_across_many_lists(spark):
+    # Made up for the test: families of vectors around random directions, indexed in about a hundred lists.
+    rng = np.random.default_rng(6)
+    base = np.repeat(rng.normal(size=(400, 16)), 5, axis=0)
+    x = base + rng.normal(size=base.shape) * 0.22
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in vectors.vector_groups(rows, per_list=20).collect()}
+    found = np.array([got[i]["n_links"] for i in range(len(x))])
+    wanted = near.sum(axis=1) - 1
+    assert (found <= wanted).all() and found.sum() >= 0.97 * wanted.sum() > 0
+    pairs = np.argwhere(np.triu(near, 1)).tolist()
+    assert np.mean([got[a]["component_id"] == got[b]["component_id"] for a, b in pairs]) >= 0.97
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert substrings.without_repeats(none).count() == near_duplicates.keep_one_per_group(none).count() == packing.pack_documents(none).count() == 0
