@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.documents import read_documents, settle, whole_row
+from bazaar.llm.documents import marked, read_documents, settle, whole_row
 
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -141,8 +141,13 @@ def accepted(cutoffs: dict[tuple[int, str], float], m: str = "m") -> Column:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns. Cutoffs are fitted on those that labels cover."""
-    covered = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents that pass, with their own columns. Cutoffs are fitted on those that labels cover.
+
+    A document without text or with too few words goes, and repeated rows are judged alike.
+    """
+    key = F.col("doc_id").cast("string").alias("key")
+    # A bit table finds the labelled documents, so that measures are joined with labels instead of texts.
+    covered = marked(docs.select("doc_id", "text", key), labels.select(key)).filter("marked")
     cutoffs = fit_cutoffs(measure(covered.select("doc_id", "text")).select("row.doc_id", "m"), labels)
     return measure(docs).filter(accepted(cutoffs)).select("row.*")
 
