@@ -5,9 +5,9 @@ several sorted orders of its signature, every order starting at another place of
 order that share at least the first few hashes are candidates if their signatures agree well enough: a
 dense region is thereby split by ever longer prefixes, a sparse one only by the shortest.
 
-Candidates are confirmed on the full shingle sets, each class's most similar neighbour first. What that
-leaves in one group needs no more links, so of the other candidates only those between groups are
-compared. Further passes sort dense regions by other hashes, which brings new neighbours together, until
+Candidates are confirmed on the full shingle sets, the most similar pair of each class and then of each
+group first. What that leaves in one group needs no more links, so of the other candidates only those
+between groups are compared. Further passes sort dense regions by other hashes, which brings new neighbours together, until
 a pass finds few further links. Orders are cut into ranges, not by region, so a large group of copies
 spreads over many tasks.
 
@@ -257,23 +257,30 @@ def linked_sets(docs: DataFrame, described: DataFrame, percent: int) -> DataFram
     def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
         return settle(connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
 
+    def between_groups(pairs: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            known = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+            pairs = pairs.join(known, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+        return pairs.filter("group_a != group_b").join(tried, ["a", "b"], "left_anti")
+
     regions = settle(shared_regions(classes))
-    groups = tried = None
+    groups = classes.limit(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
+    tried = classes.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
     for step in count():
-        pairs = candidates(regions, classes, max(0, step - 1), least_agreement(percent))
-        if not step:
-            each = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b", "agree")
-            best = F.max_by(F.struct("a", "b"), F.struct("agree", -F.col("a"), -F.col("b")))
-            tried = settle(each.groupBy("node").agg(best.alias("p")).select("p.*").distinct())
-            groups = settle(connected_components(confirm(tried)))
-        else:
-            pairs = settle(pairs.join(tried, ["a", "b"], "left_anti").select("a", "b"))
-            found = confirm(pairs)
-            tried = tried.unionByName(pairs)
-            groups = joined(groups, found)
+        pairs = settle(candidates(regions, classes, step, least_agreement(percent)))
+        # At first only the likeliest pair of each group is compared: what that joins needs no more links.
+        for best_only in (True, True, False) if not step else (False,):
+            some = between_groups(pairs)
+            if best_only:
+                each = some.select(F.explode(F.array("group_a", "group_b")).alias("group"), "a", "b", "agree")
+                best = F.max_by(F.struct("a", "b"), F.struct("agree", -F.col("a"), -F.col("b")))
+                some = each.groupBy("group").agg(best.alias("p")).select("p.*").distinct()
+            some = settle(some.select("a", "b"))
+            found = confirm(some)
+            tried, groups = tried.unionByName(some), joined(groups, found)
         grouped = regions.drop("group").join(groups.withColumnRenamed("node", "id"), "id", "left")
         regions = settle(open_regions(grouped.select("region", "tree", "id", F.coalesce("component", "id").alias("group"))))
-        if step and 100 * found.count() <= regions.select("id").distinct().count():
+        if 100 * found.count() <= regions.select("id").distinct().count():
             break
     # In smaller regions every pair was a candidate.
     dense = regions.groupBy("region").count().filter(F.col("count") > NEAREST + 1)
