@@ -272,3 +272,12 @@ def test_empty_tables(spark, docs):
     assert secrets.redact_secrets(none).count() == 0 and language.labelled_sample(none) == []
     assert language_model.score_texts(none.selectExpr("doc_id", "false AS held_out", "text")).count() == 0
     assert vectors.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_good_documents_stay(spark):
+    # Made up for the test: plain texts, short and repetitive ones, and labels as text ids would come.
+    plain = " ".join(f"word{i}" for i in range(40))
+    rows = spark.createDataFrame([(1, plain), (2, "too short"), (3, "again and " * 50), (4, None), (None, plain), (1, plain)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1)], "doc_id long, quality int")
+    assert Counter(r["doc_id"] for r in quality.keep_good(rows, labels).collect()) == Counter([1, 1, None])
+    assert quality.keep_good(rows.limit(0), labels.limit(0)).count() == 0
