@@ -1,6 +1,7 @@
 """Language identification by averaged embeddings of hashed character sequences and a linear softmax.
 
-The classifier is trained by stochastic gradient descent on a bounded sample of labelled documents.
+The classifier is trained by stochastic gradient descent on a bounded sample of labelled documents,
+whose whole texts are reduced to counts per hash bucket before they leave their tasks.
 A text's embedding is the mean over all its 3- and 4-byte sequences, so embeddings and output layer
 fold into one table of class scores per hash bucket, and whole texts are scored by lookups. Scores
 are calibrated on a held-back part of the sample; below `reject_below` a prediction counts as unsure.
@@ -10,19 +11,20 @@ A text that is null or has no letter is `und` with score 0.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from bazaar.llm.documents import in_fold, read_documents
 
 BUCKETS = 1 << 14
 BLOCK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -33,13 +35,17 @@ class LanguageModel:
     scale: float = 1.0
     reject_below: float = 0.0
 
-    def probabilities(self, text: str) -> np.ndarray:
-        data, total, n = text.lower().encode(), np.zeros(len(self.languages)), 0
-        for at in range(0, len(data), BLOCK):
-            keys = buckets_of(data[max(0, at - 3):at + BLOCK])
-            total += np.bincount(keys, minlength=BUCKETS) @ self.table
-            n += len(keys)
-        return softmax(self.scale * (total / max(n, 1) + self.bias))
+    def probabilities(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return softmax(self.scale * (counts @ self.table[keys] / max(counts.sum(), 1) + self.bias))
+
+
+def features_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hash buckets that the sequences of a whole text fall into, and how many fall into each."""
+    data, total = text.lower().encode(), np.zeros(BUCKETS, dtype=np.int64)
+    for at in range(0, len(data), BLOCK):
+        total += np.bincount(buckets_of(data[max(0, at - 3):at + BLOCK]), minlength=BUCKETS)
+    keys = np.flatnonzero(total)
+    return keys, total[keys]
 
 
 def buckets_of(data: bytes) -> np.ndarray:
@@ -54,19 +60,18 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum()
 
 
-def train(samples: list[tuple[str, str]], dims: int = 8, passes: int = 4, rate: float = 2.0, seed: int = 7) -> LanguageModel | None:
-    """Fit on (text, language) pairs; every fifth is held back for calibration. None without samples."""
+def train(samples: list[tuple[tuple[np.ndarray, np.ndarray], str]], dims: int = 8, passes: int = 4, rate: float = 2.0, seed: int = 7) -> LanguageModel | None:
+    """Fit on pairs of features and language; every fifth is held back for calibration. None without samples."""
     if not samples:
         return None
     rng = np.random.default_rng(seed)
     languages = sorted({lang for _, lang in samples})
-    features = [np.unique(buckets_of(t.lower().encode()), return_counts=True) for t, _ in samples]
     target = [languages.index(lang) for _, lang in samples]
     fit = [i for i in range(len(samples)) if i % 5] or [0]
     embed, out, bias = rng.normal(0, 0.1, (BUCKETS, dims)), np.zeros((dims, len(languages))), np.zeros(len(languages))
     for step in range(passes):
         for i in rng.permutation(fit):
-            keys, counts = features[i]
+            keys, counts = samples[i][0]
             weight = counts / counts.sum()
             mean = weight @ embed[keys]
             error = softmax(mean @ out + bias)
@@ -76,23 +81,29 @@ def train(samples: list[tuple[str, str]], dims: int = 8, passes: int = 4, rate:
             bias -= rate / 40 * error
     model = LanguageModel(languages, embed @ out, bias)
     held = [i for i in range(len(samples)) if i % 5 == 0]
-    raw = [model.probabilities(samples[i][0]) for i in held]
+    raw = [model.probabilities(*samples[i][0]) for i in held]
     loss = lambda s: -sum(np.log(max(softmax(s * np.log(p + 1e-12))[target[i]], 1e-12)) for i, p in zip(held, raw))
     model.scale = min((0.5, 0.7, 1.0, 1.5, 2.0, 3.0, 5.0), key=loss)
-    right = [p.max() for i, p in ((i, model.probabilities(samples[i][0])) for i in held) if p.argmax() == target[i]]
+    right = [p.max() for i, p in ((i, model.probabilities(*samples[i][0])) for i in held) if p.argmax() == target[i]]
     model.reject_below = float(np.quantile(right, 0.01)) if right else 0.0
     return model
 
 
-def labelled_sample(docs: DataFrame, per_language: int = 400, chars: int = 2000) -> list[tuple[str, str]]:
-    """About so many labelled documents of each language, chosen by hash, with their first characters."""
-    labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count")).limit(500).collect()}
-    if not counts:
-        return []
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
-    return [(r["text"], r["lang"]) for r in chosen.select(F.substring("text", 1, chars).alias("text"), "lang").orderBy(F.xxhash64("doc_id")).limit(len(counts) * per_language * 2).collect()]
+@F.pandas_udf(StructType().add("keys", BinaryType()).add("counts", BinaryType()))
+def packed_features(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([[part.astype(np.int32).tobytes() for part in features_of(t)] for t in texts], columns=["keys", "counts"])
+
+
+def labelled_sample(docs: DataFrame, per_language: int = 400, rows: int = 5_000) -> list[tuple[tuple[np.ndarray, np.ndarray], str]]:
+    """Features and language of about so many labelled documents of each language, and of at most `rows` in all.
+
+    A hash of id and text chooses them, so the same table gives the same sample.
+    """
+    labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    chosen = labelled.join(sizes, "lang").filter(F.pmod("draw", F.lit(1_000_000)) * F.col("n") < 1_000_000 * per_language)
+    sample = chosen.select("lang", "draw", packed_features("text").alias("f")).orderBy("draw", "lang").limit(rows).collect()
+    return [((np.frombuffer(r["f"]["keys"], dtype=np.int32), np.frombuffer(r["f"]["counts"], dtype=np.int32)), r["lang"]) for r in sample]
 
 
 def identify(text: pd.Series, model: LanguageModel | None) -> pd.DataFrame:
@@ -101,7 +112,7 @@ def identify(text: pd.Series, model: LanguageModel | None) -> pd.DataFrame:
         if not model or not isinstance(t, str) or not LETTER.search(t):
             rows.append(("und", 0.0, True))
             continue
-        p = model.probabilities(t)
+        p = model.probabilities(*features_of(t))
         rows.append((model.languages[int(p.argmax())], float(p.max()), bool(p.max() < model.reject_below)))
     return pd.DataFrame(rows, columns=["lang_pred", "score", "unsure"])
 

@@ -196,10 +196,19 @@ def test_every_row_is_segmented(docs):
 
 def test_languages_and_rejection():
     samples = [(f"the thing with that {i}", "en") for i in range(40)] + [(f"der das nicht und {i}", "de") for i in range(40)]
-    model = language.train(samples)
+    model = language.train([(language.features_of(text), lang) for text, lang in samples])
     import pandas as pd
-    got = language.identify(pd.Series(["that is the thing", "und nicht der", None, "12 34", ""]), model)
-    assert list(got["lang_pred"]) == ["en", "de", "und", "und", "und"] and list(got["score"][2:]) == [0, 0, 0]
+    got = language.identify(pd.Series(["that is the thing", "und nicht der", None, "12 34", "", "\u00bd \u00b2"]), model)
+    assert list(got["lang_pred"]) == ["en", "de", "und", "und", "und", "und"] and list(got["score"][2:]) == [0, 0, 0, 0]
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made up for the test: the words that tell the languages apart stand only at the end of long texts.
+    own = {"en": "the thing with that ", "de": "der das nicht und "}
+    rows = [(i, "1 2 3 4 5 6 7 8 9 " * 300 + own[lang] * 200, lang) for i, lang in enumerate(["en", "de"] * 20)]
+    sample = language.labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    model = language.train(sample)
+    assert len(sample) == 40 and all(model.languages[model.probabilities(*features).argmax()] == lang for features, lang in sample)
 
 
 def test_disguised_words_are_restored(spark):
