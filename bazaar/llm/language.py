@@ -100,9 +100,13 @@ def labelled_sample(docs: DataFrame, per_language: int = 400, rows: int = 5_000)
     A hash of id and text chooses them, so the same table gives the same sample.
     """
     labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    chosen = labelled.join(sizes, "lang").filter(F.pmod("draw", F.lit(1_000_000)) * F.col("n") < 1_000_000 * per_language)
-    sample = chosen.select("lang", "draw", packed_features("text").alias("f")).orderBy("draw", "lang").limit(rows).collect()
+    # Rows are chosen by language and draw alone. They are few, so texts needn't move to meet them.
+    draws = labelled.groupBy("lang", "draw").count()
+    sizes = draws.groupBy("lang").agg(F.count("*").alias("n"))
+    chosen = draws.join(sizes, "lang").filter(F.pmod("draw", F.lit(1_000_000)) * F.col("n") < 1_000_000 * per_language)
+    chosen = chosen.select("lang", "draw").orderBy("draw", "lang").limit(rows)
+    texts = labelled.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text"))
+    sample = texts.select("lang", "draw", packed_features("text").alias("f")).orderBy("draw", "lang").collect()
     return [((np.frombuffer(r["f"]["keys"], dtype=np.int32), np.frombuffer(r["f"]["counts"], dtype=np.int32)), r["lang"]) for r in sample]
 
 
