@@ -35,6 +35,8 @@ JOBS = {
     "listings": jobs.intake_listings,
     "month-close": jobs.close_months,
     "merge-accounts": jobs.merge_accounts,
+    "references": jobs.audit_references,
+    "chat-export": jobs.load_chat_export,
 }
 
 

@@ -131,6 +131,28 @@ def search_log_answers(api_requests: DataFrame, venues: DataFrame, limit: int =
     )
 
 
+def search_conversion(api_requests: DataFrame, venues: DataFrame, food_orders: DataFrame, reservations: DataFrame, days: int = 7) -> DataFrame:
+    """Per place in the results of signed-in users' searches: venues shown, and those the searcher then ordered from or reserved.
+
+    An order or reservation counts when it follows the search within so many days. Time is cut into blocks
+    of that length. Such a visit lies in the search's own block, then the last one there comes after the search,
+    or in the next block, then the first one there comes soon enough. So two times per user, venue and block do.
+    """
+    signed_in = api_requests.filter("user_id IS NOT NULL")
+    length = days * 86_400_000_000
+    at = lambda c: F.unix_micros(c)
+    block = lambda c: F.floor(at(c) / F.lit(length)).alias("block")
+    visits = food_orders.select("user_id", "venue_id", "created_at").unionByName(reservations.select("user_id", "venue_id", "created_at"))
+    by_block = visits.groupBy("user_id", "venue_id", block("created_at")).agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    own = by_block.select("user_id", "venue_id", "block", "last", F.lit(None).cast("timestamp").alias("next"))
+    before = by_block.select("user_id", "venue_id", (F.col("block") - 1).alias("block"), F.lit(None).cast("timestamp").alias("last"), F.col("first").alias("next"))
+    near = own.unionByName(before).groupBy("user_id", "venue_id", "block").agg(F.max("last").alias("last"), F.max("next").alias("next"))
+    searches = signed_in.filter(F.col("path").startswith("/api/venues?")).select("request_id", "user_id", "received_at", block("received_at")).distinct()
+    shown = search_log_answers(signed_in, venues).join(searches, "request_id").join(near, ["user_id", "venue_id", "block"], "left")
+    converted = (F.col("last") > F.col("received_at")) | (at("next") - at("received_at") <= length)
+    return shown.groupBy("rank").agg(F.count("*").alias("shown"), F.count_if(converted).alias("converted")).withColumn("rate", F.col("converted") / F.col("shown"))
+
+
 def property_search(
     properties: DataFrame,
     stays: DataFrame,

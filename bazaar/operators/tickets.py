@@ -65,7 +65,7 @@ def redeem_tickets(api_requests: DataFrame, purchases: DataFrame, listings: Data
     known_then = F.struct("_first.received_at", "_first.request_id") <= F.struct("received_at", "request_id")
     return j.select(
         "request_id",
-        F.when(F.col("_issued"), F.col("ticket_code")).alias("ticket_code"),
+        "ticket_code",
         outcome.alias("outcome"),
         F.when(F.col("_issued") & F.coalesce(known_then, F.lit(False)), F.col("_first.received_at")).alias("first_used_at"),
     )

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import parse_body
-from bazaar.operators import accounts, admission, closing, ingest, listings, maintenance, payments, payouts, pricing, reports, reservations, social, snapshots, views
+from bazaar.operators import accounts, admission, closing, ingest, listings, maintenance, payments, payouts, pricing, references, reports, reservations, social, snapshots, views
 from bazaar.plans.money import MoneyFlow
 from bazaar.session import cut_lineage
+from bazaar.sources.chat_tree import read_thread_messages
 from bazaar.sources.requests import distinct_requests, request_log_load
 from bazaar.sources.sinks import append_table, write_table
 from bazaar.sources.tables import Tables
@@ -262,3 +263,15 @@ def merge_accounts(spark: SparkSession, folder: str, out: str) -> None:
     for name in ("food_orders", "reservations", "stays", "ticket_purchases", "api_requests"):
         write_table(closing.with_remaining_user(getattr(t, name), merges), out, name)
     write_table(merges.select("user_id", F.col("winner_id").alias("remaining_user_id")), out, "merged_accounts")
+
+
+def load_chat_export(spark: SparkSession, export: str, out: str) -> None:
+    """Flat message table of an exported tree of social and system threads."""
+    write_table(read_thread_messages(spark, export), out, "chat_messages")
+
+
+def audit_references(spark: SparkSession, folder: str, out: str) -> None:
+    """Counts per reference between the tables, and every row that points at nothing for review."""
+    t = Tables(spark, folder)
+    write_table(references.reference_audit(t), out, "reference_audit")
+    write_table(references.orphans(t), out, "orphans")

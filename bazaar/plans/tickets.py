@@ -35,7 +35,7 @@ t AS (SELECT p.*, (tp.purchase_id IS NOT NULL AND unit BETWEEN 1 AND tp.quantity
 v AS (SELECT *, coalesce(issued, false) AS iss, coalesce(issued AND merchant_id = owner, false) AS valid FROM t),
 f AS (SELECT code, arg_min(request_id, (received_at, request_id)) AS first_id, min(received_at) AS first_at
       FROM v WHERE valid GROUP BY code)
-SELECT v.request_id, CASE WHEN iss THEN v.code END AS ticket_code,
+SELECT v.request_id, v.code AS ticket_code,
        CASE WHEN NOT iss THEN 'not_found' WHEN NOT valid THEN 'wrong_vendor'
             WHEN f.first_id = v.request_id THEN 'admitted' ELSE 'already_used' END AS outcome,
        CASE WHEN iss AND (f.first_at, f.first_id) <= (v.received_at, v.request_id) THEN f.first_at END AS first_used_at

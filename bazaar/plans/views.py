@@ -240,6 +240,11 @@ def search_log_answers(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_log_answers(t.api_requests, t.venues)
 
 
+def search_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return search.search_conversion(t.api_requests, t.venues, t.food_orders, t.reservations)
+
+
 SEARCH_LOG_ANSWERS_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) request_id, path FROM api_requests
            WHERE method = 'GET' AND starts_with(path, '/api/venues?') AND status_code <> 429),
@@ -334,3 +339,15 @@ p AS (SELECT 'property' AS kind, property_id AS id, name FROM properties
 u AS (SELECT * FROM v UNION ALL SELECT * FROM e UNION ALL SELECT * FROM p)
 SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY id)::INTEGER AS rank, id, name FROM u
 """
+
+SEARCH_CONVERSION_SQL = f"""
+WITH answers AS ({SEARCH_LOG_ANSWERS_SQL}),
+searches AS (SELECT DISTINCT request_id, user_id, received_at FROM api_requests WHERE user_id IS NOT NULL),
+visits AS (SELECT user_id, venue_id, created_at FROM food_orders UNION ALL SELECT user_id, venue_id, created_at FROM reservations),
+shown AS (
+    SELECT rank, EXISTS (FROM visits v WHERE v.user_id = s.user_id AND v.venue_id = a.venue_id
+                         AND v.created_at > s.received_at AND v.created_at <= s.received_at + INTERVAL 7 DAY) AS converted
+    FROM answers a JOIN searches s USING (request_id)
+)
+SELECT rank, count(*) AS shown, count(*) FILTER (converted) AS converted, count(*) FILTER (converted) / count(*) AS rate FROM shown GROUP BY rank
+"""

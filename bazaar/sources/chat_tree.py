@@ -19,6 +19,16 @@ METADATA = (
 CHAT_TREE_SCHEMA = f"chat_id string, messages map<string,{MESSAGE}>, metadata {METADATA}"
 
 
+THREADS_SCHEMA = "thread_id string, messages map<string,struct<sender_id:bigint,type:string,text:string,timestamp:bigint>>"
+
+
+def read_thread_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The messages of an export of social and system threads (one thread per JSON line), one row each."""
+    threads = spark.read.schema(THREADS_SCHEMA).json(path)
+    m = threads.select("thread_id", F.explode("messages").alias("message_key", "m"))
+    return m.select("thread_id", "message_key", "m.sender_id", "m.type", "m.text", F.timestamp_millis("m.timestamp").alias("sent_at"))
+
+
 def read_chat_tree(spark: SparkSession, path: str) -> DataFrame:
     """Typed read of the exported chats (JSON Lines, declared schema)."""
     return spark.read.schema(CHAT_TREE_SCHEMA).json(path)

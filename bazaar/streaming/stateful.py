@@ -90,7 +90,7 @@ def ticket_redemption_stream(scans: DataFrame, purchases: DataFrame, listings: D
         listings.select("event_id", F.col("merchant_id").alias("_owner")), "event_id", "left"
     ).withColumn("_valid", F.col("_issued") & F.coalesce(F.col("merchant_id") == F.col("_owner"), F.lit(False)))
     unknown = s.filter(~F.col("_issued")).select(
-        "request_id", F.lit(None).cast("string").alias("ticket_code"), F.lit("not_found").alias("outcome"),
+        "request_id", "ticket_code", F.lit("not_found").alias("outcome"),
         F.lit(None).cast("timestamp").alias("first_used_at"),
     )
     issued = s.filter("_issued").select("request_id", "received_at", "ticket_code", F.col("_valid").alias("valid"))
