@@ -1,9 +1,11 @@
 import pytest
 
+from bazaar.operators import ingest
 from bazaar.plans import activity as A
 from bazaar.plans import ingest as I
 from bazaar.plans import pricing as P
 from bazaar.plans import views as V
+from tests.builders import request, requests_table, table
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -91,3 +93,12 @@ def test_venue_slugs_unique_and_well_formed(spark, sf):
     bad = slugs.filter((F.length(suffix) != 5) | (F.col("slug") != F.concat("slug_base", F.lit("-"), suffix)))
     assert bad.count() == 0
     assert slugs.filter(F.col("slug_base").rlike("[^a-z0-9-]")).count() == 0
+
+
+def test_approved_reviews_carry_names(spark):
+    # Made up for the test: reviews by known and unknown users, of known and unknown venues, and a rejected one.
+    sent = [(1, 7, 5), (1, 8, 4), (2, 7, 3), (1, 7, 6)]
+    log = requests_table(spark, [request("/api/reviews", {"venue_id": v, "rating": r, "comment": "fine"}, user_id=u, request_id=i) for i, (u, v, r) in enumerate(sent)])
+    users, venues = table(spark, "users", [{"user_id": 1, "full_name": "Ann"}]), table(spark, "venues", [{"venue_id": 7, "name": "Grill"}])
+    got = ingest.reviews_with_author(ingest.review_submissions(log), users, venues)
+    assert sorted(map(tuple, got.collect())) == [(0, 7, "Grill", 1, "Ann", 5, "fine"), (1, 8, None, 1, "Ann", 4, "fine"), (2, 7, "Grill", 2, None, 3, "fine")]
