@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.documents import in_fold, read_documents, settle
+from bazaar.llm.documents import in_fold, marked, read_documents, settle
 
 #: Letters that a sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou"}
@@ -100,17 +100,20 @@ def terms(words) -> set[str]:
     return {t for w in words if w for t in (w, w[:4] + "-", w[:5] + "-")}
 
 
-def sample_of(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> DataFrame:
-    """Distinct (text, toxic) of at most so many labelled documents, chosen by a hash of their ids."""
-    known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return settle(docs.filter("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct())
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Distinct (text, toxic) of all labelled documents. Only their texts move between tasks, and once."""
+    known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").alias("key"), "toxic").distinct()
+    texts = docs.filter("text IS NOT NULL").select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("text_key"))
+    ids = marked(texts.select(F.col("doc_id").alias("key"), "text_key"), known).filter("marked")
+    wanted = settle(ids.join(known, "key").select(F.col("text_key").alias("key"), "toxic").distinct())
+    found = marked(texts.select(F.col("text_key").alias("key"), "text"), wanted).filter("marked").groupBy("key").agg(F.first("text").alias("text"))
+    return settle(found.join(wanted, "key").select("text", "toxic"))
 
 
 def fit_terms(labelled: DataFrame, min_docs: int = 5, sure: float = 0.6) -> dict[str, float]:
     """The share of toxic texts for each term whose share surely lies above `sure` (Wilson bound).
 
-    labelled: text and toxic (0 or 1), a bounded sample.
+    labelled: text and toxic (0 or 1).
     """
     words = F.array_distinct(F.transform(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(EDGES))))
     start = lambda w, n: F.concat(F.substring(w, 1, n), F.lit("-"))
@@ -123,7 +126,7 @@ def fit_terms(labelled: DataFrame, min_docs: int = 5, sure: float = 0.6) -> dict
 
 
 def letter_model(texts: DataFrame) -> LetterModel:
-    """Letters of all plain words of a bounded sample."""
+    """Letters of all plain words of the texts."""
     words = texts.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("w")).filter(F.col("w").rlike(r"^\p{L}{1,30}$")).groupBy("w").count()
     padded = F.concat(F.lit("  "), "w", F.lit(" "))
     triples = F.transform(F.sequence(F.lit(1), F.length("w") + 1), lambda i: F.substring(padded, i, F.lit(3)))
@@ -146,8 +149,8 @@ def scorer(shares: dict[str, float], letters: LetterModel):
 
 
 def toxicity_report(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
-    """Every document's toxicity, learned from two thirds of the labelled ones."""
+    """Every document's toxicity, learned from all labelled ones outside the held-out fold."""
     docs = read_documents(spark, folder).select("doc_id", "text")
-    labelled = sample_of(docs, spark.read.parquet(f"{folder}/labels.parquet").filter(~in_fold(3, 1)))
+    labelled = labelled_texts(docs, spark.read.parquet(f"{folder}/labels.parquet").filter(~in_fold(3, 1)))
     score = F.pandas_udf(scorer(fit_terms(labelled), letter_model(labelled)), "double")
     return docs.select("doc_id", in_fold(3, 1).alias("held_out"), score("text").alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -221,6 +221,14 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.words_of("", letters) == set()
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # Made up for the test: more labelled texts than fit a small sample, two copies, and texts without a label.
+    docs = spark.range(60_003).selectExpr("id AS doc_id", "concat('text ', least(id, 60001)) AS text")
+    labels = spark.range(60_003).selectExpr("id AS doc_id", "if(id = 7, NULL, cast(id % 2 = 0 OR id > 60000 AS int)) AS toxic")
+    got = toxicity.labelled_texts(docs.unionByName(spark.createDataFrame([(70_000, "no label"), (3, None)], "doc_id long, text string")), labels)
+    assert got.count() == 60_001 and got.filter("text IN ('no label', 'text 7')").isEmpty()
+
+
 def test_backoff_scores_match_plain_counts_and_sum_to_one(spark):
     train = ["a b a c", "A b b", "c a b d", None, "a a"] + ["x y"] * 9
     probes = ["a", "d a", "y x new", "", None]
