@@ -74,7 +74,7 @@ def popular_venues(tried: DataFrame, venues: DataFrame) -> DataFrame:
     return ranked.join(above, "size").select("venue_id", "customers", share.alias("share"), (place + F.col("above")).alias("place"))
 
 
-def recommend_venues(tried: DataFrame, venues: DataFrame, top: int = 10, recent: int = 3, related: int = 20, trust: float = 200.0) -> DataFrame:
+def recommend_venues(tried: DataFrame, venues: DataFrame, top: int = 10, recent: int = 3, related: int = 20, trust: float = 200.0, per_task: int = 100_000) -> DataFrame:
     """user_id, pos, venue_id and score of the open venues that each customer is likeliest to try next.
 
     tried: (user_id, venue_id, first_at). For each venue it is counted which venue its customers tried next,
@@ -93,20 +93,35 @@ def recommend_venues(tried: DataFrame, venues: DataFrame, top: int = 10, recent:
     gain = F.col("n") - F.col("all") * F.col("share")
     pairs = pairs.join(leaving, "venue_id").join(popular.select(F.col("venue_id").alias("next"), "share"), "next").filter(gain > 0)
     best = F.row_number().over(Window.partitionBy("venue_id").orderBy(gain.desc(), "next"))
-    lifts = pairs.withColumn("best", best).filter(F.col("best") <= related).select("venue_id", "next", (gain / (F.col("all") + trust)).alias("lift"))
+    lifts = pairs.withColumn("best", best).filter(F.col("best") <= related).select("venue_id", "next", "share", (gain / (F.col("all") + trust)).alias("lift"))
 
     last = history.filter(F.col("step") > F.col("steps") - recent).select("user_id", "venue_id", F.least("steps", F.lit(recent)).alias("of"))
-    likely = last.join(lifts, "venue_id").groupBy("user_id", F.col("next").alias("venue_id")).agg(F.sum(F.col("lift") / F.col("of")).alias("lift"))
-    # The most popular venues beyond those already tried complete the choice; no other venue can get into it.
-    known = history.groupBy("user_id").agg((F.count("*") + top).cast("int").alias("n"))
-    common = known.select("user_id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("place")).join(popular.select("place", "venue_id"), "place")
-    choice = likely.unionByName(common.select("user_id", "venue_id", F.lit(0.0).alias("lift"))).groupBy("user_id", "venue_id").agg(F.sum("lift").alias("lift"))
-    choice = choice.join(tried.select("user_id", "venue_id"), ["user_id", "venue_id"], "left_anti").join(popular.select("venue_id", "share"), "venue_id")
-    choice = choice.withColumn("score", F.col("share") + F.col("lift"))
+    likely = last.join(lifts, "venue_id").select("user_id", F.col("next").alias("venue_id"), "share", (F.col("lift") / F.col("of")).alias("lift"))
+    common = most_popular(history.filter("step = 1").select("user_id", (F.col("steps") + top).cast("int").alias("n")), popular)
+    # Venues already tried are told by a missing share.
+    known = history.select("user_id", "venue_id", F.lit(None).cast("double").alias("share"), F.lit(0.0).alias("lift"))
+    # Each task takes about so many customers that its memory doesn't grow with the orders.
+    tasks = 1 + history.count() // per_task
+    choice = likely.unionByName(common.withColumn("lift", F.lit(0.0))).unionByName(known).repartition(tasks, "user_id").groupBy("user_id", "venue_id").agg(
+        F.max("share").alias("share"), F.sum("lift").alias("lift"), F.count_if(F.isnull("share")).alias("tried"))
+    choice = choice.filter("tried = 0").select("user_id", "venue_id", (F.col("share") + F.col("lift")).alias("score"))
     pos = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "venue_id"))
     return choice.withColumn("pos", pos).filter(F.col("pos") <= top).select("user_id", "pos", "venue_id", "score")
 
 
+def most_popular(customers: DataFrame, popular: DataFrame, front: int = 1000) -> DataFrame:
+    """(user_id, venue_id, share) of the n most popular venues for each customer (user_id, n).
+
+    Every customer needs the first places, so each task holds those: a join that shuffles by place would put
+    all customers into a few tasks. Only customers who need places beyond them take part in such a join.
+    """
+    venues = popular.select("place", "venue_id", "share")
+    first = customers.select("user_id", F.explode(F.sequence(F.lit(1), F.least("n", F.lit(front)))).alias("place"))
+    more = customers.filter(F.col("n") > front).select("user_id", F.explode(F.sequence(F.lit(front + 1), F.col("n"))).alias("place"))
+    rows = first.join(F.broadcast(venues.filter(F.col("place") <= front)), "place").unionByName(more.join(venues.filter(F.col("place") > front), "place"))
+    return rows.select("user_id", "venue_id", "share")
+
+
 def venue_recommendations(food_orders: DataFrame, venues: DataFrame) -> DataFrame:
     """Ten venues for each customer, learned without the venue that the customer tried last, so that they can be measured."""
     tried = first_orders(food_orders)

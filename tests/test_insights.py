@@ -1,6 +1,8 @@
 """Linked accounts, settlement, edits, occupancy, retention and recommendations."""
 
+import contextlib
 import datetime as dt
+import io
 import random
 from collections import defaultdict
 
@@ -125,6 +127,16 @@ def test_recommendations_follow_what_customers_try_together(spark):
     assert got.filter("user_id = 5000 AND pos = 1").first().venue_id == 51
 
 
+def test_all_customers_share_the_first_places(spark):
+    popular = spark.createDataFrame([(p, 10 + p, 1 / p) for p in range(1, 6)], "place int, venue_id long, share double")
+    got = insights.most_popular(spark.createDataFrame([(1, 1), (2, 2), (3, 4), (4, 9)], "user_id long, n int"), popular, front=2)
+    assert sorted((r.user_id, r.venue_id) for r in got.collect()) == [(1, 11), (2, 11), (2, 12), *[(3, v) for v in range(11, 15)], *[(4, v) for v in range(11, 16)]]
+    few = insights.most_popular(spark.range(1000).selectExpr("id AS user_id", "3 AS n"), popular).explain
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        few()
+    assert "BroadcastHashJoin" in plan.getvalue()
+
+
 def test_few_venues_are_all_recommended(spark):
     venues = table(spark, "venues", [{"venue_id": v, "is_live": v != 3, "is_deleted": v == 4} for v in range(6)])
     tried = spark.createDataFrame([(1, 0, ts(1))], "user_id bigint, venue_id bigint, first_at timestamp")
