@@ -36,9 +36,9 @@ class MoneyFlow:
     def earnings(self) -> DataFrame:
         t = self.t
         preorders = pricing.preorder_totals(t.reservations, t.menu_items)
-        return ledger.points_earnings(
+        return cut_lineage(ledger.points_earnings(
             t.ticket_purchases, t.stays, price_food_orders(t.food_orders, t.venues), t.food_orders, preorders
-        )
+        ))
 
     @cached_property
     def redemptions(self) -> DataFrame:
@@ -59,9 +59,9 @@ class MoneyFlow:
     @cached_property
     def wallet_base(self) -> DataFrame:
         t = self.t
-        return ledger.wallet_movements_base(
+        return cut_lineage(ledger.wallet_movements_base(
             self.topups, self.redemptions, self.stay_refunds, self.order_refunds, t.food_orders, t.stays, t.ticket_purchases
-        )
+        ))
 
     @cached_property
     def debits(self) -> DataFrame:

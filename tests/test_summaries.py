@@ -1,8 +1,12 @@
 """Jobs that combine checked parts: the combination is checked against DuckDB over the same parts."""
 
+from types import SimpleNamespace
+
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.plans import activity, money
+from tests.builders import table
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -72,3 +76,21 @@ def test_notification_outbox(spark, sf):
     FROM messages g JOIN expo u ON u.user_id = g.recipient_id WHERE g.recipient_id <> g.sender_id AND u.push
     """
     assert_same(activity.notification_outbox(spark, folder), con, sql)
+
+
+def test_wallet_movements_are_computed_once(spark):
+    flow = money.MoneyFlow(spark, "unused")
+    flow.t = SimpleNamespace(**{name: table(spark, name, []) for name in ("food_orders", "stays", "ticket_purchases")})
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("decimal(12,2)")
+    def checked(amount):
+        seen.add(1)
+        return amount
+
+    row = "request_id long, user_id long, received_at timestamp"
+    topups = spark.range(1).selectExpr("'a' AS reference", "id AS user_id", "cast(5 AS decimal(12,2)) AS amount", "timestamp'2025-01-01' AS credited_at")
+    vars(flow).update(topups=topups.withColumn("amount", checked("amount")), stay_refunds=spark.createDataFrame([], f"{row}, credited_amount decimal(12,2)"),
+                      order_refunds=spark.createDataFrame([], f"{row}, refund decimal(12,2)"),
+                      redemptions=spark.createDataFrame([], f"{row}, type string, outcome string, credit decimal(12,2)"))
+    assert [flow.wallet_base.count() and flow.wallet_base.first().amount for _ in range(3)] == [5, 5, 5] and seen.value == 1
