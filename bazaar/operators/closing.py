@@ -26,8 +26,8 @@ def liability_close(wallet: DataFrame, points: DataFrame, users: DataFrame) -> D
     flows = monthly(wallet, "amount", "wallet").join(monthly(points, "points", "points"), "month", "full")
     ends = flows.agg(F.min("month").alias("first"), F.max("month").alias("last"))
     calendar = ends.filter("first IS NOT NULL").select(F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("month"))
-    opening = users.agg(F.coalesce(F.sum("wallet_balance"), F.lit(0)).alias("wallet"), F.coalesce(F.sum("loyalty_points"), F.lit(0)).alias("points"))
-    months = calendar.join(flows, "month", "left").fillna(0, ["points_in", "points_out"]).crossJoin(opening)
+    opening = users.agg(F.struct(F.coalesce(F.sum("wallet_balance"), F.lit(0)).alias("wallet"), F.coalesce(F.sum("loyalty_points"), F.lit(0)).alias("points")).alias("opening"))
+    months = calendar.join(flows, "month", "left").fillna(0, ["points_in", "points_out"]).withColumn("opening", opening.scalar()).select("*", "opening.*")
     so_far = Window.orderBy("month")
     columns = []
     for name, kind in (("wallet", TOTAL), ("points", "bigint")):

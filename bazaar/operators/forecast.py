@@ -33,7 +33,7 @@ def venue_demand_forecast(food_orders: DataFrame, cutoff: str = "2025-12-01 00:0
         F.map_from_entries(F.collect_list(F.struct("weekday", "orders"))).alias("pattern"))
     everywhere = by_weekday.groupBy().agg(F.sum("orders").alias("all_orders"), *[F.sum(F.when(F.col("weekday") == d, F.col("orders")).otherwise(0)).alias(f"d{d}") for d in range(7)])
     everywhere = everywhere.select(F.array(*[F.col(f"d{d}") / F.col("all_orders") for d in range(7)]).alias("shares"))
-    rows = own.crossJoin(F.broadcast(everywhere)).select("*", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead"))
+    rows = own.withColumn("shares", everywhere.scalar()).select("*", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead"))
     weekday = F.pmod(-F.col("ahead"), F.lit(7))
     share = (F.coalesce(F.try_element_at("pattern", weekday), F.lit(0.0)) + OWN_PATTERN * F.get("shares", weekday)) / (F.col("total") + OWN_PATTERN)
     per_week = F.col("total") * (1 - fade) / (1 - F.pow(F.lit(fade), F.col("weeks")))
