@@ -1,18 +1,12 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
+"""Near-duplicate documents by MinHash signatures, cut into bands.
 
-Documents with equal shingle sets are first merged into one class. Each class then takes part in
-several sorted orders of its signature, every order starting at another place of it. Neighbours in an
-order that share at least the first few hashes are candidates if their signatures agree well enough: a
-dense region is thereby split by ever longer prefixes, a sparse one only by the shortest.
+Documents with equal shingle sets are first merged into one class. Classes whose signatures agree in a whole
+band share a region. In each region the class that is most like the others is its centre, and only it is
+compared with the rest: a family of copies around one text becomes one group by as many pairs as it has members.
 
-Candidates are confirmed on the full shingle sets, the most similar pair of each class and then of each
-group first. What that leaves in one group needs no more links, so of the other candidates only those
-between groups are compared. Further passes sort dense regions by other hashes, which brings new neighbours together, until
-a pass finds few further links. Orders are cut into ranges, not by region, so a large group of copies
-spreads over many tasks.
-
-Dense regions that then still hold several groups are finished exactly: sets that reach the threshold
-must share one of their rarest shingles, so all pairs that do are compared.
+Links are confirmed on the full shingle sets. Regions that then still hold several groups are finished exactly:
+their sets meet in one task, which passes on only links that join groups. So the number of rows never grows with
+the square of a region's size. Large regions are cut into blocks, and every two blocks meet.
 
 Text is lower-cased for A-Z only. A document without words has no shingles and links with nothing.
 """
@@ -20,7 +14,6 @@ Text is lower-cased for A-Z only. A document without words has no shingles and l
 from __future__ import annotations
 
 import hashlib
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -33,10 +26,8 @@ from bazaar.llm.components import connected_components
 from bazaar.llm.documents import marked, read_documents, settle, whole_row
 from bazaar.llm.keys import hashes_of, mix
 
-TREES, PREFIX = 16, 4
-HASHES = TREES * PREFIX
-NEAREST = 8
-COUNT_BITS = 20
+BANDS, WIDTH = 16, 4
+HASHES = BANDS * WIDTH
 
 
 def least_agreement(percent: int) -> int:
@@ -82,137 +73,90 @@ def describe(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "set_key", "signature"])
 
 
-def neighbours(least: int):
-    """Candidate pairs from different groups among the sorted rows of one range, each with the next few."""
-    def near(batches):
-        held, old = None, 0
-        for batch in batches:
-            held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-            yield pairs_in(held, old, least)
-            held = held.slice(max(0, held.num_rows - NEAREST))
-            old = held.num_rows
-    return near
+def shared_regions(classes: DataFrame, block: int = 2000) -> DataFrame:
+    """(region, blocks, block, id, signature) for classes whose signature agrees in a band with that of another class."""
+    band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", 2 * WIDTH * i + 1, 2 * WIDTH))
+    regions = classes.select("id", F.explode(F.array(*[band(i) for i in range(BANDS)])).alias("region"))
+    sizes = regions.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1").select("region", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
+    return regions.join(sizes, "region").join(classes.select("id", "signature"), "id").select("region", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "id", "signature")
 
 
-def both_ends(batches):
-    """The first and the last few rows of one range, which have neighbours in other ranges."""
-    held = None
+def each_block(batches):
+    """The rows of each block of each region, from batches sorted by both."""
+    held = []
     for batch in batches:
-        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-        if held.num_rows > 2 * NEAREST:
-            held = pa.concat_tables([held.slice(0, NEAREST), held.slice(held.num_rows - NEAREST)])
-    yield from held.to_batches() if held else []
-
-
-def pairs_in(rows: pa.Table, old: int, least: int) -> pa.RecordBatch:
-    """Pairs of near rows of which the later one is not among the first `old` ones."""
-    n = rows.num_rows
-    tree, ids, group = (rows.column(c).to_numpy() for c in ("tree", "id", "group"))
-    hashes = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=">u2").reshape(n, HASHES)
-    found = []
-    for k in range(1, min(NEAREST, n - 1) + 1):
-        at = np.arange(max(0, old - k), n - k)
-        at = at[(tree[at] == tree[at + k]) & (hashes[at, :PREFIX] == hashes[at + k, :PREFIX]).all(axis=1)]
-        agree = (hashes[at] == hashes[at + k]).sum(axis=1)
-        ok = (agree >= least) & (group[at] != group[at + k])
-        found.append((ids[at[ok]], ids[at[ok] + k], agree[ok]))
-    a, b, agree = (np.concatenate([np.zeros(0, dtype=np.int64), *(f[i] for f in found)]) for i in range(3))
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
-
-
-def shared_regions(classes: DataFrame) -> DataFrame:
-    """(region, tree, id, group) for classes whose signature starts, in that tree's order, like that of another class.
-
-    At first each class is its own group.
-    """
-    start = lambda tree: F.substring("signature", 2 * PREFIX * tree + 1, 2 * PREFIX)
-    trees = F.explode(F.array(*[F.struct(F.xxhash64(F.lit(t), start(t)).alias("region"), F.lit(t).alias("tree")) for t in range(TREES)]))
-    return open_regions(classes.select("id", trees.alias("t")).select("t.region", "t.tree", "id", F.col("id").alias("group")))
-
-
-def open_regions(regions: DataFrame) -> DataFrame:
-    """The rows of regions that hold more than one group."""
-    kept = regions.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high").select("region")
-    return regions.join(kept, "region", "left_semi")
-
-
-def candidates(regions: DataFrame, classes: DataFrame, turn: int, least: int) -> DataFrame:
-    """Pairs (a, b) of classes from different groups that are neighbours in some order, with the number of equal hashes.
-
-    Each turn sorts the rows of a region by other hashes.
+        rows = pa.Table.from_batches([*held, batch])
+        region, block = (rows.column(c).to_numpy() for c in ("region", "block"))
+        cuts = [0, *(np.flatnonzero((region[1:] != region[:-1]) | (block[1:] != block[:-1])) + 1).tolist()]
+        for at, end in zip(cuts, cuts[1:]):
+            yield rows.slice(at, end - at)
+        held = rows.slice(cuts[-1]).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def centred(least: int):
+    """For the rows of each block (region, id): its centre, whether the signatures of both agree well enough
+    (likely), and whether the row may have links to others than the centre (open)."""
+    def centre(batches):
+        done = []
+        for rows in each_block(batches):
+            ids, n = rows.column("id").to_numpy(), rows.num_rows
+            hashes = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=">u2").astype(np.uint16).reshape(n, HASHES)
+            agree = np.concatenate([(hashes[at:at + 16, None] == hashes).sum(axis=2, dtype=np.uint8) for at in range(0, n, 16)])
+            middle = int(np.lexsort((ids, -agree.sum(axis=1, dtype=np.int64)))[0])
+            likely = agree[middle] >= least
+            others = (agree >= least).sum(axis=1) - likely > 1
+            likely[middle] = others[middle] = False
+            # Rows of other blocks are not seen here.
+            done.append((np.full(n, rows.column("region")[0].as_py()), ids, np.full(n, ids[middle]), likely, others | (rows.column("blocks")[0].as_py() > 1)))
+            if len(done) == 1000:
+                yield batch_of(done)
+                done = []
+        if done:
+            yield batch_of(done)
+
+    def batch_of(done):
+        return pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*done)], names=["region", "id", "centre", "likely", "open"])
+    return centre
+
+
+def links_between_groups(percent: int):
+    """Links (a, b) among the sets of two blocks, or of one, as few as join all groups that have any."""
+    def links(rows: pa.Table) -> pa.Table:
+        ids, group = rows.column("id").to_numpy(), np.unique(rows.column("group").to_numpy(), return_inverse=True)[1]
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in rows.column("set").to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+        holders = np.split(np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")], np.cumsum(counts)[:-1])
+        ends, found = np.cumsum(sizes), []
+        # A link of the largest group is found from its other end.
+        for i in np.flatnonzero(group != np.bincount(group).argmax()):
+            common = np.bincount(np.concatenate([holders[k] for k in shingle[ends[i] - sizes[i]:ends[i]]]), minlength=len(sets))
+            linked = np.flatnonzero((100 * common >= percent * (sizes[i] + sizes - common)) & (group != group[i]))
+            joined, first = np.unique(group[linked], return_index=True)
+            found += [(ids[i], ids[k]) for k in linked[first]]
+            group[np.isin(group, joined)] = group[i]
+        return pa.table([pa.array([f[end] for f in found], pa.int64()) for end in (0, 1)], names=["a", "b"])
+    return links
+
+
+def remaining_links(rows: DataFrame, sets: DataFrame, percent: int, block: int = 500_000) -> DataFrame:
+    """Links between groups (region, id, group, n_shingles) of the same region, by comparing all their sets (id, set).
+
+    A block holds about so many shingles.
     """
-    def turned(signature: str, by: str, size: int) -> str:
-        return f"substring(concat({signature}, {signature}), 2 * {by} + 1, {2 * size})"
-
-    forest = regions.select("tree", "id", "group").join(classes, "id").selectExpr("tree", "id", "group", f"{turned('signature', f'tree * {PREFIX}', HASHES)} AS signature")
-    rest = f"substring(signature, {2 * PREFIX + 1})"
-    forest = forest.selectExpr("tree", "id", "group", f"concat(substring(signature, 1, {2 * PREFIX}), {turned(rest, turn * 7 % (HASHES - PREFIX), HASHES - PREFIX)}) AS signature")
-    line = ["tree", "signature", "id"]
-    ranges = forest.repartitionByRange(*line).sortWithinPartitions(*line)
-    ends = ranges.mapInArrow(both_ends, forest.schema).repartition(1).sortWithinPartitions(*line)
-    pairs = [rows.mapInArrow(neighbours(least), "a long, b long, agree int") for rows in (ranges, ends)]
-    return pairs[0].unionByName(pairs[1]).groupBy("a", "b").agg(F.max("agree").alias("agree"))
-
-
-def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How often shingles occur, added up where their leading bits are equal: a table of one size for any input."""
-    def count(batches):
-        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                np.add.at(total, leading(shingles(text.as_py())), 1)
-        at = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(total[at])], names=["at", "n"])
+    sizes = rows.groupBy("region").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    other = F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1)))
+    met = rows.join(sizes, "region").withColumn("own", own).select("region", "id", "group", "own", other.alias("other"))
+    met = met.join(sets, "id").select("region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "group", "set")
+    return met.groupBy("region", "low", "high").applyInArrow(links_between_groups(percent), "a long, b long")
 
-    rows = texts.select("text").mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    total[rows["at"].to_numpy()] = rows["n"].to_numpy()
-    return total
 
-
-def leading(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
-
-
-def rare_shingles(texts: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """The rarest shingles of each text (id, group, text), as many as may all be missing in a partner but one.
-
-    most is the number of shingles that a partner can share if this is the first in common.
-    """
-    table = texts.sparkSession.sparkContext.broadcast(counts)
-
-    def rarest(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                rows = batch.slice(at, 200)
-                kept, sizes, most = [], [], []
-                for text in rows.column("text"):
-                    keys = shingles(text.as_py())
-                    n = len(keys)
-                    kept.append(keys[np.lexsort((keys, table.value[leading(keys)]))[:n - -(-n * percent // 100) + 1]])
-                    sizes.append(n)
-                    most.append(n - np.arange(len(kept[-1])))
-                each = [len(k) for k in kept]
-                columns = [np.repeat(rows.column("id").to_numpy(), each), np.repeat(rows.column("group").to_numpy(), each), np.repeat(sizes, each), np.concatenate(most), np.concatenate(kept).view(np.int64)]
-                yield pa.record_batch([pa.array(c) for c in columns], names=["id", "group", "n", "most", "shingle"])
-
-    return texts.select("id", "group", "text").mapInArrow(rarest, "id long, group long, n long, most long, shingle long")
-
-
-def sharing_rare_shingles(rare: DataFrame, percent: int, block: int = 1000) -> DataFrame:
-    """All pairs (a, b) from different groups that can reach the threshold.
-
-    The shingles of each set are put in one common order, from the rarest on. The first one that two sets
-    share bounds what they can have in common, so it lies near the start of both, or they are no pair.
-    """
-    shared = rare.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    starts = settle(rare.join(shared.select("shingle", "holders"), "shingle"))
-    # A shingle with many holders is spread over several tasks.
-    blocks = F.ceil(F.col("holders") / block).cast("int")
-    left = starts.select("shingle", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", "most")])
-    right = starts.select("shingle", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), *[F.col(c).alias(f"{c}_b") for c in ("id", "group", "n", "most")])
-    possible = f"id_a < id_b AND group_a != group_b AND least(most_a, most_b) * {100 + percent} >= (n_a + n_b) * {percent}"
-    return left.join(right, ["shingle", "block"]).filter(possible).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+@F.pandas_udf(BinaryType())
+def shingle_set(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: shingles(text).tobytes())
 
 
 def confirmed(percent: int):
@@ -234,12 +178,12 @@ def text_key() -> Column:
 def linked_sets(docs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """(set_key, doc_id, group) for each distinct shingle set, with the smallest doc_id that has it.
 
-    described holds set_key, signature, text_key and doc_id of the documents. Texts are fetched by key for
+    described holds set_key, n_shingles, signature, text_key and doc_id of the documents. Texts are fetched by key for
     the pairs to be compared, and only those move between tasks.
     """
-    first = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(*[F.min(c).alias(c) for c in ("doc_id", "text_key", "signature")])
+    first = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(*[F.min(c).alias(c) for c in ("doc_id", "text_key", "n_shingles", "signature")])
     sets = settle(first.withColumn("id", F.monotonically_increasing_id()))
-    classes, keys = sets.select("id", "signature"), sets.select("id", F.col("text_key").alias("key"))
+    keys = sets.select("id", F.col("text_key").alias("key"))
     texts = docs.select(text_key().alias("key"), "text")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
@@ -252,44 +196,22 @@ def linked_sets(docs: DataFrame, described: DataFrame, percent: int) -> DataFram
         found = texts_of(pairs.select(F.explode(F.array("key_a", "key_b")).alias("key")))
         left = pairs.join(found.select(F.col("key").alias("key_a"), F.col("text").alias("ta")), "key_a")
         both = left.join(found.select(F.col("key").alias("key_b"), F.col("text").alias("tb")), "key_b")
-        return settle(both.filter(confirmed(percent)("ta", "tb")).select("a", "b"))
-
-    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-        return settle(connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
-
-    def between_groups(pairs: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            known = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-            pairs = pairs.join(known, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
-        return pairs.filter("group_a != group_b").join(tried, ["a", "b"], "left_anti")
-
-    regions = settle(shared_regions(classes))
-    groups = classes.limit(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
-    tried = classes.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
-    for step in count():
-        pairs = settle(candidates(regions, classes, step, least_agreement(percent)))
-        # At first only the likeliest pair of each group is compared: what that joins needs no more links.
-        for best_only in (True, True, False) if not step else (False,):
-            some = between_groups(pairs)
-            if best_only:
-                each = some.select(F.explode(F.array("group_a", "group_b")).alias("group"), "a", "b", "agree")
-                best = F.max_by(F.struct("a", "b"), F.struct("agree", -F.col("a"), -F.col("b")))
-                some = each.groupBy("group").agg(best.alias("p")).select("p.*").distinct()
-            some = settle(some.select("a", "b"))
-            found = confirm(some)
-            tried, groups = tried.unionByName(some), joined(groups, found)
-        grouped = regions.drop("group").join(groups.withColumnRenamed("node", "id"), "id", "left")
-        regions = settle(open_regions(grouped.select("region", "tree", "id", F.coalesce("component", "id").alias("group"))))
-        if 100 * found.count() <= regions.select("id").distinct().count():
-            break
-    # In smaller regions every pair was a candidate.
-    dense = regions.groupBy("region").count().filter(F.col("count") > NEAREST + 1)
-    rest = settle(regions.join(dense, "region", "left_semi").select("id", "group").distinct().join(keys, "id"))
+        return both.filter(confirmed(percent)("ta", "tb")).select("a", "b")
+
+    regions = shared_regions(sets).repartition("region", "block").sortWithinPartitions("region", "block")
+    rows = settle(regions.mapInArrow(centred(least_agreement(percent)), "region long, id long, centre long, likely boolean, open boolean"))
+    # The centres of one region's blocks are compared with one of them.
+    centres = rows.groupBy("region").agg(F.min("centre").alias("a"), F.collect_set("centre").alias("b")).select("a", F.explode("b").alias("b")).filter("a != b")
+    pairs = rows.filter("likely").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).unionByName(centres).distinct()
+    groups = settle(connected_components(confirm(pairs)))
+
+    grouped = rows.filter("open").join(groups.withColumnRenamed("node", "id"), "id", "left").select("region", "id", F.coalesce("component", "id").alias("group"))
+    several = grouped.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
+    rest = settle(grouped.join(several, "region", "left_semi").join(sets.select("id", "n_shingles", F.col("text_key").alias("key")), "id"))
     if not rest.isEmpty():
-        counts = shingle_counts(marked(texts, rest).filter("marked"))
-        rare = settle(rare_shingles(rest.join(texts_of(rest), "key"), counts, percent))
-        pairs = sharing_rare_shingles(rare, percent)
-        groups = joined(groups, confirm(pairs.join(tried, ["a", "b"], "left_anti")))
+        full = texts_of(rest).select("key", shingle_set("text").alias("set")).join(rest.select("id", "key").distinct(), "key").select("id", "set")
+        links = remaining_links(rest.drop("key"), full, percent)
+        groups = settle(connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
     return sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_key", "doc_id", F.coalesce("component", "id").alias("group"))
 
 

@@ -83,6 +83,29 @@ def test_links_inside_a_dense_region_are_found(spark):
     assert got == {i: i - i % 2 if i < 80 else i for i in texts}
 
 
+@pytest.fixture(scope="module")
+def family(spark):
+    # Made up for the test: copies of one text with a few changed words each. Many are too far from each other to be links.
+    rng = random.Random(5)
+    texts = []
+    for _ in range(300):
+        words = [f"w{i}" for i in range(150)]
+        for at in rng.sample(range(150), rng.randrange(8)):
+            words[at] = f"changed{rng.random()}"
+        texts.append(" ".join(words))
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+
+def test_grouping_near_copies_takes_few_jobs(spark, family):
+    spark.sparkContext.setJobGroup("near copies", "")
+    try:
+        near_duplicates.near_duplicate_groups(family).collect()
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("near copies"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs < 180
+
+
 def test_measures_match_a_plain_count(spark, docs):
     text = "a b c d e f g h i a b c d e f g h\nx | $5\nx | $5\n\n"
     rows = docs.select("doc_id", "text").union(spark.createDataFrame([(20, text)], "doc_id long, text string"))
