@@ -106,6 +106,20 @@ def test_grouping_near_copies_takes_few_jobs(spark, family):
     assert 0 < jobs < 180
 
 
+def test_pairs_compared_grow_with_the_number_of_copies(family, monkeypatch):
+    pairs, settle = [], near_duplicates.settle
+
+    def counted(df):
+        done = settle(df)
+        if {"a", "b"} <= set(done.columns):
+            pairs.append(done.count())
+        return done
+
+    monkeypatch.setattr(near_duplicates, "settle", counted)
+    near_duplicates.near_duplicate_groups(family).collect()
+    assert 0 < sum(pairs) < 5 * 300
+
+
 def test_measures_match_a_plain_count(spark, docs):
     text = "a b c d e f g h i a b c d e f g h\nx | $5\nx | $5\n\n"
     rows = docs.select("doc_id", "text").union(spark.createDataFrame([(20, text)], "doc_id long, text string"))
